@@ -1,0 +1,92 @@
+"""Aggregates that need matrix arithmetic: tasks summarise their rows, and summaries are merged."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from proportia.kernels.arrays import coordinates
+from proportia.runtime import core_count, partition_count
+
+Summarise = Callable[[np.ndarray], Any]
+Combine = Callable[[Any, Any], Any]
+
+# Summaries are merged at most this many at a time, in as many stages as that takes.
+MERGE_WIDTH = 64
+
+_FEWEST_ROWS_PER_TASK = 10_000
+_SUMMARIES = "part int, summary binary"
+
+
+def add_up(left: Any, right: Any) -> Any:
+    """The elementwise sum of two equally nested lists or tuples of numbers and arrays."""
+    if isinstance(left, list | tuple):
+        return [add_up(one, other) for one, other in zip(left, right, strict=True)]
+    return left + right
+
+
+class Blocks:
+    """The vectors of a table, seen by each task as coordinates-by-rows matrices."""
+
+    def __init__(self, table: DataFrame, unpack: Callable[[pa.Array], Iterable[np.ndarray]]):
+        self._table = table
+        self._unpack = unpack
+        self._partitions = partition_count(table)
+
+    @classmethod
+    def of(cls, df: DataFrame, vector: Column) -> "Blocks":
+        """For a single pass over `vector`, an array of finite numbers of one length."""
+        return cls(df.select(vector.alias("vector")), lambda column: [coordinates(column)])
+
+    @classmethod
+    @contextmanager
+    def cached(cls, df: DataFrame, vector: Column, row_count: int) -> Iterator["Blocks"]:
+        """For many passes: the matrices are built once and cached until the context ends.
+
+        The cache keeps its lineage, so the blocks of a lost executor are simply built again.
+        """
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"block": [pickle.dumps(coordinates(batch.column(0)))]})
+
+        vectors = df.select(vector.alias("vector"))
+        tasks = min(core_count(df.sparkSession), math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
+        if partition_count(vectors) < tasks:
+            vectors = vectors.repartition(tasks)
+        packed = vectors.mapInArrow(pack, "block binary").persist()
+        try:
+            yield cls(packed, lambda column: (pickle.loads(block.as_buffer()) for block in column))
+        finally:
+            packed.unpersist()
+
+    def reduce(self, summarise: Summarise, combine: Combine = add_up) -> Any:
+        """One pass: combine the summaries of all blocks. None if there are no rows."""
+        unpack = self._unpack
+
+        def summarise_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            summaries = (summarise(b) for batch in batches for b in unpack(batch.column(0)))
+            if (first := next(summaries, None)) is not None:
+                total = reduce(combine, summaries, first)
+                yield pa.record_batch({"summary": [cloudpickle.dumps(total)]})
+
+        def merge(group: pa.Table) -> pa.Table:
+            total = reduce(combine, map(pickle.loads, group["summary"].to_pylist()))
+            return pa.table({"part": group["part"][:1], "summary": [cloudpickle.dumps(total)]})
+
+        partials = self._table.mapInArrow(summarise_task, "summary binary")
+        part, parts = F.spark_partition_id(), self._partitions
+        while parts > MERGE_WIDTH:
+            parts = math.ceil(parts / MERGE_WIDTH)
+            regrouped = partials.withColumn("part", part % parts).repartition(parts, "part")
+            partials, part = regrouped.groupBy("part").applyInArrow(merge, _SUMMARIES), F.col("part")
+        summaries = [pickle.loads(row.summary) for row in partials.collect()]
+        return reduce(combine, summaries) if summaries else None
