@@ -65,13 +65,8 @@ def filled_sql(name: str, fill: float | None) -> str:
     return f"if({_finite_sql(name)}, {quoted(name)}, {sql_double(fill)})"
 
 
-def standardised_sql(term: str, mean: float | None, scale: float | None) -> str:
-    """SQL for `(term - mean) / scale`."""
-    return f"(({term} - {sql_double(mean)}) / {sql_double(scale)})"
-
-
 def weighted_sum(terms: Sequence[str], weights: Iterable[float], offset: float = 0.0) -> Column:
-    """`offset` plus each SQL term times its weight; null if any term is null.
+    """`offset` plus each SQL term times its weight.
 
     Models have dozens of terms, and parsing one text is far cheaper than as many Column calls.
     """
@@ -79,6 +74,21 @@ def weighted_sum(terms: Sequence[str], weights: Iterable[float], offset: float =
     return F.expr(" + ".join([sql_double(offset), *products]))
 
 
+def linear_form(
+    columns: Sequence[str], means: Iterable[float], weights: Iterable[float], offset: float = 0.0
+) -> Column:
+    """`offset` plus the weighted deviations of columns from their means.
+
+    It is not finite where a column is missing. Letting NaN carry that, rather than null, spares a
+    check per term and so keeps the generated code short enough for the JVM to compile.
+    """
+    deviations = [
+        f"(coalesce({quoted(name)}, double('nan')) - {sql_double(mean)})"
+        for name, mean in zip(columns, means, strict=True)
+    ]
+    return weighted_sum(deviations, weights, offset)
+
+
 def dot(array: ColumnOrName, weights: Iterable[float]) -> Column:
     """The dot product of an array column and constant weights."""
     factors = constant([float(weight) for weight in weights], "array<double>")

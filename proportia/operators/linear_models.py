@@ -1,6 +1,7 @@
 """Linear models as data: their stored form, and applying them as a projection."""
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proportia.functions.columns import constant, record
-from proportia.functions.numeric import filled_sql, finite_or_null, standardised_sql, weighted_sum
+from proportia.functions.numeric import finite_or_null, is_finite, linear_form
 from proportia.runtime import collect_small, small_table
 from proportia.sources.schemas import TABLES
 
@@ -36,11 +37,15 @@ class LinearModel:
     terms: Sequence[Term]
 
     def value(self, df: DataFrame) -> Column:
-        """The model's value for the rows of `df`; null if a feature is absent or not finite."""
+        """The model's value for the rows of `df`; not finite if a feature is absent or missing."""
         if self.absent_features(df):
-            return F.lit(None).cast("double")
-        inputs = [standardised_sql(filled_sql(t.feature, None), t.mean, t.scale) for t in self.terms]
-        return weighted_sum(inputs, [term.coefficient for term in self.terms], self.intercept)
+            return F.lit(math.nan)
+        return linear_form(
+            [term.feature for term in self.terms],
+            [term.mean for term in self.terms],
+            [term.coefficient / term.scale for term in self.terms],
+            self.intercept,
+        )
 
     def absent_features(self, df: DataFrame) -> set[str]:
         """The features that are not double columns of `df`."""
@@ -91,32 +96,34 @@ def predict_linear(df: DataFrame, models: Mapping[str, LinearModel], label: str)
     """One row per input row and `model_name`, with `predicted` and the `residual` of `label`."""
     values = [record(model_name=F.lit(n), predicted=m.value(df)) for n, m in models.items()]
     each = F.array(*values).cast("array<struct<model_name: string, predicted: double>>")
-    residual = finite_or_null(label) - finite_or_null("predicted")
-    return df.select("*", F.inline(each)).withColumn("residual", residual)
+    return (
+        df.select("*", F.inline(each))
+        .withColumn("predicted", finite_or_null("predicted"))
+        .withColumn("residual", finite_or_null(label) - F.col("predicted"))
+    )
 
 
 def with_class_probabilities(df: DataFrame, candidates: Column, most_classes: int) -> DataFrame:
     """One row per input row and entry of `candidates`, a list of (..., `classes`, `margins`).
 
     The margins become `probabilities`, a list of (class_label, probability), and the `predicted`
-    class. The first class wins a tie, huge margins do not overflow, and a null margin makes both
-    null. Passing them through a generator also keeps a later filter from computing them again.
+    class. The first class wins a tie, huge margins do not overflow, and one that is not finite
+    makes both null. Passing through a generator keeps a later filter from computing them again.
     """
     slots = range(most_classes)
-    odds = [f"if(get(margins, {at}) = _top, 1D, exp(get(margins, {at}) - _top))" for at in slots]
+    odds = [f"exp(get(margins, {at}) - _top)" for at in slots]
     entries = ", ".join(
         f"named_struct('class_label', get(classes, {at}), 'probability', _odds[{at}] / _total)"
         for at in slots
     )
-    # Looking for a value that is not there gives null, not false, in an array that holds a null.
-    top = "if(NOT array_contains(margins, double('nan')), array_max(margins), NULL)"
+    top = F.when(is_finite(F.array_min("margins")), finite_or_null(F.array_max("margins")))
     results = {
         "probabilities": f"if(_top IS NULL, NULL, slice(array({entries}), 1, size(classes)))",
         "predicted": "get(classes, int(array_position(margins, _top)) - 1)",
     }
     return (
         df.select("*", F.inline(candidates))
-        .withColumn("_top", F.expr(top))
+        .withColumn("_top", top)
         .withColumn("_odds", F.expr(f"array({', '.join(odds)})"))
         .withColumn("_total", F.expr(" + ".join(f"coalesce(_odds[{at}], 0D)" for at in slots)))
         .withColumns({name: F.expr(text) for name, text in results.items()})

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proportia.functions.columns import constant, quoted
-from proportia.functions.numeric import filled_sql, finite_or_null, standardised_sql, weighted_sum
+from proportia.functions.numeric import filled_sql, finite_or_null, sql_double, weighted_sum
 from proportia.operators.cleaning import columns_of_type, fill_defaults
 from proportia.operators.quantiles import grouped_quantiles
 from proportia.operators.reshaping import melt
@@ -46,7 +46,8 @@ class NumberRule:
     @property
     def sql(self) -> str:
         """The prepared value as SQL text."""
-        return standardised_sql(filled_sql(self.column, self.fill), self.mean, self.scale)
+        filled = filled_sql(self.column, self.fill)
+        return f"(({filled} - {sql_double(self.mean)}) / {sql_double(self.scale)})"
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,7 @@ class CategoryRule:
 
     def code(self) -> Column:
         """The value's zero-based position in the vocabulary, or -1."""
-        position = F.array_position(constant(self.vocabulary, "array<string>"), self._filled())
-        return (F.coalesce(position, F.lit(0)) - 1).cast("int")
+        return _code(self.column, constant(self.vocabulary, "array<string>"), F.lit(self.fill))
 
     def indicators(self) -> Column:
         """An array with a 1 for the row's value and 0 elsewhere; all 0 for an unknown value."""
@@ -74,15 +74,12 @@ class CategoryRule:
         """The indicators as model inputs."""
         return self._one_set(self._levels(), "double")
 
-    def dot(self, weights: Sequence[float]) -> Column:
-        """The weighted sum of `features`, looked up by code without building them."""
+    def dot(self, code: Column, weights: Sequence[float]) -> Column:
+        """The weighted sum of `features`, looked up by `code` without building them."""
         weighted = [(w * off, w * on) for w, (off, on) in zip(weights, self._levels(), strict=True)]
         none_set = math.fsum(off for off, _ in weighted)
         sums = [none_set, *(none_set - off + on for off, on in weighted)]
-        return F.get(constant(sums, "array<double>"), self.code() + 1)
-
-    def _filled(self) -> Column:
-        return F.coalesce(F.col(quoted(self.column)), F.lit(self.fill))
+        return F.get(constant(sums, "array<double>"), code.cast("int") + 1)
 
     def _levels(self) -> list[tuple[float, float]]:
         """What each indicator is as a model input, when it is not set and when it is."""
@@ -133,20 +130,19 @@ class Preparation:
         codes = [F.array(rule.code().cast("double")) for rule in self.categories]
         return F.concat(self._numbers(), *codes)
 
-    def dot(self, weights: Sequence[float], offset: float = 0.0) -> Column:
-        """`offset` plus the weighted sum of the entries of `vector`."""
-        remaining = iter(weights)
-        total = weighted_sum(self._number_terms(), islice(remaining, len(self.numbers)), offset)
-        for rule in self.categories:
-            total += rule.dot(list(islice(remaining, len(rule.vocabulary))))
+    def dot(self, point: str, weights: Sequence[float], offset: float = 0.0) -> Column:
+        """`offset` plus the weighted sum of the entries of `vector`, from a column of `point`s."""
+        remaining, count = iter(weights), len(self.numbers)
+        numbers = [f"get({point}, {at})" for at in range(count)]
+        total = weighted_sum(numbers, islice(remaining, count), offset)
+        for at, rule in enumerate(self.categories, start=count):
+            total += rule.dot(F.get(point, at), list(islice(remaining, len(rule.vocabulary))))
         return total
 
-    def _number_terms(self) -> list[str]:
-        # A column of which nothing could be learnt tells rows apart no more than a constant would.
-        return ["0D" if rule.mean is None else rule.sql for rule in self.numbers]
-
     def _numbers(self) -> Column:
-        return F.expr(f"CAST(array({', '.join(self._number_terms())}) AS array<double>)")
+        # A column of which nothing could be learnt tells rows apart no more than a constant would.
+        entries = ", ".join("0D" if rule.mean is None else rule.sql for rule in self.numbers)
+        return F.expr(f"CAST(array({entries}) AS array<double>)")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per column, for storing."""
@@ -166,6 +162,32 @@ class Preparation:
         )
 
 
+def _code(column: str, vocabulary: Column, fill: Column) -> Column:
+    position = F.array_position(vocabulary, F.coalesce(F.col(quoted(column)), fill))
+    return (F.coalesce(position, F.lit(0)) - 1).cast("int")
+
+
+def chosen_point(preparations: Sequence[Preparation], choice: Column) -> Column:
+    """The `point` under that one of several preparations of the same columns which a row names."""
+
+    def chosen(values: list, data_type: str) -> Column:
+        return F.get(constant(values, f"array<{data_type}>"), choice)
+
+    entries = []
+    for rules in zip(*(one.numbers for one in preparations), strict=True):
+        fill, mean, scale = (
+            chosen([getattr(rule, part) for rule in rules], "double")
+            for part in ("fill", "mean", "scale")
+        )
+        scaled = (F.coalesce(finite_or_null(rules[0].column), fill) - mean) / scale
+        entries.append(F.coalesce(scaled, F.lit(0.0)))
+    for rules in zip(*(one.categories for one in preparations), strict=True):
+        vocabulary = chosen([rule.vocabulary for rule in rules], "array<string>")
+        fill = chosen([rule.fill for rule in rules], "string")
+        entries.append(_code(rules[0].column, vocabulary, fill))
+    return F.array(*entries).cast("array<double>")
+
+
 @dataclass(frozen=True)
 class NumberSummary:
     """The `count` finite values that a column has in `rows` rows."""
