@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import Any
 
@@ -32,6 +32,11 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once, even if the body uses it inside a loop."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested Python value as one literal, however many entries it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -89,8 +89,12 @@ def linear_form(
     return weighted_sum(deviations, weights, offset)
 
 
+def array_sum(array: ColumnOrName) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(array, F.lit(0.0), lambda total, value: total + value)
+
+
 def dot(array: ColumnOrName, weights: Iterable[float]) -> Column:
     """The dot product of an array column and constant weights."""
     factors = constant([float(weight) for weight in weights], "array<double>")
-    products = F.zip_with(array, factors, lambda value, weight: value * weight)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return array_sum(F.zip_with(array, factors, lambda value, weight: value * weight))

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proportia.functions.columns import constant, record
-from proportia.functions.numeric import finite_or_null, is_finite, linear_form
+from proportia.functions.columns import constant, let, record
+from proportia.functions.numeric import array_sum, finite_or_null, is_finite, linear_form
 from proportia.runtime import collect_small, small_table
 from proportia.sources.schemas import TABLES
 
@@ -103,31 +103,34 @@ def predict_linear(df: DataFrame, models: Mapping[str, LinearModel], label: str)
     )
 
 
-def with_class_probabilities(df: DataFrame, candidates: Column, most_classes: int) -> DataFrame:
+def _softmax(classes: Column, margins: Column) -> Column:
+    def normalised(odds: Column) -> Column:
+        return let(
+            array_sum(odds),
+            lambda total: F.zip_with(
+                classes, odds, lambda label, one: record(class_label=label, probability=one / total)
+            ),
+        )
+
+    odds = let(F.array_max(margins), lambda top: F.transform(margins, lambda m: F.exp(m - top)))
+    return let(odds, normalised)
+
+
+def with_class_probabilities(df: DataFrame, candidates: Column) -> DataFrame:
     """One row per input row and entry of `candidates`, a list of (..., `classes`, `margins`).
 
     The margins become `probabilities`, a list of (class_label, probability), and the `predicted`
     class. The first class wins a tie, huge margins do not overflow, and one that is not finite
     makes both null. Passing through a generator keeps a later filter from computing them again.
     """
-    slots = range(most_classes)
-    odds = [f"exp(get(margins, {at}) - _top)" for at in slots]
-    entries = ", ".join(
-        f"named_struct('class_label', get(classes, {at}), 'probability', _odds[{at}] / _total)"
-        for at in slots
-    )
-    top = F.when(is_finite(F.array_min("margins")), finite_or_null(F.array_max("margins")))
-    results = {
-        "probabilities": f"if(_top IS NULL, NULL, slice(array({entries}), 1, size(classes)))",
-        "predicted": "get(classes, int(array_position(margins, _top)) - 1)",
-    }
+    classes, margins = F.col("classes"), F.col("margins")
+    is_known = is_finite(F.array_min(margins)) & is_finite(F.array_max(margins))
+    likeliest = F.get(classes, F.array_position(margins, F.array_max(margins)).cast("int") - 1)
+    results = {"probabilities": _softmax(classes, margins), "predicted": likeliest}
     return (
         df.select("*", F.inline(candidates))
-        .withColumn("_top", top)
-        .withColumn("_odds", F.expr(f"array({', '.join(odds)})"))
-        .withColumn("_total", F.expr(" + ".join(f"coalesce(_odds[{at}], 0D)" for at in slots)))
-        .withColumns({name: F.expr(text) for name, text in results.items()})
-        .drop("classes", "margins", "_top", "_odds", "_total")
+        .withColumns({name: F.when(is_known, result) for name, result in results.items()})
+        .drop("classes", "margins")
     )
 
 
@@ -145,5 +148,4 @@ def predict_classes(df: DataFrame, models: StoredModels) -> DataFrame:
         for name, outcomes in models.items()
     ]
     typed = "array<struct<model_name: string, classes: array<string>, margins: array<double>>>"
-    most_classes = max(map(len, models.values()), default=1)
-    return with_class_probabilities(df, F.array(*each).cast(typed), most_classes)
+    return with_class_probabilities(df, F.array(*each).cast(typed))

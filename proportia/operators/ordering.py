@@ -64,62 +64,53 @@ def page(df: DataFrame, order: Sequence[ColumnOrName], size: int, number: int =
 class SlicedWindow:
     """A window partitioned by the columns `by` and ascending in `order`, which has no ties.
 
-    Pass a table through `slice` once, then through any of the other methods.
+    Pass a table through `slice` once, then through `running_totals` or `adjacent`.
     """
 
     def __init__(self, by: Sequence[str], order: ColumnOrName):
         self.by = list(by)
         self.order = order
-        self._inside = Window.partitionBy(SLICE, *by).orderBy(order)
-        self._across = Window.partitionBy(*by).orderBy(SLICE)
+        self.inside = Window.partitionBy(SLICE, *by).orderBy(order)
+        self.across = Window.partitionBy(*by).orderBy(SLICE)
 
-    def slice(self, df: DataFrame) -> DataFrame:
-        """Cut `df` into slices and pin them, as their borders come from a sample."""
+    def cut(self, df: DataFrame) -> DataFrame:
+        """Cut `df` into slices. Their borders come from a sample, so read the result only once."""
         ranged = df.repartitionByRange(*self.by, self.order)
-        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+        return ranged.withColumn(SLICE, F.spark_partition_id())
+
+    def slice(self, df: DataFrame) -> DataFrame:
+        """`cut`, pinned so that it can be read any number of times."""
+        return materialize(self.cut(df))
 
     def running_totals(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add `<column>_so_far`, which includes the row itself, and the group's `<column>_total`."""
+        """Add `<column>_so_far`, the row itself included, and the group's `<column>_total`."""
         start, end = Window.unboundedPreceding, Window.unboundedFollowing
-        sums = sliced.groupBy(SLICE, *self.by).agg(*[F.sum(name).alias(name) for name in columns])
-
-        def other_slices(first: int, last: int) -> Column:
-            frame = self._across.rowsBetween(first, last)
-            return F.array(*[F.sum(name).over(frame) for name in columns])
-
-        borders = sums.withColumns(
-            {"_before": other_slices(start, -1), "_after": other_slices(1, end)}
-        ).where("_before[0] IS NOT NULL OR _after[0] IS NOT NULL")
-        totals = {}
-        for position, name in enumerate(columns):
-            before = F.expr(f"coalesce(_before[{position}], 0)")
-            after = F.expr(f"coalesce(_after[{position}], 0)")
-            inside = F.sum(name)
-            totals[f"{name}_so_far"] = before + inside.over(self._inside.rowsBetween(start, 0))
-            whole_slice = inside.over(self._inside.rowsBetween(start, end))
-            totals[f"{name}_total"] = before + whole_slice + after
-        return self._patch(sliced, borders, totals)
-
-    def adjacent(self, sliced: DataFrame, value: Column) -> DataFrame:
-        """Add the never-null `value` of the row before and after as `previous` and `following`."""
-        ends = sliced.groupBy(SLICE, *self.by).agg(
-            F.min_by(value, self.order).alias("_first"), F.max_by(value, self.order).alias("_last")
-        )
-        borders = ends.withColumns(
-            {
-                "_before": F.lag("_last").over(self._across),
-                "_after": F.lead("_first").over(self._across),
-            }
-        ).where("_before IS NOT NULL OR _after IS NOT NULL")
-        neighbours = {
-            "previous": F.coalesce(F.lag(value).over(self._inside), "_before"),
-            "following": F.coalesce(F.lead(value).over(self._inside), "_after"),
-        }
-        return self._patch(sliced, borders, neighbours)
-
-    def _patch(self, sliced: DataFrame, borders: DataFrame, added: dict[str, Column]) -> DataFrame:
+        earlier, later = self.across.rowsBetween(start, -1), self.across.rowsBetween(1, end)
+        so_far, whole = self.inside.rowsBetween(start, 0), self.inside.rowsBetween(start, end)
+        outside, totals = {}, {}
+        for name in columns:
+            before, after, total = f"_{name}_before", f"_{name}_after", F.sum(name)
+            outside |= {before: F.sum(total).over(earlier), after: F.sum(total).over(later)}
+            before, after = F.zeroifnull(before), F.zeroifnull(after)
+            totals[f"{name}_so_far"] = before + total.over(so_far)
+            totals[f"{name}_total"] = before + total.over(whole) + after
+        return self._patched(sliced, outside).withColumns(totals).drop(*outside)
+
+    def adjacent(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add each never-null column's `<column>_previous` and `<column>_next` in the group."""
+        outside, neighbours = {}, {}
+        for name in columns:
+            for side, shift, facing in (("previous", F.lag, F.max_by), ("next", F.lead, F.min_by)):
+                beyond = f"_{name}_{side}"
+                outside[beyond] = shift(facing(name, self.order)).over(self.across)
+                neighbours[f"{name}_{side}"] = F.coalesce(shift(name).over(self.inside), beyond)
+        return self._patched(sliced, outside).withColumns(neighbours).drop(*outside)
+
+    def _patched(self, sliced: DataFrame, outside: dict[str, Column]) -> DataFrame:
+        """Give each row what the other slices of its group add; null where there are none."""
+        part = F.struct(SLICE, *self.by).alias("_part")
+        added = [column.alias(name) for name, column in outside.items()]
+        parts = sliced.groupBy(SLICE, *self.by).agg(*added)
         # Only the first and last group of a slice go on outside it, which bounds the broadcast.
-        part = F.struct(SLICE, *self.by)
-        patches = F.broadcast(borders.select(part.alias("_part"), "_before", "_after"))
-        patched = sliced.withColumn("_part", part).join(patches, "_part", "left")
-        return patched.withColumns(added).drop("_part", "_before", "_after")
+        borders = F.broadcast(parts.where(F.coalesce(*outside).isNotNull()).select(part, *outside))
+        return sliced.select("*", part).join(borders, "_part", "left").drop("_part")

@@ -65,7 +65,8 @@ def score_logistic_models(
     """
     scores = (
         classify(*_inputs(spark, data_dir))
-        .select(study.KEY, "model_name", "predicted", F.inline("probabilities"))
+        .select(study.KEY, "model_name", "predicted", F.inline_outer("probabilities"))
+        .where(F.isnotnull("predicted"))
         .withColumn("is_predicted", F.col("class_label") == F.col("predicted"))
         .withColumnRenamed("class_label", "outcome")
         .drop("predicted")

@@ -40,9 +40,14 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 
 
 def publish(df: DataFrame, path: str, file_format: str = "parquet", **options) -> str:
-    """Replace the table at `path` by `df` and return the folder of the new version."""
+    """Replace the table at `path` by `df` and return the folder of the new version.
+
+    A table built from model-sized Python rows is written as one file, not as one per core.
+    """
     number = max(_version_numbers(df.sparkSession, path), default=0) + 1
     folder = _version_folder(path, number)
+    if df.isLocal():
+        df = df.coalesce(1)
     df.write.option(_MARK_COMPLETE, True).save(folder, file_format, "errorifexists", **options)
     log.info("published %s", folder)
     return folder
