@@ -34,8 +34,9 @@ def raw_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A raw field without its enclosing quotes and with doubled quotes made single."""
-    inner = F.replace(F.regexp_replace(field, _ENCLOSED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inside = F.replace(F.regexp_extract(field, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, _ENCLOSED, "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
 def null_if_missing(text: Column) -> Column:

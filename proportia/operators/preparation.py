@@ -112,6 +112,13 @@ class Preparation:
         indicators = [f"{r.column}_{value}" for r in self.categories for value in r.vocabulary]
         return [rule.column for rule in self.numbers] + indicators
 
+    @property
+    def unlearnt_features(self) -> list[str]:
+        """The features that had no value to learn from."""
+        if not self.fitted_rows:
+            return self.feature_names
+        return [rule.column for rule in self.numbers if rule.mean is None]
+
     def scaled(self, names: Sequence[str] | None = None) -> dict[str, Column]:
         """The prepared numbers under their own or the given names, ready for `withColumns`."""
         names = names or [rule.column for rule in self.numbers]

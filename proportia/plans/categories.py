@@ -7,7 +7,7 @@ from proportia import study
 from proportia.functions.geometry import ratio_features
 from proportia.operators import binning
 from proportia.operators.cleaning import drop_missing
-from proportia.operators.counting import grouped_counts
+from proportia.operators.counting import distinct_values, grouped_counts
 from proportia.operators.quantiles import approximate_quantiles
 from proportia.operators.reshaping import dedup_first
 from proportia.plans.exploration import RANK_ERROR
@@ -103,6 +103,11 @@ def person_score_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return person_bin_table(read_measurements(spark, data_dir))
 
 
+def person_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted names that `person_bin` can answer for, to fill the dashboard's person picker."""
+    return distinct_values(usable_rows(read_measurements(spark, data_dir)), "name")
+
+
 def person_bin(spark: SparkSession, data_dir: str, name: str, bins: int = 5) -> DataFrame:
     """One person's dashboard label by the whole cohort's edges; no row for an unknown name."""
     rows = usable_rows(read_measurements(spark, data_dir)).select("name", study.KEY, study.SCORE)

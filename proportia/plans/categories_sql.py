@@ -30,3 +30,5 @@ SELECT name, row_id,
     ['Very Close', 'Close', 'Moderate', 'Far'][{score_bin(USABLE, 4)} + 1] AS label_4,
     ['Very Close', 'Close', 'Moderate', 'Far', 'Very Far'][{score_bin(USABLE, 5)} + 1] AS label_5
 FROM {USABLE} WHERE name IS NOT NULL QUALIFY row_id = min(row_id) OVER (PARTITION BY name)"""
+
+PERSON_CHOICES = f"SELECT DISTINCT name FROM {USABLE} WHERE name IS NOT NULL ORDER BY name"

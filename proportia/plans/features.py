@@ -8,7 +8,13 @@ from proportia.functions.columns import constant
 from proportia.functions.geometry import ratio_features
 from proportia.functions.text import group_label
 from proportia.operators import preparation
-from proportia.operators.cleaning import drop_missing, fill_defaults
+from proportia.operators.binning import quantile_ladder
+from proportia.operators.cleaning import (
+    columns_of_type,
+    drop_missing,
+    fill_defaults,
+    select_columns,
+)
 from proportia.operators.preparation import Preparation
 from proportia.operators.reshaping import union_rows
 from proportia.operators.splitting import is_train, stratified_split, train_test_split
@@ -98,12 +104,28 @@ def logistic_features(
     rows = logistic_rows(read_measurements(spark, data_dir))
     prepared = logistic_preparation(rows)
     Outputs(spark, output_dir, "logistic_features").write("preparation", prepared.to_table(spark))
-    feature = F.get(constant(prepared.feature_names, "array<string>"), F.col("position"))
-    return rows.select("*", F.posexplode(prepared.vector()).alias("position", "scaled_value")).select(
-        study.KEY, feature.alias("feature"), "data_split", "scaled_value"
+    feature = F.get(constant(prepared.feature_names, "array<string>"), F.col("pos"))
+    value = F.when(~feature.isin(prepared.unlearnt_features), F.col("col"))
+    return rows.select("*", F.posexplode(prepared.vector())).select(
+        study.KEY, feature.alias("feature"), "data_split", value.alias("scaled_value")
     )
 
 
+def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable photos as one wide table for modelling with other tools.
+
+    It holds each photo's score category, its five ratios filled by their medians and standardised
+    over all rows, and a 0/1 column for every lower-cased gender.
+    """
+    derived = ratio_features(study.SIZE_FREE_RATIOS) | {"gender": group_label("gender", lower=True)}
+    rows = usable_rows(read_measurements(spark, data_dir)).withColumns(derived)
+    rows = quantile_ladder(rows, study.SCORE, study.CATEGORIES, "category")
+    rows = select_columns(rows, keep=[study.KEY, "category", *LOGISTIC_INPUTS])
+    ratios = columns_of_type(rows, "number", LOGISTIC_INPUTS)
+    scaled = preparation.standardize(preparation.impute_numeric(rows, ratios, "median"), ratios)
+    return select_columns(preparation.one_hot(scaled, ["gender"]), drop=["gender"])
+
+
 def knn_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The neighbour classifier's inputs for all scored rows, as learnt from the training rows.
 

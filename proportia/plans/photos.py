@@ -111,9 +111,7 @@ def extract_landmarks(
     The default detector is the pretrained face mesh. Where that is not installed, only headers are
     read: `reader` then says so, and `landmarks` is null. An empty list means that no face was found.
     """
-    if reader_factory is None:
-        installed = images.face_mesh_available()
-        reader_factory = images.face_mesh_reader if installed else images.header_reader
+    reader_factory = reader_factory or images.best_reader()
     photos = images.select_images(read_table(spark, data_dir, "photo_files"))
     reader = getattr(reader_factory, "__name__", "custom")
     return images.read_pictures(photos, reader_factory).withColumn("reader", F.lit(reader))

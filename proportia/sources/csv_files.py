@@ -1,12 +1,14 @@
 """CSV files with a header and standard quoting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from proportia.functions.columns import quoted
 from proportia.functions.csv_text import null_if_missing
 from proportia.functions.numeric import finite_or_null
+from proportia.operators.cleaning import cast_columns
+from proportia.operators.ordering import row_numbers
 from proportia.runtime import small_table
 from proportia.sources.filesystem import exists
 from proportia.sources.store import current_version, publish
@@ -14,6 +16,7 @@ from proportia.sources.store import current_version, publish
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -42,30 +45,40 @@ def read_written_csv(spark: SparkSession, path: str, schema: str | StructType) -
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: str | None = None, missing_ok: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    missing_ok: bool = False,
+    multiline: bool = False,
+    row_number: str | None = None,
 ) -> DataFrame:
     """Read CSV files from elsewhere, in which words such as `NA` stand for missing values.
 
     With a DDL `schema`, each file's header must name the same columns, and a value of the wrong
     type becomes null. Without one, an extra pass gives each column the narrowest type that holds
     all its values. With `missing_ok`, an absent path gives an empty table of the schema.
+    `multiline` allows line breaks in quoted fields, but then one task reads each whole file.
+    `row_number` names a first column that numbers the rows from 1, by file name and line.
     """
+    types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)} if schema else {}
+    all_text = ", ".join(f"{quoted(name)} string" for name in types)
     if missing_ok and not exists(spark, path):
         if schema is None:
             raise ValueError("an absent file can only be read with a declared schema")
-        return small_table(spark, [], schema)
-    reader = spark.read.options(multiLine=True, enforceSchema=False, **_DIALECT)
-    declared = StructType.fromDDL(schema) if schema else None
-    if declared:
-        reader = reader.schema(StructType([StructField(n, StringType()) for n in declared.names]))
-    raw = reader.csv(path)
-    texts = raw.select([null_if_missing(F.col(quoted(name))).alias(name) for name in raw.columns])
-    types = {field.name: field.dataType for field in declared} if declared else _infer_types(texts)
-    return texts.select([F.col(quoted(name)).try_cast(types[name]) for name in texts.columns])
+        return small_table(spark, [], f"{row_number} bigint, {schema}" if row_number else schema)
+    reader = spark.read.options(multiLine=multiline, enforceSchema=False, **_DIALECT)
+    raw = reader.csv(path, schema=all_text or None)
+    cells = [null_if_missing(F.col(quoted(name))).alias(name) for name in raw.columns]
+    types = types or _infer_types(raw.select(cells))
+    if row_number is None:
+        return cast_columns(raw.select(cells), types)
+    origin = ("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    numbered = row_numbers(raw.withColumn("_origin", F.struct(*origin)), ["_origin"], row_number)
+    return cast_columns(numbered.select(row_number, *cells), types)
 
 
 def _infer_types(texts: DataFrame) -> dict[str, str]:
-    def narrowest(name: str):
+    def narrowest(name: str) -> Column:
         text = F.col(quoted(name))
         fits = [F.when(F.count(text.try_cast(t)) == F.count(text), t) for t in _INFERRED_TYPES]
         return F.coalesce(*fits, F.lit("string"))
