@@ -7,7 +7,7 @@ number. A loader that sets bad lines aside has to see both.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from proportia.functions.numeric import finite_or_null
+from proportia.functions.numeric import is_finite
 
 # Field contents that stand for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "nan", "None", "null", "NULL")
@@ -46,7 +46,8 @@ def null_if_missing(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite number in ASCII digits with optional sign, point and exponent; else null."""
-    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(is_finite(number) & text.rlike(_DECIMAL), number)
 
 
 def parse_identifier(text: Column) -> Column:

@@ -35,7 +35,7 @@ def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def round_half_even(column: ColumnOrName, decimals: int) -> Column:
-    """Round as NumPy does, on the scaled double: 0.575 gives 0.57, where `bround` gives 0.58."""
+    """NumPy's rounding, on the scaled double: 0.575 gives 0.57, where `bround` gives 0.58."""
     factor = 10.0**decimals
     return F.rint(as_column(column) * factor) / factor
 

@@ -87,6 +87,7 @@ class Blocks:
         while parts > MERGE_WIDTH:
             parts = math.ceil(parts / MERGE_WIDTH)
             regrouped = partials.withColumn("part", part % parts).repartition(parts, "part")
-            partials, part = regrouped.groupBy("part").applyInArrow(merge, _SUMMARIES), F.col("part")
+            partials = regrouped.groupBy("part").applyInArrow(merge, _SUMMARIES)
+            part = F.col("part")
         summaries = [pickle.loads(row.summary) for row in partials.collect()]
         return reduce(combine, summaries) if summaries else None

@@ -64,7 +64,8 @@ def load_models(weights: DataFrame, kind: str) -> StoredModels:
         if row.feature == INTERCEPT:
             intercepts[row.model_name, row.outcome] += row.coefficient
         else:
-            own.append(Term(row.feature, row.feature_mean, row.feature_scale or 1.0, row.coefficient))
+            scale = row.feature_scale or 1.0
+            own.append(Term(row.feature, row.feature_mean, scale, row.coefficient))
     models = defaultdict(dict)
     for (name, outcome), own in terms.items():
         models[name][outcome] = LinearModel(intercepts[name, outcome], tuple(own))

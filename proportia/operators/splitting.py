@@ -81,7 +81,7 @@ def assign_folds(
     stratify: str | None = None,
     output: str = "fold",
 ) -> DataFrame:
-    """Cut the shuffled rows, or those of each class, into contiguous runs, the larger ones first."""
+    """Cut the shuffled rows, or those of each class, into contiguous runs, larger ones first."""
 
     def cuts_for(sizes: Sizes) -> dict[Hashable, list[int]]:
         return {name: _even_starts(0, size, folds)[1:] for name, size in sizes.items()}

@@ -2,14 +2,15 @@
 
 from proportia.plans.common_sql import RATIOS, boxes, complete, each, label, scale
 
+_SCALING = each(f"avg(#) AS mean_#, {scale('#')} AS scale_#", RATIOS)
+
 _NEAREST = f"""(
     SELECT row_id, k, cluster_no, sqrt(
         pow((face_ratio - mean_face_ratio) / scale_face_ratio - face_z, 2)
         + pow((eye_ratio - mean_eye_ratio) / scale_eye_ratio - eye_z, 2)
         + pow((mouth_nose_ratio - mean_mouth_nose_ratio) / scale_mouth_nose_ratio - mouth_nose_z, 2)
     ) AS distance
-    FROM {complete(*RATIOS)}, cluster_centres,
-        (SELECT {each(f"avg(#) AS mean_#, {scale('#')} AS scale_#", RATIOS)} FROM {complete(*RATIOS)})
+    FROM {complete(*RATIOS)}, cluster_centres, (SELECT {_SCALING} FROM {complete(*RATIOS)})
     QUALIFY row_number() OVER (PARTITION BY row_id, k ORDER BY distance, cluster_no) = 1)"""
 
 STORED_CLUSTER_ASSIGNMENTS = f"""

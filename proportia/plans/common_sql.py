@@ -57,7 +57,7 @@ def interpolate(ordered: str, position: str) -> str:
 
 def edges(rows: str, bins: int) -> str:
     """The list of scores that cut these rows into equally frequent bins."""
-    cuts = [interpolate("scores", f"(len(scores) - 1) * {step} / {bins}") for step in range(1, bins)]
+    cuts = [interpolate("scores", f"(len(scores) - 1) * {i} / {bins}") for i in range(1, bins)]
     ordered = f"SELECT list(golden_score ORDER BY golden_score) AS scores FROM {rows}"
     return f"(SELECT [{', '.join(cuts)}] FROM ({ordered}))"
 
@@ -93,9 +93,8 @@ STRATIFIED = f"""(
     ) AS data_split
     FROM classed JOIN quotas USING (tertile))"""
 
-FINITE_VALUES = "({})".format(
-    each("SELECT '#' AS column_name, # AS x FROM measurements WHERE isfinite(#)", NUMBERS, " UNION ALL ")
-)
+_FINITE_COLUMN = "SELECT '#' AS column_name, # AS x FROM measurements WHERE isfinite(#)"
+FINITE_VALUES = f"({each(_FINITE_COLUMN, NUMBERS, ' UNION ALL ')})"
 
 
 def stem(name: str) -> str:

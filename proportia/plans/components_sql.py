@@ -4,7 +4,8 @@ from proportia.plans.common_sql import RATIOS, SIZES, complete, each
 
 
 def _covariances(feature_set: str, features: tuple[str, ...]) -> str:
-    values = f"(SELECT * FROM {complete(*features)} UNPIVOT (x FOR feature IN ({each('#', features)})))"
+    long_form = f"UNPIVOT (x FOR feature IN ({each('#', features)}))"
+    values = f"(SELECT * FROM {complete(*features)} {long_form})"
     return f"""
     SELECT '{feature_set}' AS feature_set, a.feature AS feature_a, b.feature AS feature_b,
         count(*) AS row_count,

@@ -39,7 +39,7 @@ def accuracy_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True against predicted classes for every run and split, over all classes that the run names."""
+    """True against predicted classes for every run and split, over all the run's classes."""
     log = _log(spark, data_dir)
     listed = F.coalesce("probabilities.class_label", F.array())
     named = F.explode(F.concat(F.array("actual", "predicted"), listed)).alias("class_label")

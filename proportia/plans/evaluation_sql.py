@@ -111,6 +111,6 @@ WITH recalls AS (
 folds AS (SELECT run_name, avg(recall) AS score, min(id) AS id FROM recalls GROUP BY run_name, fold)
 SELECT run_name, split_part(run_name, '_', 1) AS model_family, count(*) AS fold_count,
     avg(score) AS mean_score,
-    row_number() OVER (PARTITION BY model_family ORDER BY round(avg(score), 9) DESC, min(id))::INTEGER
-        AS place
+    row_number() OVER (
+        PARTITION BY model_family ORDER BY round(avg(score), 9) DESC, min(id))::INTEGER AS place
 FROM folds GROUP BY run_name"""

@@ -81,8 +81,7 @@ FIRST_PAGE = f"""
 SELECT * FROM (SELECT * REPLACE ({each(finite("#") + " AS #", NUMBERS)}) FROM measurements)
 ORDER BY golden_score DESC NULLS LAST, row_id LIMIT 10"""
 
-MELTED_MEASUREMENTS = each(
-    f"SELECT row_id, '#' AS feature, race, gender, {finite('#')} AS feature_value FROM measurements",
-    NUMBERS,
-    " UNION ALL ",
-)
+_MELTED_COLUMN = f"""
+SELECT row_id, '#' AS feature, race, gender, {finite("#")} AS feature_value FROM measurements"""
+
+MELTED_MEASUREMENTS = each(_MELTED_COLUMN, NUMBERS, " UNION ALL ")

@@ -49,7 +49,7 @@ def logistic_preparation(rows: DataFrame) -> Preparation:
 
 
 def neighbour_rows(measurements: DataFrame, folds: int | None = None) -> DataFrame:
-    """The scored rows with trimmed groups: a quarter of each tertile held out, the rest in folds."""
+    """Scored rows with trimmed groups: a quarter of each tertile held out, the rest in folds."""
     trimmed = measurements.withColumns({name: group_label(name) for name in study.GROUPS})
     rows = with_tertiles(trimmed).select(study.KEY, "tertile", *NEIGHBOUR_INPUTS)
     return stratified_split(rows, study.KEY, "tertile", study.TEST_SHARE, study.SPLIT_SEED, folds)

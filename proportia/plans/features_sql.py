@@ -20,8 +20,8 @@ REGRESSION_ROWS = held_out(complete("golden_score", *SIZES), 4)
 
 
 def _filled_groups(source: str) -> str:
-    commonest = f"SELECT # FROM {source} WHERE # NOTNULL GROUP BY # ORDER BY count(*) DESC, # LIMIT 1"
-    return each(f"coalesce(#, ({commonest})) AS #", _GROUPS)
+    ranked = f"SELECT # FROM {source} WHERE # NOTNULL GROUP BY # ORDER BY count(*) DESC, #"
+    return each(f"coalesce(#, ({ranked} LIMIT 1)) AS #", _GROUPS)
 
 
 def _imputed(strategy: str) -> str:

@@ -10,7 +10,7 @@ from proportia.operators.cleaning import null_non_finite
 from proportia.operators.joins import Lookup
 from proportia.operators.reshaping import latest_per_key, union_rows
 from proportia.plans.people import ANSWER_DEFAULTS, latest_answers
-from proportia.runtime import materialize
+from proportia.runtime import materialize, spread
 from proportia.sources import deliveries
 from proportia.sources.csv_files import read_written_csv, write_csv
 from proportia.sources.deliveries import MEASUREMENT_LAYOUT, SURVEY_LAYOUT, Layout
@@ -27,7 +27,7 @@ _MERGEABLE_LAYOUT = tuple(
 
 def _receive(lines: DataFrame, layout: Layout) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Parse a delivery once; return its lines and the tables that account for its faults."""
-    parsed = materialize(deliveries.parse_lines(lines, layout))
+    parsed = materialize(deliveries.parse_lines(spread(lines), layout))
     faults = {
         "quarantine": deliveries.quarantined_lines(parsed),
         "header_checks": deliveries.check_headers(lines, layout),
@@ -42,7 +42,7 @@ def _verdicts(parsed: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
 
 def load_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load delivered survey files under standard column names, and judge every line.
+    """Load delivered survey files under standard column names, and say which lines are valid.
 
     Publishes the valid `responses`, the `quarantine` of the other lines and `header_checks`. If
     nothing was delivered, all three are empty.
@@ -57,7 +57,7 @@ def load_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_measurements_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load delivered measurement files into typed rows, and judge every line.
+    """Load delivered measurement files into typed rows, and say which lines are valid.
 
     Publishes the valid `measurements`, the `quarantine` of the other lines and `header_checks`.
     """

@@ -23,7 +23,8 @@ LOADED_SURVEY_LINES = f"""
 SELECT line_id, is_valid, f[1]::BIGINT AS response_id, f[4] AS email, f[5] AS name, f[7] AS race,
     f[8] AS gender
 FROM (
-    SELECT line_id, is_whole AND regexp_full_match(coalesce(l.f[1], ''), '[0-9]{{1,18}}') AS is_valid,
+    SELECT line_id,
+        is_whole AND regexp_full_match(coalesce(l.f[1], ''), '[0-9]{{1,18}}') AS is_valid,
         if(is_valid, l.f, NULL) AS f
     FROM {_fields("survey_lines", 8)} AS l)"""
 

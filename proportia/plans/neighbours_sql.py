@@ -40,7 +40,8 @@ voters AS (
     SELECT found.row_id, place, tertile AS vote,
         if(min(distance) OVER (PARTITION BY found.row_id) = 0, (distance = 0)::DOUBLE, 1 / distance)
             AS weight
-    FROM ({nearest(_POINTS, "row_id", 10)}) AS found JOIN features ON features.row_id = neighbour_id)
+    FROM ({nearest(_POINTS, "row_id", 10)}) AS found
+    JOIN features ON features.row_id = neighbour_id)
 SELECT row_id, k::INTEGER AS k, tertile AS actual, vote AS predicted
 FROM voters JOIN range(2, 11) AS counts(k) ON place <= k JOIN features USING (row_id)
 GROUP BY row_id, k, tertile, vote

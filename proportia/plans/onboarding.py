@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from proportia import study
 from proportia.operators.cleaning import cast_columns, rename_columns
 from proportia.operators.ordering import row_numbers
+from proportia.plans.people import ANSWER_DEFAULTS
 from proportia.plans.photos import assemble_measurements
 from proportia.runtime import small_table
 from proportia.sources import images
@@ -19,7 +20,7 @@ from proportia.sources.folders import scan_image_folder, with_content
 from proportia.sources.schemas import MEASUREMENT_FIELDS, TABLES
 from proportia.sources.tables import read_measurements, table_path
 
-_ANSWER_TYPES = {"response_id": "bigint"} | dict.fromkeys(("name", "email", *study.GROUPS), "string")
+_ANSWER_TYPES = {"response_id": "bigint"} | dict.fromkeys(("name", *ANSWER_DEFAULTS), "string")
 
 
 def _create(spark: SparkSession, data_dir: str, measurements: DataFrame) -> DataFrame:

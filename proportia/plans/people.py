@@ -38,7 +38,7 @@ def survey_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every respondent, the photos measured and their mean score, to see who still needs one."""
+    """Each respondent's measured photos and their mean score, to see who still needs one."""
     photos = (
         read_measurements(spark, data_dir)
         .groupBy(normalize_text("name").alias("name"))

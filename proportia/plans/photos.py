@@ -109,7 +109,7 @@ def extract_landmarks(
     """Run a face detector over every photo; a file that cannot be read gives a row with an error.
 
     The default detector is the pretrained face mesh. Where that is not installed, only headers are
-    read: `reader` then says so, and `landmarks` is null. An empty list means that no face was found.
+    read: `reader` then says so, and `landmarks` is null. An empty list means no face was found.
     """
     reader_factory = reader_factory or images.best_reader()
     photos = images.select_images(read_table(spark, data_dir, "photo_files"))

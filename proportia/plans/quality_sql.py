@@ -19,7 +19,8 @@ verdicts AS (
         {each("abs(# - right_#) > 1e-6 * abs(right_#) AS #", NUMBERS[:3])}
     FROM formulas)
 SELECT row_id, violation
-FROM (UNPIVOT verdicts ON COLUMNS(* EXCLUDE row_id) INTO NAME violation VALUE broken) WHERE broken"""
+FROM (UNPIVOT verdicts ON COLUMNS(* EXCLUDE row_id) INTO NAME violation VALUE broken)
+WHERE broken"""
 
 _GAPS = """
 SELECT '#' AS column_name, '{kind}' AS kind, count(*) - count(#) AS null_count,
@@ -40,7 +41,8 @@ FIRST_ROW_PER_NAME = f"""
 SELECT * FROM {_KNOWN} QUALIFY row_id = min(row_id) OVER (PARTITION BY name)"""
 
 STATUS_SHARE_BY_RACE = f"""
-WITH used AS (SELECT * FROM (SELECT {label("race")} AS race, status FROM measurements) WHERE race NOTNULL)
+WITH used AS (
+    SELECT * FROM (SELECT {label("race")} AS race, status FROM measurements) WHERE race NOTNULL)
 SELECT race, status, row_count, whole / 100 AS share, whole::BIGINT || '%' AS share_label
 FROM (
     SELECT race, s.status, count(*) FILTER (used.status = s.status) AS row_count,

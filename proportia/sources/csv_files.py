@@ -60,7 +60,8 @@ def scan_csv(
     `multiline` allows line breaks in quoted fields, but then one task reads each whole file.
     `row_number` names a first column that numbers the rows from 1, by file name and line.
     """
-    types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)} if schema else {}
+    declared = StructType.fromDDL(schema) if schema else []
+    types = {field.name: field.dataType.simpleString() for field in declared}
     all_text = ", ".join(f"{quoted(name)} string" for name in types)
     if missing_ok and not exists(spark, path):
         if schema is None:

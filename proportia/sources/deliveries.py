@@ -56,7 +56,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
     cells = F.col("cells")
     texts = {field: F.get(cells, position) for position, field in enumerate(layout)}
-    typed = {field.name: field.parse(cell) if field.parse else cell for field, cell in texts.items()}
+    typed = {one.name: one.parse(cell) if one.parse else cell for one, cell in texts.items()}
 
     problem = F.when(cells.isNull(), "unclosed quote")
     problem = problem.when(F.size(cells) != len(layout), "wrong number of fields")

@@ -28,7 +28,8 @@ FROM {SCORED} GROUP BY 1, 2"""
 CLASSIFIED_PHOTOS = f"""
 SELECT row_id, model_name, outcome AS predicted, probability
 FROM (
-    SELECT DISTINCT row_id, model_name FROM measurements, model_weights WHERE model_kind = 'logistic')
+    SELECT DISTINCT row_id, model_name FROM measurements, model_weights
+    WHERE model_kind = 'logistic')
 LEFT JOIN (SELECT * FROM ({LOGISTIC_SCORES}) WHERE is_predicted) USING (row_id, model_name)"""
 
 CLASS_RECALL = """

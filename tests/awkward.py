@@ -16,7 +16,7 @@ NAN, INF = math.nan, math.inf
 START = datetime(2025, 1, 6)
 
 NO_BREAK = "\N{NO-BREAK SPACE}"
-NAMES = ["Ann Lee", "Ann Leeson", "ann lee", "Bo", "Zoë (Z.) Müller", "Иван Петров", "a.c", "O'Hara"]
+NAMES = ["Ann Lee", "Ann Leeson", "ann lee", "Bo", "Zoë (Z.) Ürt", "Иван Петров", "a.c", "O'Hara"]
 BLANK_NAMES = [None, "", " ", "nan", " NaN ", NO_BREAK]
 RACES = ["north", "north ", "North", "south", f"south{NO_BREAK}", 'east, "far"', "", " ", None]
 GENDERS = ["woman", "man", "Man", "\tman", "x.y `z`", "", None]
@@ -61,8 +61,12 @@ def scan(scan_id: int, path: str, moved: dict | None = None, **changes) -> dict:
 
 
 def photo(path: str, content: bytes = b"", days: int = 0) -> dict:
-    modified_at = START + timedelta(days=days)
-    return {"file_path": path, "modified_at": modified_at, "file_size": len(content), "content": content}
+    return {
+        "file_path": path,
+        "modified_at": START + timedelta(days=days),
+        "file_size": len(content),
+        "content": content,
+    }
 
 
 def lines(source_file: str, texts: list[str], first_id: int = 1) -> list[dict]:
@@ -105,7 +109,7 @@ def measurements() -> list[dict]:
     rows[90] |= {"eye_ratio": 40.0, "status": study.CORRUPT, "filename": ".Bo"}
     rows[91] |= {"email": ' two\r\nlines, "quoted"\\', "filename": "x" * 250 + "Ann Leeson."}
     rows[92] |= {"email": "NA", "name": "\N{GRINNING FACE}", "filename": "bo bo ann leeson.Bo"}
-    rows[93] |= {"email": "lone\rreturn", "name": "\N{REPLACEMENT CHARACTER}", "filename": "abc.png"}
+    rows[93] |= {"email": "lone\rreturn", "name": "\N{REPLACEMENT CHARACTER}", "filename": "abc"}
     booth = measurement(0, chance, name="Photo Booth", race="north", gender="woman")
     return rows + [booth | {"row_id": 1000 + number} for number in range(80)]
 
@@ -131,7 +135,7 @@ def _photos_and_scans() -> tuple[list[dict], list[dict]]:
         "b/IMG_Ann Leeson.jpg",
         "_in/.hidden/ИВАН ПЕТРОВ and Bo.v2.PNG",
         "Bo/nobody.webp",
-        "_zoë (z.) müller.tiff",
+        "_zoë (z.) ürt.tiff",
         "a/abc.bmp",
         "a/a.c.JPEG",
         "a/photo booth 1.jpg",
@@ -174,7 +178,8 @@ def _survey_lines() -> list[dict]:
         "903,a,b,x,Too Many,url,north,man,",
     ]
     second = [SURVEY_HEADER, "", " ", "5,a,b,later@mail.example,Bo,url,south,null", "6,,,,nan,,,"]
-    second += [f"{bad},a,b,x,Bad Id,url,north,man" for bad in ("", "-1", "1.0", " 1", "٣", "1" * 19)]
+    bad_ids = ("", "-1", "1.0", " 1", "\N{ARABIC-INDIC DIGIT THREE}", "1" * 19)
+    second += [f"{bad},a,b,x,Bad Id,url,north,man" for bad in bad_ids]
     return lines("one.csv", first) + lines("two.csv", second, first_id=100)
 
 

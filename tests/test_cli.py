@@ -4,6 +4,7 @@ import pytest
 
 from proportia.cli import main
 from proportia.sources.store import read_published
+from tests.helpers import frame
 
 
 def test_without_a_job_it_shows_the_score_distribution(spark, small_data, capsys):
@@ -14,7 +15,7 @@ def test_without_a_job_it_shows_the_score_distribution(spark, small_data, capsys
 def test_parameters_reach_the_job_and_its_result_is_published(spark, small_data, tmp_path):
     main(["cluster_profile", "--data", small_data, "--output", str(tmp_path), "--set", "k=3"])
     for table in ("result", "centres"):
-        assert read_published(spark, f"{tmp_path}/{table}").select("cluster_no").distinct().count() == 3
+        assert set(frame(read_published(spark, f"{tmp_path}/{table}")).cluster_no) == {0, 1, 2}
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):

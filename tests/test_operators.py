@@ -42,7 +42,8 @@ def test_choosing_and_converting_columns(spark):
     df = spark.createDataFrame([(1, "2.5", None), (2, "x", 0.5)], "id int, `a.b` string, c double")
     assert cleaning.select_by_type(df, "number").columns == ["id", "c"]
     assert cleaning.select_by_type(df, "text").columns == ["a.b"]
-    assert cleaning.select_columns(df, ["c", "id", "z"], ["id"], ignore_missing=True).columns == ["c"]
+    lenient = cleaning.select_columns(df, ["c", "id", "z"], ["id"], ignore_missing=True)
+    assert lenient.columns == ["c"]
     cast = cleaning.cast_columns(df, {"a.b": "double", "c": "string"})
     assert cast.collect() == [(1, 2.5, None), (2, None, "0.5")]
     assert cleaning.drop_missing(df).collect() == [(2, "x", 0.5)]
@@ -55,7 +56,8 @@ def test_choosing_and_converting_columns(spark):
 def test_stacking_sorting_and_keeping_first_rows(numbers):
     df = numbers(2, None, 2, 3)
     stacked = union_rows([df, df, df.where("id = 1").select("id")], distinct=True)
-    assert sort_rows(stacked, ["x", "id"], [False, True]).collect() == [(3, 3), (0, 2), (2, 2), (1, None)]
+    ordered = sort_rows(stacked, ["x", "id"], [False, True])
+    assert ordered.collect() == [(3, 3), (0, 2), (2, 2), (1, None)]
     firsts = dedup_first(df, ["x"], "id")
     assert column(firsts, "id") == column(dedup_first(firsts, ["x"], "id"), "id") == [0, 1, 3]
 
@@ -107,7 +109,8 @@ def test_matching_finds_every_occurrence(spark, as_if_large, shortest):
 
 
 def test_sliced_windows_equal_plain_ones(spark, as_if_large):
-    df = spark.range(600).selectExpr("id", "nullif(if(id < 400, 3, id % 7), 0) AS g", "id % 11 AS n")
+    mostly_one_group = "nullif(if(id < 400, 3, id % 7), 0) AS g"
+    df = spark.range(600).selectExpr("id", mostly_one_group, "id % 11 AS n")
     window = SlicedWindow(["g"], "id")
     sliced = window.slice(df)
     assert sliced.where("g = 3").select(SLICE).distinct().count() > 3
@@ -225,7 +228,8 @@ def test_a_stored_preparation_prepares_later_rows(spark):
     restored = preparation.Preparation.from_table(fitted.to_table(spark))
     assert restored == fitted and restored.feature_names == ["x", "g_a", "g_b"]
     later = spark.createDataFrame([(None, None), (3.5, "new")], schema).select(restored.vector())
-    assert_allclose([row[0] for row in later.collect()], [[-1.5 / np.std([1, 2, 9, 2]), 0, 1], [0, 0, 0]])
+    expected = [[-1.5 / np.std([1, 2, 9, 2]), 0, 1], [0, 0, 0]]
+    assert_allclose([row[0] for row in later.collect()], expected)
 
 
 def test_model_matrix_is_filled_scaled_and_encoded(spark, awkward_data):

@@ -17,7 +17,6 @@ from proportia.sources.folders import scan_image_folder
 from proportia.sources.image_headers import read_header
 from proportia.sources.schemas import SchemaMismatch
 from proportia.sources.store import current_version, publish, read_published
-from proportia.sources.tables import read_table
 from tests import awkward, pictures
 from tests.helpers import add_rows, assert_rows, frame, settings, stored_records
 
@@ -196,7 +195,7 @@ def stand_in_detector():
 
 def test_a_detector_that_fails_gives_rows_and_not_errors(spark, awkward_data):
     found = frame(photos.extract_landmarks(spark, awkward_data, stand_in_detector()), "file_path")
-    assert list(found.index) == list(frame(photos.scan_images(spark, awkward_data), "file_path").index)
+    assert list(found.index) == sorted(frame(photos.scan_images(spark, awkward_data)).file_path)
     assert set(found.landmarks[found.decoded].map(len)) == {0, 478}
     assert "RuntimeError: the network crashed" in set(found.error[~found.decoded])
 
@@ -223,10 +222,11 @@ def test_a_folder_and_a_form_export_become_measurements(spark, tmp_path):
     (tmp_path / "form.csv").write_text("\n".join(answers))
     inputs = f"{tmp_path}/faces", f"{tmp_path}/form.csv", stand_in_detector()
     measured = onboarding.measure_folder(spark, f"{tmp_path}/data", *inputs)
-    assert_rows(
-        measured.select("row_id", "name", "race", "gender", "status", "face_ratio"),
-        [(1, "Unknown", "", "", study.CORRUPT, None), (2, "ab", "z", "Unknown", study.SUCCESS, 1.5)],
-    )
+    expected = [
+        (1, "Unknown", "", "", study.CORRUPT, None),
+        (2, "ab", "z", "Unknown", study.SUCCESS, 1.5),
+    ]
+    assert_rows(measured.select("row_id", "name", *study.GROUPS, "status", "face_ratio"), expected)
 
 
 def test_imported_measurements_keep_their_order_and_replace_nothing(spark, tmp_path):
