@@ -1,7 +1,7 @@
 """Finding which of many short texts occur inside which of many others, by equality joins.
 
 A `contains` join compares every text with every needle. Here the needles are indexed by their
-first few characters, the anchor, and the index holds only the needle lengths behind each anchor.
+first few bytes, the anchor, and the index holds only the needle lengths behind each anchor.
 A text looks up the anchor at each of its positions, cuts out one substring per listed length and
 joins that to the needles. The work per text thus depends on its length and not on the number of
 needles, even if they all begin alike.
@@ -10,16 +10,17 @@ needles, even if they all begin alike.
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proportia.operators.joins import Lookup
 
 _ANCHOR_WIDTH = 8
 
-# Spark reaches a character by walking from the start of its string, so a long text is searched in
-# overlapping pieces that each serve this many starting positions.
-_PIECE_STARTS = 256
+
+def _folded(column: str) -> Column:
+    """Lower-cased UTF-8 bytes, which match as the text does but can be cut at any offset."""
+    return F.lower(column).cast("binary")
 
 
 def substring_matches(
@@ -31,7 +32,7 @@ def substring_matches(
     """
     length = F.length("_needle")
     wanted = Lookup(
-        needles.withColumn("_needle", F.lower(needle_column)).where(length > 0),
+        needles.withColumn("_needle", _folded(needle_column)).where(length > 0),
         shortest=F.min(length),
         longest=F.max(length),
     )
@@ -41,27 +42,24 @@ def substring_matches(
     width = F.when(length < _ANCHOR_WIDTH, shortest).otherwise(_ANCHOR_WIDTH)
     widths = sorted({min(shortest, _ANCHOR_WIDTH), _ANCHOR_WIDTH})
     anchors = Lookup(
-        wanted.table.groupBy(F.left("_needle", width).alias("_anchor")).agg(
+        wanted.table.groupBy(F.substring("_needle", 1, width).alias("_anchor")).agg(
             F.collect_set(length).alias("_lengths")
         )
     )
 
     probes = (
-        texts.select(key, F.lower(text_column).alias("_text"))
-        .where(F.length("_text") >= shortest)
-        .selectExpr("*", f"explode(sequence(1, length(_text), {_PIECE_STARTS})) AS _from")
-        .selectExpr(key, f"substring(_text, _from, {_PIECE_STARTS + longest - 1}) AS _piece")
-        .withColumn("_size", F.length("_piece"))
-        .selectExpr("*", f"explode(sequence(1, least(_size, {_PIECE_STARTS}))) AS _start")
+        texts.select(key, _folded(text_column).alias("_text"))
         .withColumn("_width", F.explode(F.lit(widths)))
-        .where("_start + _width - 1 <= _size")
-        .withColumn("_anchor", F.expr("substring(_piece, _start, _width)"))
+        .where("length(_text) >= _width")
+        .selectExpr("*", "explode(sequence(1, length(_text) - _width + 1)) AS _start")
+        .withColumn("_anchor", F.expr("substring(_text, _start, _width)"))
+        .selectExpr(key, "_anchor", f"substring(_text, _start, {longest}) AS _rest")
     )
     candidates = (
         anchors.join(probes, ["_anchor"])
         .withColumn("_length", F.explode("_lengths"))
-        .where("_start + _length - 1 <= _size")
-        .selectExpr(key, "substring(_piece, _start, _length) AS _needle")
+        .where("_length <= length(_rest)")
+        .selectExpr(key, "substring(_rest, 1, _length) AS _needle")
     )
     return wanted.join(candidates, ["_needle"]).drop("_needle")
 
