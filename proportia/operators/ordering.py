@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proportia.functions.columns import ColumnOrName, constant
-from proportia.runtime import collect_small, materialize, size_limit
+from proportia.runtime import collect_small, materialize, partition_count, size_limit
 
 SLICE = "_slice"
 
@@ -72,6 +72,7 @@ class SlicedWindow:
         self.order = order
         self.inside = Window.partitionBy(SLICE, *by).orderBy(order)
         self.across = Window.partitionBy(*by).orderBy(SLICE)
+        self._has_borders = False
 
     def cut(self, df: DataFrame) -> DataFrame:
         """Cut `df` into slices. Their borders come from a sample, so read the result only once."""
@@ -80,7 +81,9 @@ class SlicedWindow:
 
     def slice(self, df: DataFrame) -> DataFrame:
         """`cut`, pinned so that it can be read any number of times."""
-        return materialize(self.cut(df))
+        sliced = materialize(self.cut(df))
+        self._has_borders |= partition_count(sliced) > 1
+        return sliced
 
     def running_totals(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add `<column>_so_far`, the row itself included, and the group's `<column>_total`."""
@@ -108,6 +111,8 @@ class SlicedWindow:
 
     def _patched(self, sliced: DataFrame, outside: dict[str, Column]) -> DataFrame:
         """Give each row what the other slices of its group add; null where there are none."""
+        if not self._has_borders:
+            return sliced.withColumns(dict.fromkeys(outside, F.lit(None)))
         part = F.struct(SLICE, *self.by).alias("_part")
         added = [column.alias(name) for name, column in outside.items()]
         parts = sliced.groupBy(SLICE, *self.by).agg(*added)

@@ -11,6 +11,7 @@ from dataclasses import astuple, dataclass
 from itertools import islice
 from typing import Literal
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +82,11 @@ class CategoryRule:
         sums = [none_set, *(none_set - off + on for off, on in weighted)]
         return F.get(constant(sums, "array<double>"), code.cast("int") + 1)
 
+    def expand(self, codes: np.ndarray) -> np.ndarray:
+        """The `features` of many rows, one column each, from their codes."""
+        off, on = np.reshape(self._levels(), (-1, 2, 1)).swapaxes(0, 1)
+        return np.where(codes == np.arange(len(self.vocabulary))[:, None], on, off)
+
     def _levels(self) -> list[tuple[float, float]]:
         """What each indicator is as a model input, when it is not set and when it is."""
         if self.shares is None:
@@ -137,6 +143,11 @@ class Preparation:
         codes = [F.array(rule.code().cast("double")) for rule in self.categories]
         return F.concat(self._numbers(), *codes)
 
+    def expand(self, points: np.ndarray) -> np.ndarray:
+        """Inside a task, turn a matrix whose columns are `point`s into one of `vector`s."""
+        numbers, codes = np.split(points, [len(self.numbers)])
+        return np.vstack([numbers, *map(CategoryRule.expand, self.categories, codes)])
+
     def dot(self, point: str, weights: Sequence[float], offset: float = 0.0) -> Column:
         """`offset` plus the weighted sum of the entries of `vector`, from a column of `point`s."""
         remaining, count = iter(weights), len(self.numbers)
