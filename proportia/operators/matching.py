@@ -61,6 +61,9 @@ def substring_matches(
         .where("_length <= length(_rest)")
         .selectExpr(key, "substring(_rest, 1, _length) AS _needle")
     )
+    if not wanted.is_small:
+        # A shuffled join reads its rows twice, the first time to look for hot keys.
+        candidates = materialize(candidates)
     return wanted.join(candidates, ["_needle"]).drop("_needle")
 
 

@@ -2,8 +2,8 @@
 
 Spark's `percentile` keeps every distinct value of a group in one buffer. Here a scan counts the
 values in narrow bands, which tells in which band each wanted rank lies, and further scans divide
-just those bands until the rank is pinned. Every scan narrows the search about a thousandfold and
-shuffles nothing but counts. With too many groups to steer that way, the values are sorted instead.
+just those bands until the rank is pinned. Each scan narrows it up to ten-thousandfold and shuffles
+nothing but counts. With too many groups to steer that way, the values are sorted instead.
 """
 
 from bisect import bisect_right

@@ -7,7 +7,7 @@ from proportia import study
 from proportia.functions.columns import constant
 from proportia.functions.geometry import ratio_features
 from proportia.functions.text import group_label
-from proportia.operators import preparation
+from proportia.operators import fitting
 from proportia.operators.binning import quantile_ladder
 from proportia.operators.cleaning import (
     columns_of_type,
@@ -45,7 +45,7 @@ def logistic_rows(measurements: DataFrame) -> DataFrame:
 
 def logistic_preparation(rows: DataFrame) -> Preparation:
     """Medians and genders from all `logistic_rows`, and scaling from those that train."""
-    return preparation.fit_scaled_design(rows, LOGISTIC_INPUTS, scale_on=is_train())
+    return fitting.fit_scaled_design(rows, LOGISTIC_INPUTS, scale_on=is_train())
 
 
 def neighbour_rows(measurements: DataFrame, folds: int | None = None) -> DataFrame:
@@ -65,9 +65,9 @@ def impute_measurements(
     rows = read_measurements(spark, data_dir)
     means, medians, modes = concurrently(
         spark,
-        lambda: preparation.numeric_fills(rows, study.RATIOS, "mean"),
-        lambda: preparation.numeric_fills(rows, study.RATIOS, "median"),
-        lambda: preparation.modes(rows, study.GROUPS),
+        lambda: fitting.numeric_fills(rows, study.RATIOS, "mean"),
+        lambda: fitting.numeric_fills(rows, study.RATIOS, "median"),
+        lambda: fitting.modes(rows, study.GROUPS),
     )
     numbers = {"mean": means, "median": medians}
     used = [(how, name, fill, None) for how in numbers for name, fill in numbers[how].items()]
@@ -88,7 +88,7 @@ def standardize_sizes(
 ) -> DataFrame:
     """The four raw sizes standardised by the training rows alone. Publishes the `preparation`."""
     rows = regression_rows(read_measurements(spark, data_dir))
-    scaler = preparation.fit_scaler(rows.where(is_train()), study.SIZES)
+    scaler = fitting.fit_scaler(rows.where(is_train()), study.SIZES)
     Outputs(spark, output_dir, "standardize_sizes").write("preparation", scaler.to_table(spark))
     scaled = scaler.scaled([f"{name}_z" for name in study.SIZES])
     return rows.withColumns(scaled).select(study.KEY, "data_split", *scaled)
@@ -122,8 +122,8 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = quantile_ladder(rows, study.SCORE, study.CATEGORIES, "category")
     rows = select_columns(rows, keep=[study.KEY, "category", *LOGISTIC_INPUTS])
     ratios = columns_of_type(rows, "number", LOGISTIC_INPUTS)
-    scaled = preparation.standardize(preparation.impute_numeric(rows, ratios, "median"), ratios)
-    return select_columns(preparation.one_hot(scaled, ["gender"]), drop=["gender"])
+    scaled = fitting.standardize(fitting.impute_numeric(rows, ratios, "median"), ratios)
+    return select_columns(fitting.one_hot(scaled, ["gender"]), drop=["gender"])
 
 
 def knn_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,7 +132,7 @@ def knn_features(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Publishes the `preparation`: fill values, scaling and vocabularies.
     """
     rows = neighbour_rows(read_measurements(spark, data_dir))
-    prepared = preparation.fit_preparation(rows.where(is_train()), NEIGHBOUR_INPUTS)
+    prepared = fitting.fit_preparation(rows.where(is_train()), NEIGHBOUR_INPUTS)
     Outputs(spark, output_dir, "knn_features").write("preparation", prepared.to_table(spark))
     inputs = prepared.scaled([study.CLUSTER_AXES[name] for name in study.RATIOS])
     inputs["indicators"] = prepared.indicators()

@@ -14,11 +14,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from proportia import study
-from proportia.operators import binning, cleaning, metrics, preparation, quantiles, roc, splitting
+from proportia.operators import binning, cleaning, fitting, metrics, quantiles, roc, splitting
 from proportia.operators.distributions import histogram, kde
 from proportia.operators.joins import Lookup, attach_inner, attach_left
 from proportia.operators.matching import substring_matches
 from proportia.operators.ordering import SLICE, SlicedWindow, page, sort_rows
+from proportia.operators.preparation import Preparation
 from proportia.operators.reshaping import dedup_first, union_rows
 from proportia.plans import categories, exploration, features
 from tests import brute_force
@@ -208,15 +209,15 @@ def test_stable_split_is_near_its_share_and_ignores_other_rows(spark):
 def test_filling_scaling_and_encoding_learn_from_the_given_rows(spark, numbers):
     df = numbers(1, 2, 3, 10, math.nan)
     first_three = df.where("id < 3")
-    assert column(preparation.impute_numeric(df, ["x"], "mean"), "x")[-1] == 4
-    assert column(preparation.impute_numeric(df, ["x"], "median"), "x")[-1] == 2.5
-    scaled = column(preparation.standardize(df, ["x"], fit_on=first_three), "x")
+    assert column(fitting.impute_numeric(df, ["x"], "mean"), "x")[-1] == 4
+    assert column(fitting.impute_numeric(df, ["x"], "median"), "x")[-1] == 2.5
+    scaled = column(fitting.standardize(df, ["x"], fit_on=first_three), "x")
     assert scaled == pytest.approx([-1.224745, 0, 1.224745, 9.797959, None])
-    assert column(preparation.standardize(numbers(*[0.1] * 30), ["x"]), "x") == [0] * 30
+    assert column(fitting.standardize(numbers(*[0.1] * 30), ["x"]), "x") == [0] * 30
 
     letters = spark.createDataFrame(list(enumerate([*"bbaa", None, "c"])), "id long, g string")
-    assert column(preparation.impute_mode(letters, ["g"]), "g") == [*"bbaaac"]
-    encoded = preparation.one_hot(letters, ["g"], fit_on=letters.where("id < 5")).where("id > 2")
+    assert column(fitting.impute_mode(letters, ["g"]), "g") == [*"bbaaac"]
+    encoded = fitting.one_hot(letters, ["g"], fit_on=letters.where("id < 5")).where("id > 2")
     assert encoded.columns == ["id", "g", "g_a", "g_b"]
     assert_rows(encoded, [(3, "a", 1, 0), (4, None, 0, 0), (5, "c", 0, 0)])
 
@@ -224,8 +225,8 @@ def test_filling_scaling_and_encoding_learn_from_the_given_rows(spark, numbers):
 def test_a_stored_preparation_prepares_later_rows(spark):
     schema = "x double, g string"
     train = spark.createDataFrame([(1.0, "b"), (2.0, "a"), (9.0, "b"), (None, None)], schema)
-    fitted = preparation.fit_preparation(train, ["g", "x"], "median")
-    restored = preparation.Preparation.from_table(fitted.to_table(spark))
+    fitted = fitting.fit_preparation(train, ["g", "x"], "median")
+    restored = Preparation.from_table(fitted.to_table(spark))
     assert restored == fitted and restored.feature_names == ["x", "g_a", "g_b"]
     later = spark.createDataFrame([(None, None), (3.5, "new")], schema).select(restored.vector())
     expected = [[-1.5 / np.std([1, 2, 9, 2]), 0, 1], [0, 0, 0]]
