@@ -18,23 +18,19 @@ _SIGHTINGS_PER_SALT = 100
 _SALTED_KEYS = 10_000
 
 
-def measure(table: DataFrame, **metrics: Column) -> tuple[DataFrame, bool, dict[str, Any]]:
-    """Materialise `table`; return it, whether it is small enough to broadcast, and `metrics`."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    stored, seen = materialize_observing(table, size=F.sum(row_bytes), **metrics)
-    return stored, (seen["size"] or 0) <= size_limit(table.sparkSession, "broadcastBytes"), seen
-
-
 class Lookup:
     """The side of a join that has few rows per key, computed once and measured.
 
     It is broadcast if its measured size is within `spark.proportia.broadcastBytes`. Otherwise both
     sides are shuffled, less the rows that a Bloom filter rules out, and each key with more than
-    `spark.proportia.hotKeyRows` rows is salted.
+    `spark.proportia.hotKeyRows` rows is salted. `metrics` are further aggregates to take of it.
     """
 
     def __init__(self, table: DataFrame, **metrics: Column):
-        self.table, self.is_small, self.metrics = measure(table, **metrics)
+        size = F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)
+        self.table, self.metrics = materialize_observing(table, bytes=size, **metrics)
+        limit = size_limit(table.sparkSession, "broadcastBytes")
+        self.is_small = (self.metrics["bytes"] or 0) <= limit
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows` to the lookup; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
@@ -104,17 +100,25 @@ def complete_grid(
     """Add the absent cells of a table keyed by `rows` and `column`, with the values in `fill`.
 
     Each combination of `rows` that occurs gets a cell for every value in the array `domain`, which
-    defaults to the values of `column` that occur. Those are dealt into hash slots that each
-    combination visits in turn, so neither side has to be small.
+    defaults to the values of `column` that occur.
     """
-    if domain is not None:
-        grid = cells.select(*rows).withColumn(column, F.explode(domain))
+    if domain is None:
+        cells, seen = materialize_observing(cells, values=F.approx_count_distinct(column))
+        if seen["values"] <= size_limit(cells.sparkSession, "collectRows"):
+            domain = cells.agg(F.collect_set(column)).scalar()
+    combinations = cells.select(*rows).distinct()
+    if domain is None:
+        grid = _paired_by_slots(combinations, cells.select(column).distinct())
     else:
-        slots = core_count(cells.sparkSession)
-        cells = materialize(cells)
-        values = cells.select(column).distinct().withColumn("_slot", F.pmod(F.hash(column), slots))
-        every_slot = F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))
-        visits = cells.select(*rows).distinct().withColumn("_slot", every_slot)
-        grid = visits.join(values, "_slot").drop("_slot")
+        listed = combinations.withColumn("_domain", domain)
+        grid = listed.select(*rows, F.explode_outer("_domain").alias(column))
     filled = [F.coalesce(F.max(name), F.lit(value)).alias(name) for name, value in fill.items()]
     return cells.unionByName(grid, allowMissingColumns=True).groupBy(*rows, column).agg(*filled)
+
+
+def _paired_by_slots(combinations: DataFrame, values: DataFrame) -> DataFrame:
+    """Values too many for one list are dealt into hash slots, which each combination visits."""
+    slots = core_count(values.sparkSession)
+    visits = combinations.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    dealt = values.withColumn("_slot", F.pmod(F.hash(*values.columns), slots))
+    return visits.join(dealt, "_slot").drop("_slot")

@@ -90,32 +90,36 @@ class SlicedWindow:
         start, end = Window.unboundedPreceding, Window.unboundedFollowing
         earlier, later = self.across.rowsBetween(start, -1), self.across.rowsBetween(1, end)
         so_far, whole = self.inside.rowsBetween(start, 0), self.inside.rowsBetween(start, end)
-        outside, totals = {}, {}
+        inside, outside, totals = {}, {}, {}
         for name in columns:
-            before, after, total = f"_{name}_before", f"_{name}_after", F.sum(name)
+            running, overall, total = f"{name}_so_far", f"{name}_total", F.sum(name)
+            before, after = f"_{name}_before", f"_{name}_after"
+            inside |= {running: total.over(so_far), overall: total.over(whole)}
             outside |= {before: F.sum(total).over(earlier), after: F.sum(total).over(later)}
-            before, after = F.zeroifnull(before), F.zeroifnull(after)
-            totals[f"{name}_so_far"] = before + total.over(so_far)
-            totals[f"{name}_total"] = before + total.over(whole) + after
-        return self._patched(sliced, outside).withColumns(totals).drop(*outside)
+            totals[running] = F.zeroifnull(before) + F.col(running)
+            totals[overall] = F.zeroifnull(before) + F.col(overall) + F.zeroifnull(after)
+        return self._patched(sliced, inside, outside).withColumns(totals).drop(*outside)
 
     def adjacent(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add each never-null column's `<column>_previous` and `<column>_next` in the group."""
-        outside, neighbours = {}, {}
+        inside, outside = {}, {}
         for name in columns:
             for side, shift, facing in (("previous", F.lag, F.max_by), ("next", F.lead, F.min_by)):
-                beyond = f"_{name}_{side}"
-                outside[beyond] = shift(facing(name, self.order)).over(self.across)
-                neighbours[f"{name}_{side}"] = F.coalesce(shift(name).over(self.inside), beyond)
-        return self._patched(sliced, outside).withColumns(neighbours).drop(*outside)
-
-    def _patched(self, sliced: DataFrame, outside: dict[str, Column]) -> DataFrame:
-        """Give each row what the other slices of its group add; null where there are none."""
+                inside[f"{name}_{side}"] = shift(name).over(self.inside)
+                outside[f"_{name}_{side}"] = shift(facing(name, self.order)).over(self.across)
+        either = {name: F.coalesce(name, f"_{name}") for name in inside}
+        return self._patched(sliced, inside, outside).withColumns(either).drop(*outside)
+
+    def _patched(
+        self, sliced: DataFrame, inside: dict[str, Column], outside: dict[str, Column]
+    ) -> DataFrame:
+        """Add what a row's own slice gives, and what its group's other slices do, if any."""
+        rows = sliced.withColumns(inside)
         if not self._has_borders:
-            return sliced.withColumns(dict.fromkeys(outside, F.lit(None)))
+            return rows.withColumns(dict.fromkeys(outside, F.lit(None)))
         part = F.struct(SLICE, *self.by).alias("_part")
         added = [column.alias(name) for name, column in outside.items()]
         parts = sliced.groupBy(SLICE, *self.by).agg(*added)
         # Only the first and last group of a slice go on outside it, which bounds the broadcast.
         borders = F.broadcast(parts.where(F.coalesce(*outside).isNotNull()).select(part, *outside))
-        return sliced.select("*", part).join(borders, "_part", "left").drop("_part")
+        return rows.select("*", part).join(borders, "_part", "left").drop("_part")

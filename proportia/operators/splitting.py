@@ -7,7 +7,7 @@ draws by prefix will find. Each row's side is then a comparison, the same on any
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ Sizes = Mapping[Hashable, int]
 
 _DRAW_DIGITS = 32
 _FIRST_DIGITS = 2
-_DIGITS_PER_SCAN = 3
+_PREFIXES_PER_SCAN = 65_536
 _AFTER_ALL_DRAWS = "g"
 
 
@@ -132,11 +132,8 @@ def _past_cuts(
     """For each cut, whether a row lies after it; `cuts_for` counts the rows before each cut."""
     stratum = F.col(stratify) if stratify else F.lit(0)
     drawn = draw(key, seed)
-    own_cuts = F.lit(None).cast("array<string>")
     draws = df.select(stratum.alias("stratum"), drawn.alias("draw"))
-    for name, cuts in _find_cuts(draws, cuts_for).items():
-        listed = constant(cuts, "array<string>")
-        own_cuts = F.when(stratum.eqNullSafe(name), listed).otherwise(own_cuts)
+    own_cuts = _by_stratum(stratum, _find_cuts(draws, cuts_for))
     return [drawn >= F.get(own_cuts, number) for number in range(cut_count)]
 
 
@@ -150,22 +147,41 @@ def _find_cuts(
     cuts = {name: [""] * len(offsets) for name, offsets in wanted.items()}
     pending = [(name, *cut) for name, offsets in wanted.items() for cut in enumerate(offsets)]
     while True:
-        unsettled, largest = [], 0
+        unsettled, open_prefixes = [], {}
         for name, number, offset in pending:
             prefix, offset, size = _locate(tallies[name], cuts[name][number], offset)
             cuts[name][number] = prefix
             if offset and digits < _DRAW_DIGITS:
                 unsettled.append((name, number, offset))
-                largest = max(largest, size)
+                open_prefixes[name, prefix] = size
         if not unsettled:
             return cuts
-        pending = unsettled
-        prefixes = sorted({cuts[name][number] for name, number, _ in pending})
-        nearby = draws.where(F.substring("draw", 1, digits).isin(prefixes))
-        digits = _DRAW_DIGITS if largest <= 16**_DIGITS_PER_SCAN else digits + _DIGITS_PER_SCAN
+        pending, nearby = unsettled, _under_prefixes(draws, open_prefixes, digits)
+        if sum(open_prefixes.values()) <= _PREFIXES_PER_SCAN:
+            digits = _DRAW_DIGITS
+        else:
+            digits += max(1, int(math.log2(_PREFIXES_PER_SCAN / len(open_prefixes))) // 4)
         tallies = _tally_prefixes(nearby, digits)
 
 
+def _under_prefixes(
+    draws: DataFrame, prefixes: Iterable[tuple[Hashable, str]], digits: int
+) -> DataFrame:
+    wanted = defaultdict(list)
+    for name, prefix in prefixes:
+        wanted[name].append(prefix)
+    own = _by_stratum(F.col("stratum"), wanted)
+    return draws.where(F.array_contains(own, F.substring("draw", 1, digits)))
+
+
+def _by_stratum(stratum: Column, texts: Mapping[Hashable, list[str]]) -> Column:
+    """The list of texts that belongs to a row's stratum."""
+    own = F.array().cast("array<string>")
+    for name, listed in texts.items():
+        own = F.when(stratum.eqNullSafe(name), constant(listed, "array<string>")).otherwise(own)
+    return own
+
+
 def _locate(tally: list[tuple[str, int]], within: str, offset: int) -> tuple[str, int, int]:
     """The prefix under `within` that holds the draw at `offset`, the offset in it, and its size."""
     for prefix, size in tally:

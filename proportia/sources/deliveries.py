@@ -47,8 +47,8 @@ MEASUREMENT_LAYOUT: Layout = (
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """One row per data line: the `LINE_COLUMNS`, a `problem` and the typed fields.
 
-    `problem` is null for a sound line. Otherwise it says what is wrong, and the fields are not to
-    be trusted. Headers and empty lines give no row. Nothing is shuffled.
+    A sound line has no `problem` and sheds its raw text. For any other, `problem` says what is
+    wrong and the fields are not to be trusted. Headers and empty lines give no row.
     """
     text = csv_text.without_carriage_return(F.col("line_text"))
     values = F.transform(
@@ -72,6 +72,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         .withColumn("cells", values)
         .withColumns(typed)
         .select(*LINE_COLUMNS, problem.alias("problem"), *typed)
+        .withColumn("line_text", F.when(F.isnotnull("problem"), F.col("line_text")))
     )
 
 

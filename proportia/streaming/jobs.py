@@ -17,6 +17,7 @@ from proportia.plans.photos import measure_faces, scan_distances
 from proportia.plans.scoring import classify
 from proportia.sources.store import Outputs
 from proportia.sources.tables import read_table, stream_table
+from proportia.streaming.deduplication import once_per_key
 from proportia.streaming.sinks import append_rows, upsert_rows
 
 
@@ -33,7 +34,7 @@ def stream_face_scores(
 ) -> DataFrame:
     """The status, ratios and score of each landmark scan, stored once however often it arrives."""
     scans = scan_distances(stream_table(spark, data_dir, "face_meshes"))
-    scores = measure_faces(scans.dropDuplicates(["scan_id"])).select(
+    scores = measure_faces(once_per_key(scans, "scan_id")).select(
         "scan_id", "file_path", "status", *study.RATIOS, study.SCORE
     )
     return append_rows(scores, Outputs(spark, output_dir, "stream_face_scores"))
@@ -50,7 +51,7 @@ def stream_daily_scans(
         "coalesce(array_size(landmarks), 0) > 0 AS has_face",
     )
     days = (
-        scans.dropDuplicates(["scan_id"])
+        once_per_key(scans, "scan_id")
         .groupBy("scan_day")
         .agg(
             F.expr("count(*) AS scans"),

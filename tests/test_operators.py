@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from proportia import study
 from proportia.operators import binning, cleaning, fitting, metrics, quantiles, roc, splitting
+from proportia.operators.counting import crosstab
 from proportia.operators.distributions import histogram, kde
 from proportia.operators.joins import Lookup, attach_inner, attach_left
 from proportia.operators.matching import substring_matches
@@ -83,6 +84,13 @@ def test_a_small_result_is_attached_without_shuffling_the_rows(numbers):
     assert column(attached, "cluster") == [None, "b"]
 
 
+@pytest.mark.parametrize("collect_limit", [200_000, 1], ids=["listed", "by slots"])
+def test_a_crosstab_has_its_zero_cells(spark, collect_limit):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", None)], "r string, c int")
+    with settings(spark, {"spark.proportia.collectRows": collect_limit}):
+        assert_rows(crosstab(df, "r", "c"), [("a", 1, 2), ("a", 2, 0), ("b", 1, 0), ("b", 2, 1)])
+
+
 @pytest.mark.parametrize("shortest", [1, 3, 9])
 def test_matching_finds_every_occurrence(spark, as_if_large, shortest):
     chance = random.Random(shortest)
@@ -187,7 +195,7 @@ def test_split_sizes_round_up(spark, share, test_rows):
 
 
 def test_cuts_are_exact_when_they_take_several_scans(spark, monkeypatch):
-    monkeypatch.setattr(splitting, "_DIGITS_PER_SCAN", 1)
+    monkeypatch.setattr(splitting, "_PREFIXES_PER_SCAN", 4)
     df = spark.range(20_001).selectExpr("id", "if(id = 5, NULL, 'most') AS class")
     split = splitting.stratified_split(df, "id", "class", 0.1, seed=7, folds=3)
     order = sorted(set(range(20_001)) - {5}, key=lambda key: md5(b"7:%d" % key).hexdigest())
