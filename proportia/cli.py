@@ -68,8 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser, jobs = _parser(), find_jobs()
     arguments = parser.parse_args(argv)
     if arguments.list:
-        for name, job in jobs.items():
-            print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:26} {job.__doc__.splitlines()[0]}" for name, job in jobs.items()))
         return
     if arguments.job not in jobs:
         parser.error(f"there is no job {arguments.job}; see --list")

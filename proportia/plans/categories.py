@@ -5,21 +5,20 @@ from pyspark.sql import functions as F
 
 from proportia import study
 from proportia.functions.geometry import ratio_features
+from proportia.functions.numeric import share
 from proportia.operators import binning
 from proportia.operators.cleaning import drop_missing
 from proportia.operators.counting import distinct_values, grouped_counts
-from proportia.operators.quantiles import approximate_quantiles
-from proportia.operators.reshaping import dedup_first
+from proportia.operators.ordering import sort_rows
+from proportia.operators.quantiles import approximate_quantiles, grouped_quantiles
+from proportia.operators.reshaping import dedup_first, melt
 from proportia.plans.exploration import RANK_ERROR
-from proportia.runtime import collect_small, small_table
+from proportia.runtime import small_table
 from proportia.sources.schemas import require_columns
 from proportia.sources.store import Outputs
 from proportia.sources.tables import read_measurements, table_path
 
-_DISTRIBUTION = (
-    "bin_no int, category string, lower_edge double, upper_edge double, row_count bigint,"
-    " share double, min_score double, mean_score double, max_score double"
-)
+_CATEGORY_BOUNDS = "bin_no int, category string, lower_edge double, upper_edge double"
 
 
 def usable_rows(measurements: DataFrame) -> DataFrame:
@@ -29,20 +28,27 @@ def usable_rows(measurements: DataFrame) -> DataFrame:
 
 def distribution_table(measurements: DataFrame) -> DataFrame:
     """One row per score category: its edges, its size and share, and the scores in it."""
-    rows, bins = usable_rows(measurements), len(study.CATEGORIES)
-    edges = binning.quantile_edges(rows, study.SCORE, [bins])[bins]
-    binned = rows.withColumn("bin_no", binning.bin_code(study.SCORE, edges, closed="left"))
-    scores = [aggregate(study.SCORE) for aggregate in (F.min, F.avg, F.max)]
-    occupied = collect_small(grouped_counts(binned, ["bin_no"], *scores), "categories")
-
-    total = sum(row.row_count for row in occupied)
-    contents = {row.bin_no: (row.row_count, row.row_count / total, *row[2:]) for row in occupied}
-    bounds, nothing = [None, *edges, None], (0, 0.0, None, None, None)
-    table = [
-        (number, category, *bounds[number : number + 2], *contents.get(number, nothing))
+    scores = melt(usable_rows(measurements), [], [study.SCORE])
+    fractions = binning.inner_fractions(len(study.CATEGORIES))
+    found = grouped_quantiles(scores, ["column_name"], "value", fractions).first()
+    total, edges = (found.value_count, found.quantiles) if found else (0, [])
+
+    bounds = [None, *edges, None]
+    categories = [
+        (number, category, bounds[number], bounds[number + 1])
         for number, category in enumerate(study.CATEGORIES if total else ())
     ]
-    return small_table(measurements.sparkSession, table, _DISTRIBUTION)
+    contents = grouped_counts(
+        scores.withColumn("bin_no", binning.bin_code("value", edges, closed="left")),
+        ["bin_no"],
+        share(F.count("*"), F.lit(total)).alias("share"),
+        F.min("value").alias("min_score"),
+        F.avg("value").alias("mean_score"),
+        F.max("value").alias("max_score"),
+    )
+    table = small_table(measurements.sparkSession, categories, _CATEGORY_BOUNDS)
+    filled = table.join(contents, "bin_no", "left").fillna(0, ["row_count", "share"])
+    return sort_rows(filled, ["bin_no"])
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
