@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from proportia.functions.columns import constant
-from proportia.functions.numeric import is_finite
+from proportia.functions.numeric import is_finite, sql_double
 from proportia.operators.ordering import SlicedWindow
 from proportia.operators.reshaping import melt
 from proportia.runtime import TooManyRows, collect_small, small_table
@@ -35,6 +35,7 @@ _BAND = """
 
 _SPANS_PER_SCAN = 32_768
 _FEWEST_PARTS = 16
+_MOST_RANGE_CHECKS = 32
 
 
 class _Span(NamedTuple):
@@ -179,6 +180,11 @@ def _divide(banded: DataFrame, searches: list[_Search]) -> dict[int, list[_Span]
         [(search.group, number, *search.span) for number, search in enumerate(searches)],
         _after_group(banded, "number int, low double, high double, size bigint, band bigint"),
     )
+    if len(searches) <= _MOST_RANGE_CHECKS:
+        # A few comparisons spare nearly all values the logarithms of their band.
+        bounds = [map(sql_double, search.span[:2]) for search in searches]
+        ranges = [f"value BETWEEN {low} AND {high}" for low, high in bounds]
+        banded = banded.where(" OR ".join(ranges))
     part = f"if(size <= {parts}, value, floor((value - low) / (high - low) * {parts}))"
     inside = banded.join(F.broadcast(spans), ["group", "band"]).where("value BETWEEN low AND high")
     return _tally(inside.withColumn("part", F.expr(part)), "number", "band", "part")
