@@ -84,10 +84,9 @@ def test_a_small_result_is_attached_without_shuffling_the_rows(numbers):
     assert column(attached, "cluster") == [None, "b"]
 
 
-@pytest.mark.parametrize("collect_limit", [200_000, 1], ids=["listed", "by slots"])
-def test_a_crosstab_has_its_zero_cells(spark, collect_limit):
+def test_a_crosstab_gets_its_zero_cells_without_collecting(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", None)], "r string, c int")
-    with settings(spark, {"spark.proportia.collectRows": collect_limit}):
+    with settings(spark, {"spark.proportia.collectRows": 1}):
         assert_rows(crosstab(df, "r", "c"), [("a", 1, 2), ("a", 2, 0), ("b", 1, 0), ("b", 2, 1)])
 
 

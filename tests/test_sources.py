@@ -44,6 +44,15 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_gets_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [folder] and Path(folder).is_dir()
+
+
 def test_collecting_refuses_rather_than_truncates(spark):
     with settings(spark, {"spark.proportia.collectRows": 5}):
         assert len(runtime.collect_small(spark.range(5), "things")) == 5
@@ -199,7 +208,12 @@ def test_a_detector_that_fails_gives_rows_and_not_errors(spark, awkward_data):
     assert set(found.landmarks[found.decoded].map(len)) == {0, 478}
     assert "RuntimeError: the network crashed" in set(found.error[~found.decoded])
 
-    plain = frame(photos.extract_landmarks(spark, awkward_data, images.header_reader))
+
+def test_without_a_detector_pictures_are_only_sized(spark, awkward_data, monkeypatch, caplog):
+    monkeypatch.setattr(images, "find_spec", lambda package: None)
+    plain = frame(photos.extract_landmarks(spark, awkward_data))
+    assert "no face detector is installed" in caplog.text
+    assert set(plain.width[plain.decoded]) == {pictures.WIDTH}
     assert set(plain.reader) == {"header_reader"} and plain.landmarks.isna().all()
 
 
