@@ -43,7 +43,8 @@ WITH shape AS (
         stddev_samp(golden_score) * pow(count(*), -0.2) AS h
     FROM {SCORED} HAVING lo < hi),
 grid AS (
-    SELECT step::INTEGER AS point_no, lo + step * (hi - lo) / 199 AS score, h, hi - lo AS width
+    SELECT step::INTEGER AS point_no, if(step = 199, hi, lo + step * (hi - lo) / 199) AS score, h,
+        hi - lo AS width
     FROM shape, range(200) AS steps(step))
 SELECT point_no, score,
     avg(exp(-pow((score - golden_score) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density,

@@ -45,7 +45,7 @@ def as_if_large(spark):
 
 
 @pytest.fixture(scope="session")
-def awkward_data(tmp_path_factory) -> str:
+def awkward_data(spark, tmp_path_factory) -> str:
     return awkward.write(tmp_path_factory.mktemp("awkward"))
 
 
