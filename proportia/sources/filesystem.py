@@ -20,3 +20,9 @@ def children(spark: SparkSession, path: str) -> list[str]:
     if not filesystem.exists(location):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
