@@ -40,3 +40,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def constant(value: Any, data_type: str) -> Column:
     """A nested Python value as one literal, however many entries it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def borders_reached(value: Column, borders: Column, count: int) -> Column:
+    """How many of at most `count` ascending borders do not exceed `value`, by binary search."""
+    strides = constant([2**power for power in reversed(range(count.bit_length()))], "array<int>")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.get(borders, further - 1) <= value, further).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

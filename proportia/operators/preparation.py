@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proportia.functions.columns import constant, quoted
+from proportia.functions.columns import borders_reached, constant, let, quoted
 from proportia.functions.numeric import filled_sql, finite_or_null, sql_double, weighted_sum
 from proportia.runtime import collect_small, small_table
 
@@ -23,6 +23,9 @@ _STORED = (
     " shares: array<double>>"
 )
 
+# Up to this many values, a scan in generated code is quicker than a binary search.
+_SCANNED_VOCABULARY = 32
+
 
 @dataclass(frozen=True)
 class NumberRule:
@@ -44,7 +47,8 @@ class NumberRule:
 class CategoryRule:
     """Replace null by `fill`, if there is one, then give each known value an indicator.
 
-    With `shares`, the frequencies of those values, the indicators are standardised as well.
+    The `vocabulary` is in ascending order. With `shares`, the frequencies of those values, the
+    indicators are standardised as well.
     """
 
     column: str
@@ -54,7 +58,8 @@ class CategoryRule:
 
     def code(self) -> Column:
         """The value's zero-based position in the vocabulary, or -1."""
-        return _code(self.column, constant(self.vocabulary, "array<string>"), F.lit(self.fill))
+        vocabulary = constant(self.vocabulary, "array<string>")
+        return _code(self.column, vocabulary, len(self.vocabulary), F.lit(self.fill))
 
     def indicators(self) -> Column:
         """An array with a 1 for the row's value and 0 elsewhere; all 0 for an unknown value."""
@@ -62,21 +67,21 @@ class CategoryRule:
 
     def features(self) -> Column:
         """The indicators as model inputs."""
-        return self._one_set(self._levels(), "double")
+        return self._one_set(self.levels(), "double")
 
     def dot(self, code: Column, weights: Sequence[float]) -> Column:
         """The weighted sum of `features`, looked up by `code` without building them."""
-        weighted = [(w * off, w * on) for w, (off, on) in zip(weights, self._levels(), strict=True)]
+        weighted = [(w * off, w * on) for w, (off, on) in zip(weights, self.levels(), strict=True)]
         none_set = math.fsum(off for off, _ in weighted)
         sums = [none_set, *(none_set - off + on for off, on in weighted)]
         return F.get(constant(sums, "array<double>"), code.cast("int") + 1)
 
     def expand(self, codes: np.ndarray) -> np.ndarray:
         """The `features` of many rows, one column each, from their codes."""
-        off, on = np.reshape(self._levels(), (-1, 2, 1)).swapaxes(0, 1)
+        off, on = np.reshape(self.levels(), (-1, 2, 1)).swapaxes(0, 1)
         return np.where(codes == np.arange(len(self.vocabulary))[:, None], on, off)
 
-    def _levels(self) -> list[tuple[float, float]]:
+    def levels(self) -> list[tuple[float, float]]:
         """What each indicator is as a model input, when it is not set and when it is."""
         if self.shares is None:
             return [(0.0, 1.0)] * len(self.vocabulary)
@@ -169,9 +174,15 @@ class Preparation:
         )
 
 
-def _code(column: str, vocabulary: Column, fill: Column) -> Column:
-    position = F.array_position(vocabulary, F.coalesce(F.col(quoted(column)), fill))
-    return (F.coalesce(position, F.lit(0)) - 1).cast("int")
+def _code(column: str, vocabulary: Column, size: int, fill: Column) -> Column:
+    """A value's place in an ascending vocabulary of at most `size` entries, or -1."""
+    value = F.coalesce(F.col(quoted(column)), fill)
+    if size <= _SCANNED_VOCABULARY:
+        return (F.zeroifnull(F.array_position(vocabulary, value)) - 1).cast("int")
+    return let(
+        borders_reached(value, vocabulary, size) - 1,
+        lambda place: F.when(F.get(vocabulary, place) == value, place).otherwise(-1),
+    )
 
 
 def chosen_point(preparations: Sequence[Preparation], choice: Column) -> Column:
@@ -191,5 +202,6 @@ def chosen_point(preparations: Sequence[Preparation], choice: Column) -> Column:
     for rules in zip(*(one.categories for one in preparations), strict=True):
         vocabulary = chosen([rule.vocabulary for rule in rules], "array<string>")
         fill = chosen([rule.fill for rule in rules], "string")
-        entries.append(_code(rules[0].column, vocabulary, fill))
+        size = max(len(rule.vocabulary) for rule in rules)
+        entries.append(_code(rules[0].column, vocabulary, size, fill))
     return F.array(*entries).cast("array<double>")
