@@ -16,7 +16,7 @@ from proportia.plans.exploration import RANK_ERROR
 from proportia.runtime import small_table
 from proportia.sources.schemas import require_columns
 from proportia.sources.store import Outputs
-from proportia.sources.tables import read_measurements, table_path
+from proportia.sources.tables import locate_table, read_measurements
 
 _CATEGORY_BOUNDS = "bin_no int, category string, lower_edge double, upper_edge double"
 
@@ -56,7 +56,7 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the job to run first on new data, so it checks the columns that the files really have.
     """
-    measurements = spark.read.parquet(table_path(data_dir, "measurements"))
+    measurements = spark.read.parquet(locate_table(spark, data_dir, "measurements"))
     require_columns(measurements, ", ".join(f"{name} double" for name in study.USABLE))
     return distribution_table(measurements)
 

@@ -1,4 +1,4 @@
-"""Read-only questions to whichever file system a path is on (local, HDFS or an object store)."""
+"""Whichever file system a path is on (local, HDFS or an object store), seen through Hadoop."""
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +26,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that it means the same on every machine."""
     filesystem, location = _resolve(spark, path)
     return filesystem.makeQualified(location).toString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    (filesystem, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise OSError(f"{path} could not be renamed to {new_path}")

@@ -1,56 +1,71 @@
 """Publishing results so that a rerun replaces them and a stopped run harms nothing.
 
-Spark's overwrite mode deletes a table before it writes the new one. Here each write goes to the
-next numbered folder, `<table>/v000001` and so on, and the table is the highest folder that Spark
-marked complete. Readers see the old rows or the new ones, never a mix, and nothing is deleted.
+Spark's overwrite mode deletes a table before it writes the new one. Here the new rows are written
+to a draft, and only a finished draft takes the table's place. A published table is thus a plain
+folder that any tool can read, with each row once. The version that it replaced is kept as
+`_history/<table>/v000001` and so on beside it, where readers do not look; nothing is deleted.
 """
 
 import logging
+import posixpath
 import re
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from proportia.runtime import concurrently, fresh_folder
-from proportia.sources.filesystem import children, exists
+from proportia.sources.filesystem import children, exists, rename
 
 log = logging.getLogger(__name__)
 
 _VERSION = re.compile(r"v(\d{6,})")
-_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def _version_numbers(spark: SparkSession, path: str) -> list[int]:
-    matches = map(_VERSION.fullmatch, children(spark, path))
-    return sorted(int(match[1]) for match in matches if match)
+def _history(path: str) -> str:
+    parent, table = posixpath.split(str(path).rstrip("/"))
+    return posixpath.join(parent, "_history", table)
 
 
-def _version_folder(path: str, number: int) -> str:
-    return f"{path}/v{number:06d}"
+def _last_replaced(spark: SparkSession, path: str) -> int:
+    matches = map(_VERSION.fullmatch, children(spark, _history(path)))
+    return max((int(match[1]) for match in matches if match), default=0)
+
+
+def _replaced_version(path: str, number: int) -> str:
+    return f"{_history(path)}/v{number:06d}"
+
+
+def version_number(spark: SparkSession, path: str) -> int:
+    """How many times the table at `path` has been published."""
+    return _last_replaced(spark, path) + exists(spark, path)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
-    """The folder holding the table published at `path`, or None if no write has finished."""
-    for number in reversed(_version_numbers(spark, path)):
-        folder = _version_folder(path, number)
-        if exists(spark, f"{folder}/_SUCCESS"):
-            return folder
-    return None
+    """The folder holding the table published at `path`, or None if no write has finished.
+
+    That is `path` itself, unless a run was stopped in the instant between two renames.
+    """
+    if exists(spark, path):
+        return str(path)
+    return _replaced_version(path, number) if (number := _last_replaced(spark, path)) else None
 
 
 def publish(df: DataFrame, path: str, file_format: str = "parquet", **options) -> str:
-    """Replace the table at `path` by `df` and return the folder of the new version.
+    """Replace the table at `path` by `df` and return `path`. Other folders are never replaced.
 
     A table built from model-sized Python rows is written as one file, not as one per core.
     """
-    number = max(_version_numbers(df.sparkSession, path), default=0) + 1
-    folder = _version_folder(path, number)
-    if df.isLocal():
-        df = df.coalesce(1)
-    df.write.option(_MARK_COMPLETE, True).save(folder, file_format, "errorifexists", **options)
-    log.info("published %s", folder)
-    return folder
+    spark, draft = df.sparkSession, f"{_history(path)}/draft-{uuid.uuid4().hex}"
+    if exists(spark, path) and not exists(spark, _history(path)):
+        raise FileExistsError(f"{path} is in the way, and was not published from here")
+    (df.coalesce(1) if df.isLocal() else df).write.save(draft, file_format, **options)
+    if exists(spark, path):
+        rename(spark, path, _replaced_version(path, version_number(spark, path)))
+    rename(spark, draft, path)
+    log.info("published %s", path)
+    return str(path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,15 @@
-"""The input tables: one Parquet file or folder each, named `<table>.parquet`."""
+"""The input tables: one Parquet file or folder each, named `<table>.parquet`.
 
+A job's output folder serves as a data folder too, for the tables that were published in it.
+"""
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from proportia.runtime import size_limit, small_table
 from proportia.sources.filesystem import exists
-from proportia.sources.schemas import TABLES
+from proportia.sources.schemas import TABLES, SchemaMismatch
+from proportia.sources.store import current_version
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -12,18 +17,41 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, table: str) -> str:
+    """`table_path`, or if nothing is there, where a job has published `table` in the folder."""
+    path = table_path(data_dir, table)
+    return path if exists(spark, path) else current_version(spark, f"{data_dir}/{table}") or path
+
+
+def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet with a declared schema, or raise `SchemaMismatch` if the files lack a column.
+
+    Spark itself would read such a column as nulls.
+    """
+    declared = spark.read.schema(schema).parquet(path)
+    try:
+        stored = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as fault:
+        if fault.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return declared
+        raise
+    if absent := [name for name in declared.columns if name.lower() not in stored]:
+        raise SchemaMismatch(f"{path} lacks the declared columns {', '.join(absent)}")
+    return declared
+
+
 def read_as(spark: SparkSession, path: str, table: str, missing_ok: bool = False) -> DataFrame:
     """Read `path` with the schema declared for `table`; with `missing_ok`, absent means empty."""
     if missing_ok and not exists(spark, path):
         return small_table(spark, [], TABLES[table])
-    return spark.read.schema(TABLES[table]).parquet(path)
+    return read_checked(spark, path, TABLES[table])
 
 
 def read_table(
     spark: SparkSession, data_dir: str, table: str, missing_ok: bool = False
 ) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
-    return read_as(spark, table_path(data_dir, table), table, missing_ok)
+    return read_as(spark, locate_table(spark, data_dir, table), table, missing_ok)
 
 
 def read_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

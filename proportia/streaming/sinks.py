@@ -5,6 +5,7 @@ checkpoint there and reads only the files added since.
 """
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,41 +35,59 @@ def append_rows(stream: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def upsert_rows(aggregate: DataFrame, keys: Sequence[str], outputs: Outputs) -> DataFrame:
-    """Keep a streaming aggregate in a `KeyedTable`, and return that table's current rows."""
+    """Keep a streaming aggregate in the published table `rows`, and return that table."""
     table = KeyedTable(outputs.spark, outputs.folder, aggregate.schema, keys)
     _catch_up(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), outputs)
+    table.publish()
     return table.current()
 
 
 class KeyedTable:
-    """A stored table with one row per key, updated at a cost that depends only on the update.
+    """A stored table with one row per key, which a batch updates at the cost of its changes.
 
     Each batch appends the rows that it changed, and a key's current row is that of its highest
     batch. A batch that is replayed after a stop appends equal rows, which changes nothing. Now and
-    then a snapshot is published, so that readers can skip the older changes.
+    then, and at the end of a run, the changes are folded into the plain published table `rows`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
-        self._spark = spark
-        self._changes, self._snapshots = f"{folder}/changes", f"{folder}/snapshot"
-        self._columns, self._keys = schema.names, list(keys)
-        self._stored = StructType(list(schema.toNullable())).add("batch", "long")
+        self._spark, self._schema, self._keys = spark, schema.toNullable(), list(keys)
+        self._changes, self._rows = f"{folder}/changes", f"{folder}/rows"
+        self._folded = f"{folder}/folded_batch"
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Store the new rows of the keys that changed in this batch."""
         changed.write.mode("append").parquet(f"{self._changes}/batch={batch}")
         if (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
-            publish(self.current().withColumn("batch", F.lit(batch).cast("long")), self._snapshots)
+            self.publish()
+
+    def publish(self) -> None:
+        """Bring `rows` up to date. If this is stopped halfway, changes are merely folded twice."""
+        pending = self._pending_batches()
+        if pending or not current_version(self._spark, self._rows):
+            publish(self.current(), self._rows)
+        if pending:
+            publish(small_table(self._spark, [pending[-1:]], "batch bigint"), self._folded)
 
     def current(self) -> DataFrame:
-        """The latest row of every key."""
-        reader = self._spark.read.schema(self._stored)
-        if not exists(self._spark, self._changes):
-            return small_table(self._spark, [], self._stored).drop("batch")
-        versions = reader.parquet(self._changes)
-        if folder := current_version(self._spark, self._snapshots):
-            snapshot = reader.parquet(folder)
-            if covered := snapshot.select("batch").first():
-                versions = snapshot.unionByName(versions.where(F.col("batch") > covered.batch))
-        latest = F.max_by(F.struct(*self._columns), "batch").alias("latest")
+        """The latest row of every key, from `rows` and only the batches that came after it."""
+        rows = small_table(self._spark, [], self._schema)
+        if folder := current_version(self._spark, self._rows):
+            rows = self._spark.read.schema(self._schema).parquet(folder)
+        if not (pending := self._pending_batches()):
+            return rows
+        reader = self._spark.read.schema(StructType(list(self._schema)).add("batch", "long"))
+        folders = [f"{self._changes}/batch={batch}" for batch in pending]
+        changes = reader.option("basePath", self._changes).parquet(*folders)
+        versions = rows.withColumn("batch", F.lit(-1)).unionByName(changes)
+        latest = F.max_by(F.struct(*self._schema.names), "batch").alias("latest")
         return versions.groupBy(*self._keys).agg(latest).select("latest.*")
+
+    def _pending_batches(self) -> list[int]:
+        """Batches are numbered without gaps, so the earlier ones need not even be listed."""
+        first = 0
+        if folder := current_version(self._spark, self._folded):
+            first = self._spark.read.schema("batch bigint").parquet(folder).first().batch + 1
+        return list(
+            takewhile(lambda n: exists(self._spark, f"{self._changes}/batch={n}"), count(first))
+        )

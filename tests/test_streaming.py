@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql.types import StructType
 
-from proportia.sources.store import current_version
+from proportia.sources.store import read_published
 from proportia.streaming import jobs, sinks
 from tests import awkward
 from tests.helpers import add_rows, assert_matches_sql, assert_rows, settings
@@ -36,6 +36,7 @@ def test_resuming_after_a_stop_loses_and_repeats_nothing(spark, tmp_path, job):
             (output / "checkpoint/commits" / record).unlink()
         add_rows(data, table, records[2::3])
         assert_matches_sql(job(spark, data, output), data, STATEMENTS[job])
+    assert_matches_sql(spark.read.parquet(f"{output}/rows"), data, STATEMENTS[job])
 
 
 def test_a_keyed_table_reads_through_its_snapshots(spark, tmp_path, monkeypatch):
@@ -46,5 +47,5 @@ def test_a_keyed_table_reads_through_its_snapshots(spark, tmp_path, monkeypatch)
     batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 2)], [("b", 3), ("c", 3)]]
     for number in (0, 1, 1, 2, 2):
         table.upsert(spark.createDataFrame(batches[number], schema), number)
-    assert current_version(spark, f"{tmp_path}/snapshot")
+    assert_rows(read_published(spark, f"{tmp_path}/rows"), [("a", 2), ("b", 1), (None, 1)])
     assert_rows(table.current(), [("a", 2), ("b", 3), ("c", 3), (None, 1)])
