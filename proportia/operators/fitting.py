@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from proportia.functions.columns import quoted
 from proportia.functions.numeric import finite_or_null
 from proportia.operators.cleaning import columns_of_type, fill_defaults
+from proportia.operators.counting import value_counts
+from proportia.operators.joins import attach_left
 from proportia.operators.preparation import CategoryRule, NumberRule, Preparation
 from proportia.operators.quantiles import grouped_quantiles
 from proportia.operators.reshaping import melt
@@ -68,7 +70,8 @@ def _summaries(
     values = _long_form(df, columns, by).withColumn("value", finite_or_null("value").cast("double"))
     aggregates = [f("value") for f in (F.count, F.avg, F.var_pop, F.min, F.max)]
     table = values.groupBy("part", "column_name").agg(F.count("*"), *aggregates)
-    found = {row[:2]: NumberSummary(*row[2:]) for row in collect_small(table, "column summaries")}
+    rows = collect_small(table, "column summaries", len(columns))
+    found = {row[:2]: NumberSummary(*row[2:]) for row in rows}
     return defaultdict(NumberSummary, found)
 
 
@@ -78,7 +81,7 @@ def _medians(
     if not columns:
         return {}
     table = grouped_quantiles(_long_form(df, columns, by), ["part", "column_name"], "value", [0.5])
-    return {row[:2]: row.quantiles[0] for row in collect_small(table, "medians")}
+    return {row[:2]: row.quantiles[0] for row in collect_small(table, "medians", len(columns))}
 
 
 def _category_counts(
@@ -111,7 +114,7 @@ def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     """Each text column's commonest value, the smallest on ties, however many values it has."""
     counts = melt(df, [], columns).dropna().groupBy("column_name", "value").count()
     commonest = counts.groupBy("column_name").agg(F.expr("min(struct(-count, value)).value"))
-    return dict.fromkeys(columns) | dict(collect_small(commonest, "columns"))
+    return dict.fromkeys(columns) | dict(commonest.collect())
 
 
 def impute_numeric(
@@ -156,6 +159,27 @@ def one_hot(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = No
     return df.select("*", *indicators)
 
 
+def vocabulary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each text column's values as `category`, with `row_count` and `place`, however many."""
+    return value_counts(df, columns).drop("share")
+
+
+def with_indicators(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the `indicators` that `fit_preparation` would give, by joins to a `vocabulary_table`."""
+    commonest = F.expr("min(struct(-row_count, category)).category")
+    summaries = vocabulary.groupBy("column_name").agg(F.count("*"), commonest).collect()
+    parts = dict.fromkeys(columns, F.array().cast("array<int>"))
+    for number, (name, size, fill) in enumerate(summaries):
+        place = f"_place_{number}"
+        known = vocabulary.where(F.col("column_name") == name)
+        known = known.selectExpr("category AS _value", f"int(place) AS {place}")
+        df = attach_left(df.withColumn("_value", F.coalesce(name, F.lit(fill))), known, ["_value"])
+        one_set = f"array_insert(array_repeat(0, {size - 1}), {place}, 1)"
+        parts[name] = F.expr(f"coalesce({one_set}, array_repeat(0, {size}))")
+    spare = ["_value", *(f"_place_{number}" for number in range(len(summaries)))]
+    return df.withColumn("indicators", F.concat(*parts.values())).drop(*spare)
+
+
 def fit_preparations(
     df: DataFrame, columns: Sequence[str], strategies: Sequence[Strategy], by: str | None = None
 ) -> dict[tuple[Hashable, Strategy], Preparation]:

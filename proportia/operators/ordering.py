@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from proportia.functions.columns import ColumnOrName, constant
-from proportia.runtime import collect_small, materialize, partition_count, size_limit
+from proportia.functions.columns import ColumnOrName
+from proportia.operators.joins import attach_inner
+from proportia.runtime import materialize, partition_count, size_limit
 
 SLICE = "_slice"
 
@@ -39,13 +40,12 @@ def row_numbers(df: DataFrame, order: Sequence[ColumnOrName], output: str) -> Da
     """Number all rows from 1 in the given order, at the cost of one distributed sort."""
     # Range borders come from a sample, so the sort is pinned before anything is derived from it.
     numbered = materialize(df.orderBy(*order).withColumn(output, F.monotonically_increasing_id()))
-    slice_no = F.shiftright(output, _ROW_BITS).cast("int")
-    sizes = dict(collect_small(numbered.groupBy(slice_no).count(), "partitions"))
-    starts = [1]
-    for earlier in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(earlier, 0))
-    within = F.col(output).bitwiseAND(2**_ROW_BITS - 1)
-    return numbered.withColumn(output, F.get(constant(starts, "array<bigint>"), slice_no) + within)
+    numbered = numbered.withColumn(SLICE, F.shiftright(output, _ROW_BITS))
+    earlier = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
+    starts = numbered.groupBy(SLICE).count().select(SLICE, earlier.alias("_earlier"))
+    number = F.col("_earlier") + F.col(output).bitwiseAND(2**_ROW_BITS - 1) + 1
+    placed = attach_inner(numbered, starts, [SLICE])
+    return placed.withColumn(output, number).drop(SLICE, "_earlier")
 
 
 def page(df: DataFrame, order: Sequence[ColumnOrName], size: int, number: int = 0) -> DataFrame:

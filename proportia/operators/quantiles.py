@@ -60,7 +60,7 @@ def quantiles(
 ) -> dict[str, list[float]]:
     """The exact quantiles of each column's finite values. A column without any is left out."""
     table = grouped_quantiles(melt(df, [], columns), ["column_name"], "value", probabilities)
-    return {row.column_name: row.quantiles for row in collect_small(table, "columns")}
+    return {row.column_name: row.quantiles for row in table.collect()}
 
 
 def grouped_quantiles(

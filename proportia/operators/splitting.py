@@ -195,6 +195,6 @@ def _locate(tally: list[tuple[str, int]], within: str, offset: int) -> tuple[str
 def _tally_prefixes(draws: DataFrame, digits: int) -> dict[Hashable, list[tuple[str, int]]]:
     counted = draws.groupBy("stratum", F.substring("draw", 1, digits)).count()
     tallies = defaultdict(list)
-    for name, prefix, size in collect_small(counted, "classes and draw prefixes"):
+    for name, prefix, size in collect_small(counted, "draw prefixes", _PREFIXES_PER_SCAN):
         tallies[name].append((prefix, size))
     return {name: sorted(tally) for name, tally in tallies.items()}

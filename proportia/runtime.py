@@ -68,9 +68,12 @@ def materialize_observing(df: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return materialize(df.observe(observation, *named)), observation.get
 
 
-def collect_small(df: DataFrame, what: str) -> list[Row]:
-    """Collect a model-sized table whole, or raise `TooManyRows` rather than exhaust memory."""
-    limit = size_limit(df.sparkSession, "collectRows")
+def collect_small(df: DataFrame, what: str, fixed_rows: int = 0) -> list[Row]:
+    """Collect a model-sized table whole, or raise `TooManyRows` rather than exhaust memory.
+
+    `fixed_rows` is a number of rows that the caller needs whatever the data, and is always allowed.
+    """
+    limit = max(size_limit(df.sparkSession, "collectRows"), fixed_rows)
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise TooManyRows(f"more than {limit} {what}; see spark.proportia.collectRows")
