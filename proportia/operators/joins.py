@@ -22,8 +22,8 @@ class Lookup:
     """The side of a join that has few rows per key, computed once and measured.
 
     It is broadcast if its measured size is within `spark.proportia.broadcastBytes`. Otherwise both
-    sides are shuffled, less the rows that a Bloom filter rules out, and each key with more than
-    `spark.proportia.hotKeyRows` rows is salted. `metrics` are further aggregates to take of it.
+    sides are shuffled, and each key with more than `spark.proportia.hotKeyRows` rows is salted.
+    `metrics` are further aggregates to take of it.
     """
 
     def __init__(self, table: DataFrame, **metrics: Column):
@@ -36,27 +36,9 @@ class Lookup:
         """Join `rows` to the lookup; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        if how in ("inner", "left_semi"):
-            rows = _sieve(rows, self.table, on)
         return _salted_join(rows, self.table, list(on), how)
 
 
-def _sieve(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop most rows that have no partner before they are shuffled, and none that has one.
-
-    This is a Bloom filter held as a table of 64-bit words, whose number is fixed in advance.
-    """
-    words = max(1, size_limit(rows.sparkSession, "broadcastBytes") // _ROW_OVERHEAD_BYTES)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (46, 52, 58))
-
-    def hashed(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hash", F.xxhash64(*on)).withColumn("_word", F.pmod("_hash", words))
-
-    known = hashed(lookup).groupBy("_word").agg(F.expr(f"bit_or({bits}) AS _known"))
-    likely = hashed(rows).join(F.broadcast(known), "_word").where(f"(({bits}) & ~_known) = 0")
-    return likely.drop("_hash", "_word", "_known")
-
-
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     rows_per_salt = size_limit(rows.sparkSession, "hotKeyRows")
     rate = min(1.0, _SIGHTINGS_PER_SALT / rows_per_salt)
@@ -75,11 +57,17 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(hot_keys), on, "left").withColumn("_salt", salt).drop("_salts")
 
-    scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    # The partition is part of the draw, so that even wholly equal rows are parted.
+    draw = F.xxhash64(F.spark_partition_id(), *rows.drop(*_unhashable(rows)).columns)
+    scattered = salted(rows, F.pmod(draw, salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _unhashable(df: DataFrame) -> list[str]:
+    return [name for name, data_type in df.dtypes if "map<" in data_type]
+
+
 def attach_left(df: DataFrame, result: DataFrame, on: Sequence[str]) -> DataFrame:
     """Append the columns of a keyed result; rows that it leaves out get nulls."""
     return Lookup(result).join(df, on, "left")

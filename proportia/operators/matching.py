@@ -1,22 +1,29 @@
 """Finding which of many short texts occur inside which of many others, by equality joins.
 
-A `contains` join compares every text with every needle. Here the needles are indexed by their
-first few bytes, the anchor, and the index holds only the needle lengths behind each anchor.
-A text looks up the anchor at each of its positions, cuts out one substring per listed length and
-joins that to the needles. The work per text thus depends on its length and not on the number of
-needles, even if they all begin alike.
+A `contains` join compares every text with every needle. Here the needles are indexed by a few of
+their bytes, the anchor, and the index holds only where needles lie around each anchor. A text looks
+up the anchor at some of its positions, cuts out one substring per listed extent and joins that to
+the needles. The work per text thus depends on its length and not on the number of needles.
+
+A needle is indexed under the anchors at each of its first few positions, so a text need only probe
+every few bytes. Longer needles allow longer strides, which matters as they are the many: their
+index is the one that outgrows a broadcast, and a text then shuffles one probe per six bytes.
 """
 
 from collections.abc import Mapping
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proportia.operators.joins import Lookup
+from proportia.operators.reshaping import union_rows
 from proportia.runtime import materialize
 
-_ANCHOR_WIDTH = 8
+# Needles are indexed in three classes of length: from each of these numbers of bytes to the next.
+_LENGTH_CLASSES = list(pairwise((1, 6, 12, 2**31 - 1)))
+_LONGEST_STRIDE = 6
 
 
 def _folded(column: str) -> Column:
@@ -31,36 +38,20 @@ def substring_matches(
 
     Needles are literal, and an empty one matches nothing.
     """
-    length = F.length("_needle")
-    wanted = Lookup(
-        needles.withColumn("_needle", _folded(needle_column)).where(length > 0),
-        shortest=F.min(length),
-        longest=F.max(length),
-    )
-    shortest, longest = wanted.metrics["shortest"] or 1, wanted.metrics["longest"] or 1
-
-    # Needles too short for a full anchor share the width of the shortest among them.
-    width = F.when(length < _ANCHOR_WIDTH, shortest).otherwise(_ANCHOR_WIDTH)
-    widths = sorted({min(shortest, _ANCHOR_WIDTH), _ANCHOR_WIDTH})
-    anchors = Lookup(
-        wanted.table.groupBy(F.substring("_needle", 1, width).alias("_anchor")).agg(
-            F.collect_set(length).alias("_lengths")
-        )
-    )
-
-    probes = (
-        texts.select(key, _folded(text_column).alias("_text"))
-        .withColumn("_width", F.explode(F.lit(widths)))
-        .where("length(_text) >= _width")
-        .selectExpr("*", "explode(sequence(1, length(_text) - _width + 1)) AS _start")
-        .withColumn("_anchor", F.expr("substring(_text, _start, _width)"))
-        .selectExpr(key, "_anchor", f"substring(_text, _start, {longest}) AS _rest")
-    )
-    candidates = (
-        anchors.join(probes, ["_anchor"])
-        .withColumn("_length", F.explode("_lengths"))
-        .where("_length <= length(_rest)")
-        .selectExpr(key, "substring(_rest, 1, _length) AS _needle")
+    length, extremes = F.length("_needle"), {}
+    for low, high in _LENGTH_CLASSES:
+        in_class = F.when((length >= low) & (length < high), length)
+        extremes |= {f"shortest_{low}": F.min(in_class), f"longest_{low}": F.max(in_class)}
+    folded = needles.withColumn("_needle", _folded(needle_column))
+    wanted = Lookup(folded.where(length > 0), **extremes)
+    classes = [
+        (wanted.metrics[f"shortest_{low}"], wanted.metrics[f"longest_{low}"])
+        for low, _ in _LENGTH_CLASSES
+        if wanted.metrics[f"shortest_{low}"]
+    ]
+    haystacks = texts.select(key, _folded(text_column).alias("_text"))
+    candidates = union_rows(
+        _candidates(haystacks, wanted.table, key, *lengths) for lengths in classes or [(1, 1)]
     )
     if not wanted.is_small:
         # A shuffled join reads its rows twice, the first time to look for hot keys.
@@ -68,6 +59,37 @@ def substring_matches(
     return wanted.join(candidates, ["_needle"]).drop("_needle")
 
 
+def _candidates(
+    haystacks: DataFrame, needles: DataFrame, key: str, shortest: int, longest: int
+) -> DataFrame:
+    """The substrings of `shortest` to `longest` bytes that lie around an anchor like a needle."""
+    stride = min(_LONGEST_STRIDE, max(1, shortest // 2))
+    width = shortest - stride + 1
+    index = Lookup(
+        needles.where(F.length("_needle").between(shortest, longest))
+        .withColumn("_lead", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
+        .groupBy(F.expr(f"xxhash64(substring(_needle, _lead + 1, {width})) AS _anchor"))
+        .agg(F.expr("collect_set(struct(_lead, length(_needle) AS _length)) AS _extents"))
+    )
+    probes = (
+        haystacks.where(F.length("_text") >= shortest)
+        .selectExpr("*", f"explode(sequence(1, length(_text) - {width - 1}, {stride})) AS _at")
+        .selectExpr("*", f"least(_at, {stride}) - 1 AS _before")
+        .selectExpr(
+            key,
+            f"xxhash64(substring(_text, _at, {width})) AS _anchor",
+            "_before",
+            f"substring(_text, _at - _before, _before + {longest}) AS _near",
+        )
+    )
+    return (
+        index.join(probes, ["_anchor"])
+        .select("*", F.inline("_extents"))
+        .where("_lead <= _before AND _before - _lead + _length <= length(_near)")
+        .selectExpr(key, "substring(_near, _before - _lead + 1, _length) AS _needle")
+    )
+
+
 def substring_join(
     texts: DataFrame,
     needles: DataFrame,
