@@ -135,11 +135,8 @@ def with_class_probabilities(df: DataFrame, candidates: Column) -> DataFrame:
     )
 
 
-def predict_classes(df: DataFrame, models: StoredModels) -> DataFrame:
-    """One row per input row and `model_name`, with `probabilities` and the `predicted` outcome.
-
-    Nothing is shuffled, so it works unchanged on a stream.
-    """
+def class_candidates(df: DataFrame, models: StoredModels) -> Column:
+    """For `with_class_probabilities`, each model's `model_name`, `classes` and `margins`."""
     each = [
         record(
             model_name=F.lit(name),
@@ -149,4 +146,4 @@ def predict_classes(df: DataFrame, models: StoredModels) -> DataFrame:
         for name, outcomes in models.items()
     ]
     typed = "array<struct<model_name: string, classes: array<string>, margins: array<double>>>"
-    return with_class_probabilities(df, F.array(*each).cast(typed))
+    return F.array(*each).cast(typed)

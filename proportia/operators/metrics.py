@@ -77,12 +77,16 @@ def confusion_matrix(
 
 
 def classification_report(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall, F1 and support per group and class, where 0/0 is 0.
+    """The `report_from_counts` of a table with one row per prediction."""
+    return report_from_counts(grouped_counts(drop_missing(df, _PAIR), [*by, *_PAIR]), by)
+
+
+def report_from_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Precision, recall, F1 and support per group and class of a confusion matrix; 0/0 is 0.
 
     Beside the rows of `row_kind` `class`, each group has a `macro`, a `weighted` and an `accuracy`
     row with an empty `class_label`.
     """
-    cells = grouped_counts(drop_missing(df, _PAIR), [*by, *_PAIR])
     roles = """stack(2,
         string(actual), row_count, 0L, if(actual = predicted, row_count, 0L),
         string(predicted), 0L, row_count, 0L
@@ -101,7 +105,7 @@ def classification_report(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     averages = {
         "macro": {name: F.avg(name) for name in _MEASURES},
-        "weighted": {name: F.sum(F.col(name) * F.col("support")) / support for name in _MEASURES},
+        "weighted": {name: share(F.expr(f"sum({name} * support)"), support) for name in _MEASURES},
         "accuracy": dict.fromkeys(_MEASURES, correct / support),
     }
     summaries = [

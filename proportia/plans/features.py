@@ -20,7 +20,7 @@ from proportia.operators.reshaping import union_rows
 from proportia.operators.splitting import is_train, stratified_split, train_test_split
 from proportia.plans.categories import usable_rows
 from proportia.plans.splits import with_tertiles
-from proportia.runtime import concurrently, small_table
+from proportia.runtime import TooManyRows, concurrently, small_table
 from proportia.sources.store import Outputs
 from proportia.sources.tables import read_measurements
 
@@ -35,10 +35,15 @@ def regression_rows(measurements: DataFrame, folds: int | None = None) -> DataFr
     return train_test_split(rows, study.KEY, study.TEST_SHARE, study.SPLIT_SEED, folds=folds)
 
 
-def logistic_rows(measurements: DataFrame) -> DataFrame:
-    """The usable rows with their size-free ratios and trimmed gender, a fifth held out."""
+def with_logistic_inputs(measurements: DataFrame) -> DataFrame:
+    """The measurements with their size-free ratios and trimmed gender."""
     derived = ratio_features(study.SIZE_FREE_RATIOS) | {"gender": group_label("gender")}
-    rows = usable_rows(measurements).withColumns(derived)
+    return measurements.withColumns(derived)
+
+
+def logistic_rows(measurements: DataFrame) -> DataFrame:
+    """The inputs and scores of the usable rows, a fifth held out."""
+    rows = with_logistic_inputs(usable_rows(measurements))
     rows = rows.select(study.KEY, study.SCORE, *LOGISTIC_INPUTS)
     return train_test_split(rows, study.KEY, study.LOGISTIC_TEST_SHARE, study.SPLIT_SEED)
 
@@ -129,11 +134,19 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The neighbour classifier's inputs for all scored rows, as learnt from the training rows.
 
-    Publishes the `preparation`: fill values, scaling and vocabularies.
+    Publishes the `preparation`: fill values, scaling and vocabularies. Vocabularies too large to
+    be part of a model are applied by joins instead, and published as the table `vocabulary`.
     """
     rows = neighbour_rows(read_measurements(spark, data_dir))
-    prepared = fitting.fit_preparation(rows.where(is_train()), NEIGHBOUR_INPUTS)
-    Outputs(spark, output_dir, "knn_features").write("preparation", prepared.to_table(spark))
+    train, outputs = rows.where(is_train()), Outputs(spark, output_dir, "knn_features")
+    try:
+        prepared = fitting.fit_preparation(train, NEIGHBOUR_INPUTS)
+        rows = rows.withColumn("indicators", prepared.indicators())
+    except TooManyRows:
+        prepared = fitting.fit_preparation(train, study.RATIOS)
+        vocabulary = outputs.write("vocabulary", fitting.vocabulary_table(train, study.GROUPS))
+        rows = fitting.with_indicators(rows, vocabulary, study.GROUPS)
+    outputs.write("preparation", prepared.to_table(spark))
     inputs = prepared.scaled([study.CLUSTER_AXES[name] for name in study.RATIOS])
-    inputs["indicators"] = prepared.indicators()
-    return rows.withColumns(inputs).select(study.KEY, "tertile", "data_split", *inputs)
+    identity = [study.KEY, "tertile", "data_split"]
+    return rows.withColumns(inputs).select(*identity, *inputs, "indicators")

@@ -1,4 +1,9 @@
-"""Applying the stored models of `model_weights` to all measurements."""
+"""Applying the stored models of `model_weights` to all measurements.
+
+They are taken from the data folder, or from `models_dir`, the output folder of a fitting job.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +11,12 @@ from pyspark.sql import functions as F
 from proportia import study
 from proportia.functions.text import group_label
 from proportia.operators import linear_models
+from proportia.operators.logistic import LogisticModel
 from proportia.operators.metrics import regression_metrics
 from proportia.operators.reshaping import melt
+from proportia.plans import bin_models
 from proportia.sources.store import Outputs
-from proportia.sources.tables import read_measurements, read_table
+from proportia.sources.tables import locate_table, read_as, read_measurements, read_table
 
 
 def predict_scores(measurements: DataFrame, weights: DataFrame) -> DataFrame:
@@ -20,22 +27,44 @@ def predict_scores(measurements: DataFrame, weights: DataFrame) -> DataFrame:
     return linear_models.predict_linear(measurements, models, study.SCORE)
 
 
-def classify(measurements: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each row, also of a stream, under every stored logistic model."""
-    stored = linear_models.load_models(weights, "logistic")
+def classify(
+    measurements: DataFrame,
+    stored: linear_models.StoredModels,
+    fitted: Mapping[str, LogisticModel],
+) -> DataFrame:
+    """One row per input row and `model_name`, with `probabilities` and the `predicted` outcome.
+
+    Nothing is shuffled, so it works unchanged on a stream.
+    """
     linear_models.check_features(measurements, stored)
-    return linear_models.predict_classes(measurements, stored)
+    rows = measurements.withColumn("_each", linear_models.class_candidates(measurements, stored))
+    rows = bin_models.with_candidates(rows, "_each", fitted)
+    return linear_models.with_class_probabilities(rows, F.col("_each")).drop("_each")
+
+
+def read_classifiers(
+    spark: SparkSession, folder: str
+) -> tuple[linear_models.StoredModels, dict[str, LogisticModel]]:
+    """A folder's logistic models: those on stored columns, and those that bring a preparation."""
+    path = locate_table(spark, folder, "model_weights")
+    read_as(spark, path, "model_weights")
+    weights = spark.read.schema(bin_models.STORED_MODELS).parquet(path)
+    plain = linear_models.load_models(weights.where("bin_edges IS NULL"), "logistic")
+    return plain, bin_models.from_table(weights)
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_measurements(spark, data_dir), read_table(spark, data_dir, "model_weights")
+def _inputs(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    weights = read_table(spark, models_dir or data_dir, "model_weights")
+    return read_measurements(spark, data_dir), weights
 
 
 def score_linear_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Every stored linear model's prediction and residual for every photo. Publishes `scores`."""
-    scores = predict_scores(*_inputs(spark, data_dir))
+    scores = predict_scores(*_inputs(spark, data_dir, models_dir))
     scores = scores.select(study.KEY, "model_name", "predicted", "residual")
     return Outputs(spark, output_dir, "score_linear_models").write("scores", scores)
 
@@ -57,14 +86,15 @@ def score_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_logistic_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Every stored logistic model's class probabilities for each photo that has its inputs.
 
     Publishes them as `scores`.
     """
+    models = read_classifiers(spark, models_dir or data_dir)
     scores = (
-        classify(*_inputs(spark, data_dir))
+        classify(read_measurements(spark, data_dir), *models)
         .select(study.KEY, "model_name", "predicted", F.inline_outer("probabilities"))
         .where(F.isnotnull("predicted"))
         .withColumn("is_predicted", F.col("class_label") == F.col("predicted"))

@@ -1,7 +1,8 @@
 """Keeping people, measurements and monitors current as files are added to the input tables.
 
-Each job catches up, stops and returns its stored table. Run it again with the same `output_dir` to
-take in what has arrived since. None uses a watermark, because rows count however late they come.
+Each job catches up, stops and returns its stored table, the Parquet folder `<output_dir>/rows`. Run
+it again with the same `output_dir` to take in what has arrived since. None uses a watermark,
+because rows count however late they come.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,9 @@ from proportia.operators.distributions import standard_error
 from proportia.plans.exploration import with_tidy_groups
 from proportia.plans.people import latest_answers
 from proportia.plans.photos import measure_faces, scan_distances
-from proportia.plans.scoring import classify
+from proportia.plans.scoring import classify, read_classifiers
 from proportia.sources.store import Outputs
-from proportia.sources.tables import read_table, stream_table
+from proportia.sources.tables import stream_table
 from proportia.streaming.deduplication import once_per_key
 from proportia.streaming.sinks import append_rows, upsert_rows
 
@@ -81,11 +82,11 @@ def stream_score_by_group(
 
 
 def stream_classify_photos(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Each arriving measurement's likeliest class under every stored logistic model."""
-    weights = read_table(spark, data_dir, "model_weights")
-    classified = classify(stream_table(spark, data_dir, "measurements"), weights).select(
+    models = read_classifiers(spark, models_dir or data_dir)
+    classified = classify(stream_table(spark, data_dir, "measurements"), *models).select(
         study.KEY,
         "model_name",
         "predicted",
