@@ -13,7 +13,7 @@ from proportia.operators.counting import crosstab, grouped_counts, value_counts
 from proportia.operators.ordering import page, row_numbers, sort_order
 from proportia.operators.quantiles import approximate_quantiles, grouped_quantiles
 from proportia.operators.reshaping import melt
-from proportia.runtime import concurrently
+from proportia.runtime import concurrently, materialize
 from proportia.sources.store import Outputs
 from proportia.sources.tables import read_measurements
 
@@ -32,7 +32,8 @@ def with_tidy_groups(measurements: DataFrame) -> DataFrame:
     )
 
 
-def _summary(measurements: DataFrame) -> DataFrame:
+def cohort_summary(measurements: DataFrame) -> DataFrame:
+    """Group sizes and the mean score with its standard error: overall, by race and by gender."""
     rows = with_tidy_groups(measurements).withColumn("all", F.lit("all"))
     members = melt(rows, [study.SCORE], ["all", *study.GROUPS], "attribute", "group_value")
     summary = distributions.group_mean_se(
@@ -60,7 +61,8 @@ def _box_by_gender(measurements: DataFrame) -> DataFrame:
 
 
 def exploration_tables(measurements: DataFrame) -> dict[str, DataFrame]:
-    """The tables behind the exploratory charts."""
+    """The tables behind the exploratory charts, from one scan of the measurements."""
+    measurements = materialize(measurements.select(study.SCORE, *study.GROUPS))
     counts, histogram, density, boxes = concurrently(
         measurements.sparkSession,
         lambda: _race_by_gender(measurements),
@@ -69,7 +71,7 @@ def exploration_tables(measurements: DataFrame) -> dict[str, DataFrame]:
         lambda: _box_by_gender(measurements),
     )
     return {
-        "summary": _summary(measurements),
+        "summary": cohort_summary(measurements),
         "race_gender_counts": counts,
         "score_histogram": histogram,
         "score_density": density,

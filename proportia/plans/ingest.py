@@ -1,5 +1,6 @@
 """Loading CSV deliveries, merging them into the stored tables, and exporting CSV."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,18 @@ from pyspark.sql import functions as F
 from proportia import study
 from proportia.operators.cleaning import null_non_finite
 from proportia.operators.joins import Lookup
+from proportia.operators.ordering import row_numbers
 from proportia.operators.reshaping import latest_per_key, union_rows
 from proportia.plans.people import ANSWER_DEFAULTS, latest_answers
-from proportia.runtime import materialize, spread
+from proportia.runtime import concurrently, materialize, materialize_observing, spread
 from proportia.sources import deliveries
 from proportia.sources.csv_files import read_written_csv, write_csv
 from proportia.sources.deliveries import MEASUREMENT_LAYOUT, SURVEY_LAYOUT, Layout
 from proportia.sources.store import Outputs
 from proportia.sources.tables import read_measurements, read_table
 
+log = logging.getLogger(__name__)
+
 _MEASURED = (*study.TEXTS, *study.NUMBERS)
 
 # A merge goes by file name, so a line without one cannot take part.
@@ -27,12 +31,15 @@ _MERGEABLE_LAYOUT = tuple(
 
 def _receive(lines: DataFrame, layout: Layout) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Parse a delivery once; return its lines and the tables that account for its faults."""
-    parsed = materialize(deliveries.parse_lines(spread(lines), layout))
-    faults = {
-        "quarantine": deliveries.quarantined_lines(parsed),
-        "header_checks": deliveries.check_headers(lines, layout),
-    }
-    return parsed, faults
+    unexpected = F.count_if(~F.col("is_expected"))
+    parsed, (headers, seen) = concurrently(
+        lines.sparkSession,
+        lambda: materialize(deliveries.parse_lines(spread(lines), layout)),
+        lambda: materialize_observing(deliveries.check_headers(lines, layout), wrong=unexpected),
+    )
+    if seen["wrong"]:
+        log.warning("%d files lack the expected header and are read by position", seen["wrong"])
+    return parsed, {"quarantine": deliveries.quarantined_lines(parsed), "header_checks": headers}
 
 
 def _verdicts(parsed: DataFrame, fields: tuple[str, ...]) -> DataFrame:
@@ -59,10 +66,12 @@ def load_measurements_csv(
 ) -> DataFrame:
     """Load delivered measurement files into typed rows, and say which lines are valid.
 
-    Publishes the valid `measurements`, the `quarantine` of the other lines and `header_checks`.
+    Publishes the valid lines as `measurements` for the analyses, each with its `line_id` as
+    `row_id`, and also the `quarantine` of the other lines and `header_checks`.
     """
     parsed, faults = _receive(read_table(spark, data_dir, "measurement_lines"), MEASUREMENT_LAYOUT)
-    tables = {"measurements": deliveries.sound_records(parsed), **faults}
+    sound = deliveries.sound_records(parsed).withColumnRenamed("line_id", study.KEY)
+    tables = {"measurements": sound, **faults}
     Outputs(spark, output_dir, "load_measurements_csv").write_all(tables)
     return _verdicts(parsed, _MEASURED)
 
@@ -116,20 +125,32 @@ def merge_measurements(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return merged.select("origin", "source_id", *_MEASURED)
 
 
+def _with_row_ids(merged: DataFrame, largest: int) -> DataFrame:
+    """Rows that stay keep their ids, and the delivered ones follow in order after `largest`."""
+    is_kept = F.col("origin") == "kept"
+    kept = merged.where(is_kept).withColumn(study.KEY, F.col("source_id"))
+    incoming = row_numbers(merged.where(~is_kept), ["source_id"], study.KEY)
+    both = union_rows([kept, incoming.withColumn(study.KEY, F.col(study.KEY) + largest)])
+    return both.select(study.KEY, *_MEASURED, "origin", "source_id")
+
+
 def upsert_measurements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge delivered measurement files into the stored measurements by file name.
 
-    Publishes the merged `measurements`, with `quarantine` and `header_checks`.
+    Publishes the merged `measurements` for the analyses, with `quarantine` and `header_checks`.
     """
     parsed, faults = _receive(read_table(spark, data_dir, "measurement_lines"), _MERGEABLE_LAYOUT)
+    original = read_measurements(spark, data_dir)
     merged = merge_measurements(
-        read_measurements(spark, data_dir).withColumnRenamed(study.KEY, "source_id"),
+        original.withColumnRenamed(study.KEY, "source_id"),
         deliveries.sound_records(parsed).withColumnRenamed("line_id", "source_id"),
     )
+    merged = _with_row_ids(merged, original.agg(F.zeroifnull(F.max(study.KEY))).first()[0])
     outputs = Outputs(spark, output_dir, "upsert_measurements")
-    return outputs.write_all({"measurements": merged, **faults})["measurements"]
+    stored = outputs.write_all({"measurements": merged, **faults})["measurements"]
+    return stored.select("origin", "source_id", *_MEASURED)
 
 
 def export_model_dataset(

@@ -1,6 +1,7 @@
 """Starting a data folder from raw files: a folder of photos, or a CSV of earlier measurements.
 
-Both jobs create the `measurements` table that the analyses read, and refuse to replace one.
+Both jobs create the `measurements` table that the analyses read, with `row_id`s from 1, and refuse
+to replace one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 from proportia import study
 from proportia.operators.cleaning import cast_columns, rename_columns
-from proportia.operators.ordering import row_numbers
 from proportia.plans.people import ANSWER_DEFAULTS
 from proportia.plans.photos import assemble_measurements
 from proportia.runtime import small_table
@@ -17,7 +17,8 @@ from proportia.sources.csv_files import scan_csv
 from proportia.sources.deliveries import SURVEY_LAYOUT
 from proportia.sources.filesystem import exists
 from proportia.sources.folders import scan_image_folder, with_content
-from proportia.sources.schemas import MEASUREMENT_FIELDS, TABLES
+from proportia.sources.schemas import TABLES
+from proportia.sources.store import publish
 from proportia.sources.tables import read_measurements, table_path
 
 _ANSWER_TYPES = {"response_id": "bigint"} | dict.fromkeys(("name", *ANSWER_DEFAULTS), "string")
@@ -49,9 +50,23 @@ def measure_folder(
     scans = images.read_pictures(with_content(files, photos), reader_factory)
     responses = _form_export(spark, survey_csv)
     measured = assemble_measurements(files, scans.withColumn("scan_id", F.lit(1)), responses)
-    return _create(spark, data_dir, row_numbers(measured, ["file_path"], study.KEY))
+    return _create(spark, data_dir, measured.withColumn(study.KEY, F.col(study.KEY) + 1))
 
 
 def import_measurements(spark: SparkSession, data_dir: str, csv: str) -> DataFrame:
-    """Take over measurements from CSV files with the usual 14 columns, keeping their row order."""
-    return _create(spark, data_dir, scan_csv(spark, csv, MEASUREMENT_FIELDS, row_number=study.KEY))
+    """Take over measurements from CSV files with the usual 14 columns, keeping their row order.
+
+    Rows in which a number cannot be read are set aside, as text and with their `problem`, in the
+    data folder's table `import_quarantine`.
+    """
+    all_text = ", ".join(f"{name} string" for name in (*study.TEXTS, *study.NUMBERS))
+    problems = [
+        F.when(F.isnotnull(name) & F.col(name).try_cast("double").isNull(), f"malformed {name}")
+        for name in study.NUMBERS
+    ]
+    rows = scan_csv(spark, csv, all_text, row_number=study.KEY)
+    rows = rows.withColumn("problem", F.coalesce(*problems))
+    sound = cast_columns(rows.where("problem IS NULL"), dict.fromkeys(study.NUMBERS, "double"))
+    created = _create(spark, data_dir, sound)
+    publish(rows.where("problem IS NOT NULL"), f"{data_dir}/import_quarantine")
+    return created

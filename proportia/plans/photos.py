@@ -9,12 +9,16 @@ from proportia.functions.columns import all_of
 from proportia.functions.numeric import ratio
 from proportia.operators.counting import grouped_counts
 from proportia.operators.matching import substring_join
+from proportia.operators.ordering import row_numbers
 from proportia.operators.reshaping import latest_per_key, melt
 from proportia.plans.people import latest_answers
+from proportia.runtime import concurrently
 from proportia.sources import images
 from proportia.sources.csv_files import write_csv
 from proportia.sources.store import Outputs
-from proportia.sources.tables import read_as, read_table, table_path
+from proportia.sources.tables import locate_table, read_as, read_table
+
+PHOTO_INPUTS = ("photo_files", "face_meshes", "survey_responses")
 
 # The person of a photo whose file name holds no respondent's name.
 NOBODY = {"name": study.UNKNOWN, "email": "", "race": "", "gender": ""}
@@ -41,15 +45,20 @@ def measure_faces(distances: DataFrame) -> DataFrame:
 
 
 def assemble_measurements(files: DataFrame, scans: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per photo: the person named in its file name, and what its newest scan measured."""
+    """One row per photo: the person named in its file name, and what its newest scan measured.
+
+    The `row_id`s run from 0 in the order of the paths, compared folder by folder.
+    """
     photos = images.select_images(files.select("file_path"))
+    photos = row_numbers(photos, [F.split("file_path", "/")], study.KEY)
     people = latest_answers(responses, "response_id")
     credited = substring_join(
-        photos, people, "file_path", "stem", "name", "first_response_id", NOBODY
+        photos, people, study.KEY, "stem", "name", "first_response_id", NOBODY
     )
     newest = latest_per_key(scan_distances(scans), "file_path", "scan_id")
     measured = measure_faces(credited.join(newest, "file_path", "left"))
-    return measured.select("file_path", *study.TEXTS, *study.NUMBERS)
+    row_id = (F.col(study.KEY) - 1).alias(study.KEY)
+    return measured.select(row_id, *study.TEXTS, *study.NUMBERS, "file_path")
 
 
 def build_measurements_from(
@@ -59,7 +68,10 @@ def build_measurements_from(
     survey_path: str,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """`build_measurements` for inputs in separate places. Without a survey nobody is recognised."""
+    """Do `build_measurements` for inputs in separate places, and return the stored table.
+
+    Without a survey nobody is recognised.
+    """
     outputs = Outputs(spark, output_dir, "build_measurements")
     assembled = assemble_measurements(
         read_as(spark, photos_path, "photo_files"),
@@ -67,8 +79,11 @@ def build_measurements_from(
         read_as(spark, survey_path, "survey_responses", missing_ok=True),
     )
     stored = outputs.write("measurements", assembled)
-    write_csv(stored.drop("file_path"), outputs.path("measurements_csv"))
-    outputs.write("status_counts", grouped_counts(stored, ["status"]))
+    concurrently(
+        spark,
+        lambda: write_csv(stored.drop(study.KEY, "file_path"), outputs.path("measurements_csv")),
+        lambda: outputs.write("status_counts", grouped_counts(stored, ["status"])),
+    )
     return stored
 
 
@@ -78,10 +93,11 @@ def build_measurements(
     """Turn uploads, landmark scans and survey answers into one measurement per photo.
 
     A photo that cannot be measured becomes a row with a failure status. Publishes `measurements`,
-    `measurements_csv` and `status_counts`.
+    which every analysis can read, `measurements_csv` and `status_counts`.
     """
-    inputs = [table_path(data_dir, t) for t in ("photo_files", "face_meshes", "survey_responses")]
-    return build_measurements_from(spark, *inputs, output_dir)
+    inputs = [locate_table(spark, data_dir, table) for table in PHOTO_INPUTS]
+    stored = build_measurements_from(spark, *inputs, output_dir)
+    return stored.select("file_path", *study.TEXTS, *study.NUMBERS)
 
 
 def scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,17 +120,17 @@ def read_image_sizes(
 
 
 def extract_landmarks(
-    spark: SparkSession, data_dir: str, reader_factory: images.ReaderFactory | None = None
+    spark: SparkSession,
+    data_dir: str,
+    reader_factory: images.ReaderFactory = images.face_mesh_reader,
 ) -> DataFrame:
     """Run a face detector over every photo; a file that cannot be read gives a row with an error.
 
-    The default detector is the pretrained face mesh. Where that is not installed, only headers are
-    read: `reader` then says so, and `landmarks` is null. An empty list means no face was found.
+    The default detector is the pretrained face mesh, and the job fails where that is not installed.
+    An empty list of `landmarks` means that no face was found.
     """
-    reader_factory = reader_factory or images.best_reader()
     photos = images.select_images(read_table(spark, data_dir, "photo_files"))
-    reader = getattr(reader_factory, "__name__", "custom")
-    return images.read_pictures(photos, reader_factory).withColumn("reader", F.lit(reader))
+    return images.read_pictures(photos, reader_factory)
 
 
 def landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:

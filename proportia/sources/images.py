@@ -1,8 +1,6 @@
 """Image files: listing a folder tree, and running a reader over every file's bytes."""
 
-import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib.util import find_spec
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +14,6 @@ from proportia.functions.text import is_visible_file, path_parts
 from proportia.sources.image_headers import read_header
 from proportia.sources.schemas import LANDMARK_LIST
 
-log = logging.getLogger(__name__)
-
 _READINGS = (
     "file_path string, decoded boolean, image_format string, width int, height int,"
     f" landmarks {LANDMARK_LIST}, error string"
@@ -70,15 +66,7 @@ def face_mesh_reader() -> Reader:
     return read
 
 
-def best_reader() -> ReaderFactory:
-    """`face_mesh_reader` where its packages are installed, else `header_reader` and a warning."""
-    if all(find_spec(package) for package in ("cv2", "mediapipe")):
-        return face_mesh_reader
-    log.warning("no face detector is installed, so pictures are sized but not searched for faces")
-    return header_reader
-
-
-def read_pictures(files: DataFrame, reader_factory: ReaderFactory = header_reader) -> DataFrame:
+def read_pictures(files: DataFrame, reader_factory: ReaderFactory) -> DataFrame:
     """Run a reader over the `content` of every file, giving one row per `file_path`.
 
     The factory is called once per task, so a model is loaded once for many files. A file on which

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -58,11 +59,9 @@ def frame(df: DataFrame, *index: str) -> pd.DataFrame:
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over views of the tables in a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -99,3 +98,26 @@ def assert_matches_sql(df: DataFrame, data_dir: str | Path, statement: str) -> N
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@dataclass
+class Work:
+    """What Spark did for some jobs."""
+
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    rows_read: int = 0
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Work]:
+    """Add up the metrics of the stages that run inside the block, once it ends."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    first = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        work.shuffled_rows += stage.shuffleWriteRecords()
+        work.shuffled_bytes += stage.shuffleWriteBytes()
+        work.rows_read += stage.inputRecords()

@@ -3,6 +3,7 @@
 import csv
 import math
 import random
+from importlib.util import find_spec
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -38,6 +39,29 @@ def test_a_failed_write_leaves_the_earlier_table_and_a_rerun_replaces_it(spark,
     assert_rows(read_published(spark, path), [(7,)])
 
 
+def test_a_plain_reader_gets_each_row_once_after_a_rerun(spark, small_data, tmp_path):
+    for _ in range(2):
+        exported = ingest.export_model_dataset(spark, small_data, tmp_path).count()
+    for folder in (tmp_path, tmp_path / "model_dataset"):
+        reader = spark.read.options(header=True, recursiveFileLookup=folder == tmp_path)
+        assert reader.csv(str(folder), multiLine=True, escape='"').count() == exported == 450
+
+
+def test_a_stop_between_the_renames_loses_nothing(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    publish(spark.range(1), path)
+    (tmp_path / "table").rename(tmp_path / "_history/table/v000001")
+    assert_rows(read_published(spark, path), [(0,)])
+    publish(read_published(spark, path).selectExpr("id + 1 AS id"), path)
+    assert_rows(spark.read.parquet(path), [(1,)])
+
+
+def test_a_folder_of_someone_else_is_not_replaced(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), f"{tmp_path}/theirs")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -209,12 +233,10 @@ def test_a_detector_that_fails_gives_rows_and_not_errors(spark, awkward_data):
     assert "RuntimeError: the network crashed" in set(found.error[~found.decoded])
 
 
-def test_without_a_detector_pictures_are_only_sized(spark, awkward_data, monkeypatch, caplog):
-    monkeypatch.setattr(images, "find_spec", lambda package: None)
-    plain = frame(photos.extract_landmarks(spark, awkward_data))
-    assert "no face detector is installed" in caplog.text
-    assert set(plain.width[plain.decoded]) == {pictures.WIDTH}
-    assert set(plain.reader) == {"header_reader"} and plain.landmarks.isna().all()
+@pytest.mark.skipif(bool(find_spec("mediapipe")), reason="a detector is installed")
+def test_without_a_detector_extraction_fails(spark, awkward_data):
+    with pytest.raises(PySparkException, match="ModuleNotFoundError"):
+        photos.extract_landmarks(spark, awkward_data).collect()
 
 
 def test_a_real_folder_is_listed_like_its_table(spark, awkward_data, tmp_path):
@@ -251,3 +273,12 @@ def test_imported_measurements_keep_their_order_and_replace_nothing(spark, tmp_p
     assert imported.where("row_id = golden_score AND face_ratio IS NULL").count() == 500
     with pytest.raises(AnalysisException, match="already exists"):
         onboarding.import_measurements(spark, tmp_path, f"{tmp_path}/old.csv")
+
+
+def test_imported_rows_with_unreadable_numbers_are_set_aside(spark, tmp_path):
+    lines = ["a.jpg,,,,,Success,80,,,,,,,", "b.jpg,,,,,Success,80,tall,,,,,,"]
+    (tmp_path / "old.csv").write_text("\n".join([awkward.MEASUREMENT_HEADER, *lines]))
+    imported = onboarding.import_measurements(spark, tmp_path, f"{tmp_path}/old.csv")
+    assert_rows(imported.select("row_id", "filename"), [(1, "a.jpg")])
+    aside = read_published(spark, f"{tmp_path}/import_quarantine")
+    assert_rows(aside.select("face_ratio", "problem"), [("tall", "malformed face_ratio")])
