@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from proportia.operators.counting import duplicate_keys
 from proportia.operators.joins import Lookup
 from proportia.runtime import core_count, spread
-from proportia.sources.schemas import require_columns
-from proportia.sources.tables import table_path
+from proportia.sources.tables import locate_table, read_checked
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -23,9 +22,7 @@ TABLES = {
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """The declared columns of one of `TABLES`; raises `SchemaMismatch` if the files lack any."""
-    path = table_path(data_dir, table)
-    require_columns(spark.read.parquet(path), TABLES[table])
-    return spark.read.schema(TABLES[table]).parquet(path)
+    return read_checked(spark, locate_table(spark, data_dir, table), TABLES[table])
 
 
 def whole_text() -> Column:
@@ -86,7 +83,7 @@ def in_blocks(docs: DataFrame, blocks: int, keep: Sequence[str] = ()) -> DataFra
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
     rows = texts(docs, *keep).select(block, "doc_id", *keep, compressed("text").alias("packed"))
-    return rows.repartition(2 * blocks, "block")
+    return rows.repartitionById(blocks, "block")
 
 
 def open_block(block: pa.Table) -> tuple[pa.Table, list[bytes]]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proportia.functions.columns import constant, record
+from proportia.functions.columns import borders_reached, constant, record
 from proportia.operators.counting import grouped_counts
 from proportia.operators.ordering import SlicedWindow
 
@@ -30,17 +30,6 @@ def rank_cell(df: DataFrame, value: Column, bits: int) -> Column:
     return F.get(cells, borders_reached(value, borders, len(lowest)))
 
 
-def borders_reached(value: Column, borders: Column, count: int) -> Column:
-    """How many of `count` ascending borders are at most `value`, by binary search."""
-    strides = constant([2**power for power in reversed(range(count.bit_length()))], "array<int>")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(borders, further - 1) <= value, further).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     """The curve index of a point whose coordinates lie in 0 .. 2**bits - 1.
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from proportia.llm import web
 from proportia.llm.backoff import score_documents
-from proportia.llm.corpus import read_corpus, whole_text
+from proportia.llm.corpus import read_corpus
 from proportia.llm.decontamination import find_leaks
 from proportia.llm.language import fit_text_model, identify_languages, is_accepted
 from proportia.llm.licenses import scan_licenses
 from proportia.llm.near_duplicates import near_duplicate_groups
 from proportia.llm.piece_model import PieceModel
-from proportia.llm.pieces import decode_pieces, encode_pieces
+from proportia.llm.pieces import encode_pieces
 from proportia.llm.records import read_records, write_token_records
 from proportia.llm.repeats import remove_repeats
 from proportia.llm.sharding import read_shards, stored_size, write_shards
@@ -55,15 +55,9 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """`doc_id`, `piece_ids`, `n_pieces`, and whether decoding them gives the text back."""
-    digested = docs.select("doc_id", whole_text(), F.xxhash64(whole_text()).alias("digest"))
-    restored = F.xxhash64(decode_pieces("piece_ids", model)) == F.col("digest")
-    return encode_pieces(digested, model, keep=["digest"]).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("bigint").alias("n_pieces"),
-        restored.alias("round_trips"),
-    )
+    """`doc_id`, `piece_ids`, whether decoding them gives the text back, and `n_pieces`."""
+    encoded = encode_pieces(docs, model, verify=True)
+    return encoded.withColumn("n_pieces", F.size("piece_ids").cast("bigint"))
 
 
 def document_pieces(

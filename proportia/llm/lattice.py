@@ -1,12 +1,13 @@
 """Cutting words into pieces with a relational lattice, entirely in Spark SQL."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proportia.functions.columns import record
-from proportia.llm.piece_model import PieceModel
+from proportia.functions.columns import let, record
+from proportia.llm.piece_model import PLACES, PieceModel
 from proportia.runtime import small_table
 
 
@@ -43,38 +44,87 @@ def segment_words(
         F.sort_array(F.collect_list("edge")).alias("edges"),
         *[F.first(name, ignorenulls=True).alias(name) for name in carry],
     )
-    return lattices.select(*keys, "word", *carry, _cheapest_path(model).alias("ids"))
-
-
-def _cheapest_path(model: PieceModel) -> Column:
-    """Fold the edges, in the order of their ends, into the best path to every position."""
-    if model.is_bpe:
-        # The closing entry makes a list that goes on with further merges the smaller one.
-        free = F.array(F.lit(2**31 - 1)).cast("array<int>")
-
-        def joined_cost(before: Column, edge: Column) -> Column:
-            placed = F.transform(edge.cost, lambda merge: merge + edge.start)
-            merged = F.sort_array(F.concat(before, placed))
-            return F.when(edge.stop - edge.start > 1, merged).otherwise(before)
-    else:
-        free = F.lit(0.0)
-
-        def joined_cost(before: Column, edge: Column) -> Column:
-            return before + F.coalesce(edge.cost, F.lit(model.unknown_cost))
-
-    def relax(paths: Column, edge: Column) -> Column:
-        before = paths[edge.start]
-        own_ids = F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(_fallback(model, edge))
-        offer = record(
-            cost=joined_cost(before.cost, edge), start=edge.start, ids=F.concat(before.ids, own_ids)
-        )
-        best = F.least(F.get(paths, edge.stop), offer)
-        return F.array_append(F.slice(paths, 1, edge.stop), best)
-
-    origin = F.array(record(cost=free, start=F.lit(0), ids=F.array()))
-    cost_type = "array<int>" if model.is_bpe else "double"
-    origin = origin.cast(f"array<struct<cost: {cost_type}, start: int, ids: array<int>>>")
-    return F.aggregate("edges", origin, relax, lambda paths: F.element_at(paths, -1).ids)
+    semiring = _Merges() if model.is_bpe else _Probabilities(model.unknown_cost)
+    ids = let(semiring.cuts(_cheapest_path(semiring)), lambda cuts: _ids_between(cuts, model))
+    return lattices.select(*keys, "word", *carry, ids.alias("ids"))
+
+
+class _Merges:
+    """A BPE path is the ascending list of its merges; lists compare lexicographically."""
+
+    path_type = "array<int>"
+
+    def origin(self) -> Column:
+        # This entry ends every list, and so makes one that goes on with more merges the smaller.
+        return F.array(F.lit(2**31 - 1))
+
+    def by_piece(self, path: Column, edge: Column) -> Column:
+        def with_merge(merges: Column, merge: Column) -> Column:
+            return F.array_append(merges, merge + edge.start)
+
+        return F.sort_array(F.aggregate(edge.cost, path, with_merge))
+
+    def by_character(self, path: Column, edge: Column) -> Column:
+        return path
+
+    def cuts(self, path: Column) -> Column:
+        everywhere = F.lit(-1).cast("bigint")
+        return F.aggregate(path, everywhere, lambda cuts, at: cuts.bitwiseXOR(_bit(at % PLACES)))
+
+
+@dataclass(frozen=True)
+class _Probabilities:
+    """A unigram path is its summed cost, then where its last piece starts, which breaks ties."""
+
+    unknown_cost: float
+    path_type = "struct<cost: double, start: int, cuts: bigint>"
+
+    def origin(self) -> Column:
+        return F.struct(F.lit(0.0), F.lit(0), F.lit(1))
+
+    def by_piece(self, path: Column, edge: Column) -> Column:
+        cost = path.cost + F.coalesce(edge.cost, F.lit(self.unknown_cost))
+        return record(cost=cost, start=edge.start, cuts=path.cuts.bitwiseOR(_bit(edge.stop)))
+
+    by_character = by_piece
+
+    def cuts(self, path: Column) -> Column:
+        return path.cuts
+
+
+def _cheapest_path(semiring: _Merges | _Probabilities) -> Column:
+    """Viterbi's algorithm: fold the edges, by ascending end, into the best path to each position.
+
+    Of the edges to one position the single character comes last, and so closes that position.
+    """
+    no_path = F.lit(None).cast(semiring.path_type)
+
+    def relax(at: Column, edge: Column) -> Column:
+        before = at.paths[edge.start]
+        still_open = record(paths=at.paths, best=F.least(at.best, semiring.by_piece(before, edge)))
+        winner = F.least(at.best, semiring.by_character(before, edge))
+        closed = record(paths=F.array_append(at.paths, winner), best=no_path)
+        return F.when(edge.stop - edge.start > 1, still_open).otherwise(closed)
+
+    start = record(paths=F.array(semiring.origin().cast(semiring.path_type)), best=no_path)
+    return F.aggregate("edges", start, relax, lambda at: F.element_at(at.paths, -1))
+
+
+def _ids_between(cuts: Column, model: PieceModel) -> Column:
+    """The ids of the edges that run from one set bit of `cuts` to the next."""
+
+    def is_taken(edge: Column) -> Column:
+        first, last = _bit(edge.start), _bit(edge.stop)
+        return cuts.bitwiseAND(last - first + last) == first + last
+
+    def spelled(edge: Column) -> Column:
+        return F.when(F.isnull(edge.id), _fallback(model, edge)).otherwise(F.array(edge.id))
+
+    def with_fallback(taken: Column) -> Column:
+        has_gaps = F.exists(taken.id, F.isnull)
+        return F.when(has_gaps, F.flatten(F.transform(taken, spelled))).otherwise(taken.id)
+
+    return let(F.filter("edges", is_taken), with_fallback)
 
 
 def _fallback(model: PieceModel, edge: Column) -> Column:
@@ -84,3 +134,7 @@ def _fallback(model: PieceModel, edge: Column) -> Column:
     digits = F.hex(F.substring("word", edge.stop, F.lit(1)))
     each_byte = F.regexp_extract_all(digits, F.lit(".."), 0)
     return F.transform(each_byte, lambda two: F.conv(two, 16, 10).cast("int") + model.first_byte_id)
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -10,8 +10,9 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 SPACE_MARK = "▁"
 
-# The longest word, in bytes, that gets a lattice; folding one takes time quadratic in its length.
-LATTICE_BYTES = 128
+# The longest word, in bytes, that gets a lattice. Its positions fit the bits of one number.
+LATTICE_BYTES = 62
+PLACES = 64
 
 # What an unknown character costs in a unigram model beyond the model's rarest piece.
 _UNKNOWN_PENALTY = 10.0
@@ -26,6 +27,8 @@ class PieceModel:
     such numbers: it applies the best-ranked merge again and again, leftmost first. Of all ways to
     cut a word, that reaches the one whose merges, sorted by rank and place, come first in
     lexicographic order. So there a piece costs the list of the merges that build it.
+
+    Pieces and words are written with a plain space where the model has its mark for one.
     """
 
     def __init__(self, path: str):
@@ -43,7 +46,9 @@ class PieceModel:
                 " and has no user-defined or unused pieces"
             )
         self.is_bpe = training.model_type == TrainerSpec.BPE
-        self.adds_space = proto.normalizer_spec.add_dummy_prefix
+        rules = proto.normalizer_spec
+        self.adds_space = rules.add_dummy_prefix
+        self.rewrites_text = bool(rules.precompiled_charsmap) or rules.remove_extra_whitespaces
         self.ids = self._ids_of(_Kind.NORMAL)
         (self.unknown_id,) = self._ids_of(_Kind.UNKNOWN).values()
         self.first_byte_id = self._ids_of(_Kind.BYTE).get("<0x00>")
@@ -52,7 +57,7 @@ class PieceModel:
 
     def _ids_of(self, kind: int) -> dict[str, int]:
         pieces = enumerate(self._proto.pieces)
-        return {piece.piece: number for number, piece in pieces if piece.type == kind}
+        return {p.piece.replace(SPACE_MARK, " "): number for number, p in pieces if p.type == kind}
 
     def costs(self) -> Iterator[tuple[str, int, float | list[int]]]:
         """Text, id and cost of every piece that an encoding can hold."""
@@ -97,7 +102,7 @@ class PieceModel:
 
 
 def _merges(text: str, ranks: dict[str, int]) -> list[int]:
-    """The merges that BPE applies to `text`, each as one number ordered by rank and then place."""
+    """The merges that BPE applies to `text`, each as its rank and the cut that it closes."""
     borders, merges = list(range(len(text) + 1)), []
     while True:
         spans = enumerate(zip(borders, borders[2:], strict=False))
@@ -105,5 +110,5 @@ def _merges(text: str, ranks: dict[str, int]) -> list[int]:
         if not offers:
             return merges
         rank, at = min(offers)
-        merges.append(rank * LATTICE_BYTES + borders[at])
+        merges.append(rank * PLACES + borders[at + 1])
         del borders[at + 1]

@@ -6,7 +6,7 @@ bucket, and every block spells its documents out from the answers that it gets b
 """
 
 import codecs
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -14,13 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from proportia.functions.columns import ColumnOrName, as_column
 from proportia.llm.corpus import block_count, in_blocks, open_block
 from proportia.llm.lattice import segment_words
-from proportia.llm.piece_model import LATTICE_BYTES, PieceModel
+from proportia.llm.piece_model import LATTICE_BYTES, SPACE_MARK, PieceModel
 from proportia.llm.words import WordSequences, offsets, portions, run_offsets, word_hashes
 
 # So many blocks share one set of buckets. This salts the words that occur everywhere: a word has at
@@ -30,32 +30,39 @@ _BUCKETS_PER_SALT = 256
 
 
 def encode_pieces(
-    docs: DataFrame, model: PieceModel, keep: Sequence[str] = (), block_bytes: int = 16 << 20
+    docs: DataFrame,
+    model: PieceModel,
+    keep: Sequence[str] = (),
+    verify: bool = False,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """`doc_id`, the columns `keep` and the `piece_ids` of every row, as SentencePiece gives them.
 
+    With `verify` the ids are also decoded, and `round_trips` tells whether that gave the text back.
     Rows are encoded one by one, so null and repeated ids pass through. A null or empty text has no
     pieces. A run of over `LATTICE_BYTES` bytes in which no cut is certain would make too large a
     lattice, and is cut by the `sentencepiece` library instead, with the same result.
     """
     count = block_count(docs, block_bytes)
-    blocks = in_blocks(docs, count, keep)
-    coder = docs.sparkSession.sparkContext.broadcast(
-        (model.serialized, model.without_normalizer(), model.inseparable_bytes(), model.unknown_id)
-    )
+    blocks, splitter, decoder = in_blocks(docs, count, keep), _Splitter(model), _Decoder(model)
 
     def ask(block: pa.Table) -> pa.Table:
-        return _BlockCoder(block, *coder.value).questions()
+        return _BlockWords(block, splitter).questions()
 
     def spell(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _BlockCoder(block, *coder.value).encoded(answers["answers"])
+        words = _BlockWords(block, splitter)
+        ids = words.piece_ids(answers["answers"])
+        encoded = words.rows.append_column("piece_ids", ids)
+        if not verify:
+            return encoded
+        decoded = (text for chunk in ids.chunks for text in decoder.spelled(chunk))
+        return encoded.append_column("round_trips", [list(map(bytes.__eq__, decoded, words.texts))])
 
     questions = blocks.groupBy("block").applyInArrow(
         ask, "bucket int, block int, first_slot int, words string"
     )
-    asked = questions.repartition(4 * count, "bucket").select(
-        "bucket", "block", "first_slot", F.posexplode(F.split("words", " ")).alias("place", "word")
-    )
+    each_word = F.posexplode(F.split("words", SPACE_MARK)).alias("place", "word")
+    asked = questions.repartition(4 * count, "bucket").select("*", each_word)
     asker = F.struct("block", (F.col("first_slot") + F.col("place")).alias("slot"))
     words = asked.groupBy("bucket", "word").agg(F.collect_list(asker).alias("askers"))
     solved = segment_words(words, model, keys=["bucket"], carry=["askers"])
@@ -66,35 +73,76 @@ def encode_pieces(
         .groupBy("bucket", "block")
         .agg(F.flatten(F.collect_list(answer)).alias("answers"))
         .select(F.col("block").alias("asker"), "answers")
+        .repartitionById(count, "asker")
     )
-    passed_on = blocks.drop("block", "packed").schema
-    schema = StructType([*passed_on, StructField("piece_ids", ArrayType(IntegerType()))])
+    added = StructType.fromDDL("piece_ids array<int>" + ", round_trips boolean" * verify)
+    schema = StructType([*blocks.drop("block", "packed").schema, *added])
     return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(spell, schema)
 
 
-class _BlockCoder:
+def decode_pieces(piece_ids: ColumnOrName, model: PieceModel) -> Column:
+    """The text that a list of piece ids spells.
+
+    Control pieces and a null list spell nothing, each byte that is no valid UTF-8 becomes U+FFFD,
+    and an id that is null or outside the model counts as the unknown piece.
+    """
+    decoder = _Decoder(model)
+
+    @F.arrow_udf("string")
+    def decoded(lists: pa.Array) -> pa.Array:
+        parts = portions(pc.list_value_length(lists).fill_null(0).to_numpy(), 1 << 18)
+        texts = (data for rows in parts for data in decoder.spelled(lists[rows]))
+        return pa.array(map(_text_of, texts), pa.string())
+
+    return decoded(as_column(piece_ids).cast("array<int>"))
+
+
+class _Splitter:
+    """The parts of a model that turn texts into words, in a form that can travel to a task."""
+
+    def __init__(self, model: "PieceModel"):
+        self.unknown_id, self._bare = model.unknown_id, model.without_normalizer()
+        self._normalizer = model.serialized if model.rewrites_text else None
+        self._prefix, self._may_cut = b" " * model.adds_space, ~model.inseparable_bytes().ravel()
+
+    def split(self, texts: list[bytes]) -> WordSequences:
+        """The normalised texts, cut wherever no piece can span two bytes."""
+        if self._normalizer is None:
+            return WordSequences([text and self._prefix + text for text in texts], self._cuts)
+        normalize = SentencePieceProcessor(model_proto=self._normalizer).normalize
+        plain = [text and normalize(text).replace(SPACE_MARK.encode(), b" ") for text in texts]
+        return WordSequences(plain, self._cuts)
+
+    def encode(self, words: np.ndarray) -> pa.ListArray:
+        """The library's ids for words that have no lattice."""
+        library = SentencePieceProcessor(model_proto=self._bare)
+        return pa.array(map(library.encode, words), pa.list_(pa.int32()))
+
+    def _cuts(self, codes: np.ndarray) -> np.ndarray:
+        pairs = codes.astype(np.uint16)
+        pairs[1:] |= pairs[:-1] << 8
+        return self._may_cut.take(pairs)
+
+
+class _BlockWords:
     """One block's words, numbered by bucket in the same way each time that the block is opened."""
 
-    def __init__(
-        self, block: pa.Table, model: bytes, bare: bytes, inseparable: np.ndarray, unknown_id: int
-    ):
-        self.number, self.bare, self.unknown_id = block["block"][0].as_py(), bare, unknown_id
-        self.rows, texts = open_block(block)
-        normalize = SentencePieceProcessor(model_proto=model).normalize
-        texts = [normalize(text) if text else text for text in texts]
-        self.texts = WordSequences(texts, lambda codes: ~inseparable[np.roll(codes, 1), codes])
-        sizes = pc.binary_length(self.texts.words).to_numpy()
+    def __init__(self, block: pa.Table, splitter: _Splitter):
+        self.number, self.splitter = block["block"][0].as_py(), splitter
+        self.rows, self.texts = open_block(block)
+        self.sequences = splitter.split(self.texts)
+        sizes = pc.binary_length(self.sequences.words).to_numpy()
         has_lattice = (sizes > 0) & (sizes <= LATTICE_BYTES)
-        self.words = self.texts.words.to_numpy(zero_copy_only=False)
+        self.words = self.sequences.words.to_numpy(zero_copy_only=False)
         buckets = (word_hashes(self.words[has_lattice]) % _BUCKETS_PER_SALT).astype(np.int16)
         order = np.argsort(buckets, kind="stable")
         self.buckets = buckets[order].astype(np.int32)
         self.asked, self.others = np.flatnonzero(has_lattice)[order], np.flatnonzero(~has_lattice)
 
     def questions(self) -> pa.Table:
-        """One row for each bucket. Normalised text has no spaces, so they can part the words."""
-        borders = run_offsets(self.buckets)
-        words = [b" ".join(self.words[self.asked[a:b]]) for a, b in pairwise(borders)]
+        """One row for each bucket. No word holds the model's mark for a space, so it parts them."""
+        borders, mark = run_offsets(self.buckets), SPACE_MARK.encode()
+        words = [mark.join(self.words[self.asked[a:b]]) for a, b in pairwise(borders)]
         salt = self.number // _BLOCKS_PER_SALT
         return pa.table(
             {
@@ -105,23 +153,21 @@ class _BlockCoder:
             }
         )
 
-    def encoded(self, answers: pa.ChunkedArray) -> pa.Table:
-        """The block's rows with their `piece_ids`."""
+    def piece_ids(self, answers: pa.ChunkedArray) -> pa.ChunkedArray:
+        """The ids of each of the block's rows."""
         flat = pc.list_flatten(answers).to_numpy()
         marks = np.flatnonzero(flat < 0)
         lengths = np.diff(marks, append=len(flat)) - 1
         answered = pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), flat[flat >= 0])
-        library = SentencePieceProcessor(model_proto=self.bare)
-        rest = pa.array(map(library.encode, self.words[self.others]), answered.type)
+        by_word = pa.concat_arrays([answered, self.splitter.encode(self.words[self.others])])
         owners = np.concatenate([self.asked[-1 - flat[marks]], self.others])
-        ids = self.texts.spelled(pa.concat_arrays([answered, rest]).take(np.argsort(owners)))
-        chunks = [self._with_unknowns_joined(chunk) for chunk in ids.chunks]
-        return self.rows.append_column("piece_ids", pa.chunked_array(chunks))
+        ids = self.sequences.spelled(by_word.take(np.argsort(owners)))
+        return pa.chunked_array([self._with_unknowns_joined(chunk) for chunk in ids.chunks])
 
     def _with_unknowns_joined(self, ids: pa.ListArray) -> pa.ListArray:
         """A run of unknown characters is one piece."""
         flat, borders = ids.values.to_numpy(), ids.offsets.to_numpy()
-        unknown = flat == self.unknown_id
+        unknown = flat == self.splitter.unknown_id
         spare = np.setdiff1d(np.flatnonzero(unknown[1:] & unknown[:-1]) + 1, borders)
         if not len(spare):
             return ids
@@ -129,35 +175,24 @@ class _BlockCoder:
         return pa.ListArray.from_arrays(borders, np.delete(flat, spare))
 
 
-def decode_pieces(piece_ids: ColumnOrName, model: PieceModel) -> Column:
-    """The text that a list of piece ids spells.
-
-    Control pieces, null ids and a null list spell nothing, each byte that is no valid UTF-8 becomes
-    U+FFFD, and an id outside the model counts as the unknown piece.
-    """
-    (surfaces, opens_word), unknown_id = model.surfaces(), model.unknown_id
-    loses_space = opens_word & model.adds_space
-    is_silent = pc.binary_length(surfaces).to_numpy() == 0
-
-    def spelled(lists: pa.ListArray) -> list[str]:
-        ids = lists.flatten().fill_null(unknown_id).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)
-        heard = ~is_silent[ids] & lists.flatten().is_valid().to_numpy(zero_copy_only=False)
-        borders = offsets(pc.list_value_length(lists).fill_null(0).to_numpy())
-        borders, ids = borders - np.searchsorted(np.flatnonzero(~heard), borders), ids[heard]
-        parts = pa.ListArray.from_arrays(borders.astype(np.int32), surfaces.take(ids))
-        return [
-            _text_of(data[1:] if data and loses_space[ids[first]] else data)
-            for data, first in zip(pc.binary_join(parts, b"").to_pylist(), borders, strict=False)
-        ]
+class _Decoder:
+    """The parts of a model that turn ids back into bytes."""
 
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        parts = [pa.array(spelled(lists[rows]), pa.string()) for rows in portions(sizes, 1 << 18)]
-        return pa.chunked_array(parts, pa.string()).combine_chunks()
+    def __init__(self, model: "PieceModel"):
+        (self._surfaces, opens_word), self._unknown_id = model.surfaces(), model.unknown_id
+        self._loses_space = opens_word & model.adds_space
+        self._is_silent = pc.binary_length(self._surfaces).to_numpy() == 0
 
-    return decoded(as_column(piece_ids).cast("array<int>"))
+    def spelled(self, lists: pa.ListArray) -> Iterator[bytes]:
+        """The bytes of each list, less the space that encoding puts before a text."""
+        ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
+        ids = np.where(ids.view(np.uint32) < len(self._surfaces), ids, self._unknown_id)
+        borders = offsets(pc.list_value_length(lists).fill_null(0).to_numpy())
+        parts = pa.ListArray.from_arrays(borders.astype(np.int32), self._surfaces.take(ids))
+        texts = pc.binary_join(parts, b"").to_pylist()
+        for data, (first, end) in zip(texts, pairwise(borders), strict=True):
+            spoken = (number for number in ids[first:end] if not self._is_silent[number])
+            yield data[1:] if data and self._loses_space[next(spoken)] else data
 
 
 def _text_of(data: bytes) -> str:

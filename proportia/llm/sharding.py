@@ -11,8 +11,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proportia.functions.columns import all_of, constant, quoted, record
-from proportia.llm.hilbert import borders_reached, hilbert_index, rank_cell
+from proportia.functions.columns import all_of, borders_reached, constant, quoted
+from proportia.llm.hilbert import hilbert_index, rank_cell
 from proportia.operators.joins import Lookup
 from proportia.operators.ordering import SlicedWindow
 from proportia.runtime import concurrently, size_limit
