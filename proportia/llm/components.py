@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proportia.operators.joins import attach_left
 from proportia.runtime import materialize, materialize_observing, size_limit
 
 LINKS = "node bigint, root bigint"
@@ -33,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not roles.agg((F.min("root") < F.max("root")).alias("torn")).where("torn").count():
             return stars
         above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        links = stars.join(above, "root", "left").selectExpr("node", "nvl(above, root) AS root")
+        links = attach_left(stars, above, ["root"]).selectExpr("node", "nvl(above, root) AS root")
 
 
 def root_of(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proportia.llm.components import LINKS, connected_components, root_of
-from proportia.operators.joins import Lookup
-from proportia.runtime import materialize
+from proportia.operators.joins import Lookup, attach_inner
+from proportia.runtime import materialize, materialize_observing
 
 # Given the payloads of a tile, a function that tells which of some members match one member.
 Matcher = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
@@ -27,42 +27,46 @@ def link_groups(
     """The connected components of all pairs that share a group and match.
 
     `members` has `group`, `node` and `weight` and is read several times; `payloads` has `node` and
-    `payload`. A group above `tile_weight` is dealt into tiles, each member into two, and such
-    overlapping tiles connect any dense cluster. The members that this leaves outside the group's
-    largest component are then tested against all of the group, tile by tile, so no link is missed.
+    `payload`. At first a node sits in only two of its groups, and in two tiles of a group that is
+    above `tile_weight`. Such overlapping tiles connect any dense cluster at a cost linear in its
+    size. In each group that is still divided, the members outside the largest component are then
+    tested against all of the group, tile by tile, so no link is missed.
     """
-    weights = members.groupBy("group").agg(F.sum("weight").alias("total"))
-    tiles = F.ceil(2 * F.col("total") / tile_weight).alias("tiles")
-    crowded = Lookup(
-        weights.where(F.col("total") > tile_weight).select("group", tiles), n=F.count("*")
-    )
-    draws = F.array_distinct(F.array([_drawn(F.nvl("tiles", F.lit(1)), seed) for seed in (0, 1)]))
-    seats = crowded.join(members, ["group"], "left").select(
-        "group", F.explode(draws).alias("tile"), "node", F.col("node").alias("root")
-    )
+    total = F.sum("weight")
+    tiles = F.when(total > tile_weight, F.ceil(2 * total / tile_weight)).otherwise(1).alias("tiles")
+    groups = members.groupBy("group").agg(F.count("*").alias("size"), tiles).where("size > 1")
+    members, place = attach_inner(members, groups, ["group"]), F.struct("size", "group", "tiles")
+    largest_and_any = F.array(F.max(place), F.max_by(place, F.xxhash64("node", "group")))
+    chosen = members.groupBy("node").agg(F.array_distinct(largest_and_any).alias("places"))
+    chosen = materialize(chosen.select("node", F.inline("places")))
+    draws = F.explode(F.array_distinct(F.array(_drawn("tiles", 0), _drawn("tiles", 1))))
+    seats = chosen.select("group", draws.alias("tile"), "node", F.col("node").alias("root"))
     components = connected_components(_tile_links(seats, payloads, matcher))
-    if not crowded.metrics["n"]:
-        return components
 
-    known = materialize(root_of(crowded.join(members, ["group"]), "node", components))
+    # A group is settled if all of its members sat in one tile.
+    settled = chosen.groupBy("group", "size", "tiles").count().where("count = size AND tiles = 1")
+    unsettled = root_of(members.join(settled, "group", "left_anti"), "node", components)
+    known, seen = materialize_observing(unsettled, n=F.count("*"))
+    if not seen["n"]:
+        return components
     parts = known.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     lanes = F.ceil(2 * (F.sum("weight") - F.max("weight")) / tile_weight).alias("lanes")
     largest = F.max_by("root", F.struct("weight", "root")).alias("largest")
     divided = Lookup(parts.groupBy("group").agg(lanes, largest).where("lanes > 0"), n=F.count("*"))
     if not divided.metrics["n"]:
         return components
-    unsettled = divided.join(known, ["group"])
-    hosts = unsettled.withColumns({"row": _drawn("tiles", 0), "lane": _each("lanes")})
-    visitors = unsettled.where("root != largest").withColumns(
+    rows = divided.join(known, ["group"])
+    hosts = rows.withColumns({"row": _drawn("tiles", 0), "lane": _each("lanes")})
+    visitors = rows.where("root != largest").withColumns(
         {"row": _each("tiles"), "lane": _drawn("lanes", 1)}
     )
     seats = hosts.unionByName(visitors).selectExpr(
         "group", "row * lanes + lane AS tile", "node", "root"
     )
-    return connected_components(_tile_links(seats, payloads, matcher).union(components))
+    return connected_components(_tile_links(seats.distinct(), payloads, matcher).union(components))
 
 
-def _drawn(choices: Column | str, seed: int) -> Column:
+def _drawn(choices: str, seed: int) -> Column:
     return F.pmod(F.xxhash64("group", "node", F.lit(seed)), choices)
 
 
@@ -86,9 +90,7 @@ def _tile_links(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
                 links = set()
         yield _link_batch(links)
 
-    # One row per node keeps the lookup small, and most nodes have no seat at all.
-    places = seats.groupBy("node").agg(F.collect_set(F.struct("group", "tile", "root")).alias("at"))
-    seated = Lookup(places).join(payloads, ["node"]).select(F.inline("at"), "payload")
+    seated = attach_inner(payloads, seats, ["node"]).select("group", "tile", "root", "payload")
     tiles = seated.repartition("group", "tile").sortWithinPartitions("group", "tile", "root")
     return tiles.mapInArrow(link, LINKS)
 
