@@ -19,6 +19,9 @@ TABLES = {
     "benchmark": "item_id bigint, text string",
 }
 
+_MOST_TASKS = 1 << 17
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """The declared columns of one of `TABLES`; raises `SchemaMismatch` if the files lack any."""
@@ -30,8 +33,18 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 8 MiB, unless the session has chosen a size.
+
+    Spark's 64 MiB are held several times over outside the heap, on both sides, by every task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 8 << 20)
+
+
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Only `doc_id`, the whole text and `more`, spread over all cores."""
+    limit_batches(docs.sparkSession)
     return spread(docs.select(F.col("doc_id").cast("bigint"), whole_text(), *more))
 
 
@@ -68,6 +81,11 @@ def block_count(docs: DataFrame, block_bytes: int) -> int:
     return max(core_count(docs.sparkSession), math.ceil(total / block_bytes))
 
 
+def task_count(parts: int) -> int:
+    """A task for each part of the work, or for several if they are too many for one stage."""
+    return max(1, min(parts, _MOST_TASKS))
+
+
 def in_blocks(docs: DataFrame, blocks: int, keep: Sequence[str] = ()) -> DataFrame:
     """Deal documents into blocks, as `block`, `doc_id`, `keep` and the `packed` text.
 
@@ -83,7 +101,7 @@ def in_blocks(docs: DataFrame, blocks: int, keep: Sequence[str] = ()) -> DataFra
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
     rows = texts(docs, *keep).select(block, "doc_id", *keep, compressed("text").alias("packed"))
-    return rows.repartitionById(blocks, "block")
+    return rows.repartitionById(task_count(blocks), "block")
 
 
 def open_block(block: pa.Table) -> tuple[pa.Table, list[bytes]]:

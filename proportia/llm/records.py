@@ -10,6 +10,8 @@ and the manifest comes last, so lost executors and stopped runs never leave a ha
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proportia.llm.corpus import whole_text
+from proportia.llm.corpus import block_count, limit_batches, task_count, whole_text
 from proportia.llm.record_format import INDEX_ENTRY, CorruptRecord, from_frame, to_frame
-from proportia.llm.token_ids import tokenize
+from proportia.llm.token_ids import tokenized
 from proportia.llm.words import offsets, portions
 from proportia.operators.ordering import SlicedWindow
 from proportia.runtime import materialize
@@ -34,37 +36,29 @@ _MANIFEST = f"{_FILES}, start bigint"
 def write_token_records(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_bytes: int = 64 << 20
 ) -> DataFrame:
-    """Tokenise documents, write them in ascending `doc_id` order, and return the manifest.
+    """Tokenise documents into a new folder, in ascending `doc_id` order, and return the manifest.
 
     Every row becomes a record, a null or empty text one with only `end_id`. Null ids come first,
-    and rows that share an id are ordered by a hash of their texts.
+    and rows that share an id are ordered by a hash of their texts. A task takes about `file_bytes`
+    of text, and starts another file whenever it has written as much.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text())
-    ordered = rows.withColumn("tie", F.xxhash64("text")).orderBy("doc_id", "tie").drop("tie")
-    return write_records(tokenize(ordered, tokenizer_path, end_id), folder, file_bytes)
-
-
-def write_records(sequences: DataFrame, folder: str, file_bytes: int = 64 << 20) -> DataFrame:
-    """Write sorted rows of `doc_id` and `token_ids` into a new folder, and return the manifest."""
-    spark, folder = sequences.sparkSession, qualified(sequences.sparkSession, folder)
+    spark, folder = docs.sparkSession, qualified(docs.sparkSession, folder)
     if children(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
+    limit_batches(spark)
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    order, tasks = [F.col("doc_id"), F.xxhash64("text")], task_count(block_count(docs, file_bytes))
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text())
+    rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(order)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, records in enumerate(_file_loads(batches, file_bytes)):
+        records = _frames(tokenized(batches, definition.value, end_id))
+        for number, first in enumerate(records):
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:05d}"
-            frames, sizes = zip(*records, strict=True)
-            index = np.zeros(len(frames), INDEX_ENTRY)
-            index["frame_bytes"] = lengths = [len(frame) for frame in frames]
-            index["offset"], index["tokens_before"] = offsets(lengths)[:-1], offsets(sizes)[:-1]
-            _put(folder, f"{name}.records", frames)
-            _put(folder, f"{name}.index", [index.tobytes()])
-            yield pa.record_batch(
-                {"name": [name], "n_records": [len(frames)], "n_tokens": [sum(sizes)]}
-            )
+            yield _write_file(folder, name, chain([first], records), file_bytes)
 
     window = SlicedWindow([], "name")
-    files = window.slice(materialize(sequences.mapInArrow(write, _FILES)))
+    files = window.slice(materialize(rows.mapInArrow(write, _FILES)))
     manifest = window.running_totals(files, ["n_tokens"]).selectExpr(
         "name", "n_records", "n_tokens", "n_tokens_so_far - n_tokens AS start"
     )
@@ -92,23 +86,33 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
 
     manifest = read_manifest(spark, folder)
     files = manifest.withColumn("draw", F.xxhash64("name", F.lit(shuffle_seed or 0)))
-    files = files.repartition(max(1, manifest.count())).sortWithinPartitions("draw")
+    files = files.repartition(task_count(manifest.count())).sortWithinPartitions("draw")
     return files.mapInArrow(read, "doc_id bigint, start bigint, token_ids array<int>")
 
 
-def _file_loads(batches: Iterable[pa.RecordBatch], file_bytes: int) -> Iterator[list[tuple]]:
-    """Frames with their token counts, in lists of about `file_bytes`."""
-    records, size = [], 0
+def _frames(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, int]]:
+    """Each row's frame and number of tokens."""
     for batch in batches:
-        for doc_id, tokens in zip(batch["doc_id"].to_pylist(), batch["token_ids"], strict=True):
-            tokens = tokens.values.to_numpy() if tokens.is_valid else np.zeros(0, np.int32)
-            records.append((to_frame(doc_id, tokens), len(tokens)))
-            size += len(records[-1][0])
+        sequences = batch["token_ids"].to_numpy(zero_copy_only=False)
+        for doc_id, tokens in zip(batch["doc_id"].to_pylist(), sequences, strict=True):
+            yield to_frame(doc_id, tokens), len(tokens)
+
+
+def _write_file(
+    folder: str, name: str, records: Iterator[tuple[bytes, int]], file_bytes: int
+) -> pa.RecordBatch:
+    """Take records until the file is full, write its index, and return its row of the manifest."""
+    entries, size, tokens = [], 0, 0
+    with _new_file(folder, f"{name}.records") as sink:
+        for frame, count in records:
+            sink.write(frame)
+            entries.append((size, len(frame), tokens))
+            size, tokens = size + len(frame), tokens + count
             if size >= file_bytes:
-                yield records
-                records, size = [], 0
-    if records:
-        yield records
+                break
+    with _new_file(folder, f"{name}.index") as sink:
+        sink.write(np.array(entries, INDEX_ENTRY).tobytes())
+    return pa.record_batch({"name": [name], "n_records": [len(entries)], "n_tokens": [tokens]})
 
 
 def _read_file(folder: str, file: dict, shuffled: bool) -> Iterator[pa.RecordBatch]:
@@ -141,10 +145,11 @@ def _locate(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
-def _put(folder: str, name: str, parts: Iterable[bytes]) -> None:
+@contextmanager
+def _new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     filesystem, root = _locate(folder)
     filesystem.create_dir(root)
     draft = f"{root}/.{name}.{uuid.uuid4().hex}"
     with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:
-        sink.writelines(parts)
+        yield sink
     filesystem.move(draft, f"{root}/{name}")

@@ -1,38 +1,37 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
 import json
-from collections.abc import Iterator
-from pathlib import Path
+import os
+import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from proportia.llm.words import WordSequences, as_bytes, offsets, portions, small_batches
 
-# A batch tokenises each of its distinct words once, so larger ones save work and cost memory.
-_BATCH_BYTES = 24 << 20
-_BYTES_PER_CALL = 16 << 10
+_BATCH_BYTES = 10 << 20
+_BYTES_PER_CALL = 4 << 10
 
+# A task remembers the ids of the words that it met first, up to about this many bytes of them.
+_REMEMBERED_BYTES = 16 << 20
 
-def tokenize(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """`doc_id` and `token_ids` of each row of `corpus.texts`, in the same order, ended by `end_id`.
+
+def tokenized(
+    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """Inside a task, `doc_id` and `token_ids` for rows of `doc_id` and `text`, ended by `end_id`.
 
     The ids are those of `Tokenizer.encode` without added special tokens, truncation or padding.
     """
-    definition = texts.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-
-    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in small_batches(batches, _BATCH_BYTES):
-            encoder = encoder or BatchEncoder(definition.value)
-            ids = [_ended(part, end_id) for part in encoder.encode(as_bytes(batch["text"])).chunks]
-            rows = pa.table({"doc_id": batch["doc_id"], "token_ids": pa.chunked_array(ids)})
-            yield from rows.to_batches()
-
-    return texts.mapInArrow(tokenized, "doc_id bigint, token_ids array<int>")
+    encoder = None
+    for batch in small_batches(batches, _BATCH_BYTES):
+        encoder = encoder or BatchEncoder(definition)
+        ids = [_ended(part, end_id) for part in encoder.encode(as_bytes(batch["text"])).chunks]
+        rows = pa.table({"doc_id": batch["doc_id"], "token_ids": pa.chunked_array(ids)})
+        yield from rows.to_batches()
 
 
 def _ended(lists: pa.ListArray, end_id: int) -> pa.ListArray:
@@ -44,11 +43,14 @@ def _ended(lists: pa.ListArray, end_id: int) -> pa.ListArray:
 class BatchEncoder:
     """Encodes many texts, with the very ids that the tokenizer gives each of them alone.
 
-    A plain byte-level tokenizer always starts afresh at a space that precedes a visible character.
-    Its texts are therefore cut there, and only the distinct words go through the library.
+    A plain byte-level tokenizer always starts afresh at a space that precedes a visible character,
+    and at punctuation that follows a letter. Its texts are therefore cut there, and only the words
+    that have not been met before go through the library.
     """
 
     def __init__(self, definition: str):
+        # Spark gives a task one core, so the library's own threads would only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -64,6 +66,11 @@ class BatchEncoder:
             self.is_visible = np.zeros(256, bool)
             self.is_visible[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
             self.is_visible[[content[0] for content in added.values()]] = False
+            self.is_letter = np.isin(range(256), list(string.ascii_letters.encode()))
+            stops = set(f"{string.punctuation}\n".encode()).difference(*added.values())
+            self.is_stop = np.isin(range(256), list(stops))
+            self.known_words = pa.array([], pa.binary())
+            self.known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: list[bytes]) -> pa.ChunkedArray:
         """One list of ids per text."""
@@ -71,28 +78,41 @@ class BatchEncoder:
             parts = portions([len(text) for text in texts], 1 << 20)
             return pa.chunked_array([self._one_by_one(texts[rows]) for rows in parts])
         sequences = WordSequences(texts, self._cuts)
-        words = sequences.words.to_numpy(zero_copy_only=False)
+        places = np.array(pc.index_in(sequences.words, self.known_words).fill_null(-1))
         openings = [b" %c" % code for code in np.flatnonzero(self.is_visible)]
-        after_cut = pc.is_in(pc.binary_slice(sequences.words, 0, 2), pa.array(openings))
-        after_cut = after_cut.to_numpy(zero_copy_only=False)
-        inner, first = np.flatnonzero(after_cut), np.flatnonzero(~after_cut)
-        ids = pa.concat_arrays([*self._in_a_row(words[inner]), self._one_by_one(words[first])])
-        return sequences.spelled(ids.take(np.argsort(np.concatenate([inner, first]))))
+        after_space = pc.is_in(pc.binary_slice(sequences.words, 0, 2), pa.array(openings))
+        after_space = after_space.to_numpy(zero_copy_only=False)
+        inner = np.flatnonzero((places < 0) & after_space)
+        new = np.concatenate([inner, np.flatnonzero((places < 0) & ~after_space)])
+        new_words = sequences.words.take(new)
+        spaced, rest = np.split(new_words.to_numpy(zero_copy_only=False), [len(inner)])
+        places[new] = len(self.known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self.known_ids, *self._in_a_row(spaced), self._one_by_one(rest)])
+        if self.known_words.nbytes < _REMEMBERED_BYTES:
+            self.known_words, self.known_ids = pa.concat_arrays([self.known_words, new_words]), ids
+        return sequences.spelled(ids.take(places))
 
     def _cuts(self, codes: np.ndarray) -> np.ndarray:
-        return (codes == ord(" ")) & self.is_visible[np.append(codes[1:], codes[:1])]
+        cuts, places = codes == ord(" "), codes.astype(np.intp)
+        cuts[-1:] = False
+        cuts[:-1] &= self.is_visible[places[1:]]
+        stops = np.flatnonzero(self.is_stop[places[1:]])
+        cuts[stops[self.is_letter[places[stops]]] + 1] = True
+        return cuts
 
-    def _ids(self, text: bytes) -> list[int]:
-        return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+    def _ids(self, texts: Iterable[bytes]) -> list[list[int]]:
+        strings = [text.decode() for text in texts]
+        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
-    def _one_by_one(self, texts: list[bytes] | np.ndarray) -> pa.ListArray:
-        return pa.array([self._ids(text) for text in texts], pa.list_(pa.int32()))
+    def _one_by_one(self, texts: Iterable[bytes]) -> pa.ListArray:
+        return pa.array(self._ids(texts), pa.list_(pa.int32()))
 
     def _in_a_row(self, words: np.ndarray) -> Iterator[pa.ListArray]:
         """Encode words joined into long strings, and part the ids again by their lengths."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         for rows in portions(sizes, _BYTES_PER_CALL):
-            ids = np.array(self._ids(b"".join(words[rows])), np.int32)
+            ids = np.array(self._ids([b"".join(words[rows])])[0], np.int32)
             borders = np.searchsorted(offsets(self.token_bytes[ids]), offsets(sizes[rows]))
             yield pa.ListArray.from_arrays(borders.astype(np.int32), ids)
 
