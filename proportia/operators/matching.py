@@ -11,6 +11,7 @@ index is the one that outgrows a broadcast, and a text then shuffles one probe p
 """
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from proportia.operators.joins import Lookup
 from proportia.operators.reshaping import union_rows
-from proportia.runtime import materialize
+from proportia.runtime import concurrently, materialize
 
 # Needles are indexed in three classes of length: from each of these numbers of bytes to the next.
 _LENGTH_CLASSES = list(pairwise((1, 6, 12, 2**31 - 1)))
@@ -50,9 +51,8 @@ def substring_matches(
         if wanted.metrics[f"shortest_{low}"]
     ]
     haystacks = texts.select(key, _folded(text_column).alias("_text"))
-    candidates = union_rows(
-        _candidates(haystacks, wanted.table, key, *lengths) for lengths in classes or [(1, 1)]
-    )
+    each = [partial(_candidates, haystacks, wanted.table, key, *one) for one in classes or [(1, 1)]]
+    candidates = union_rows(concurrently(texts.sparkSession, *each))
     if not wanted.is_small:
         # A shuffled join reads its rows twice, the first time to look for hot keys.
         candidates = materialize(candidates)

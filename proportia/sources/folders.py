@@ -6,11 +6,13 @@ with the folders of each level shared among the tasks. `root` is an absolute pat
 see, or any URI that Arrow's file systems accept.
 """
 
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +22,7 @@ from proportia.runtime import materialize_observing, small_table, spread
 from proportia.sources.images import select_images
 
 _ENTRIES = "file_path string, modified_at timestamp_ntz, file_size bigint, is_folder boolean"
+_ENTRIES_PER_PAGE = 10_000
 _FILES_PER_BATCH = 16
 
 
@@ -31,16 +34,17 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
     def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(root.rstrip("/"))
         for folder in (path for batch in batches for path in batch.column(0).to_pylist()):
-            entries = [
-                {
-                    "file_path": entry.path.removeprefix(base).lstrip("/"),
-                    "modified_at": entry.mtime,
-                    "file_size": entry.size,
-                    "is_folder": entry.type == FileType.Directory,
-                }
-                for entry in filesystem.get_file_info(FileSelector(f"{base}/{folder}"))
-            ]
-            yield pa.RecordBatch.from_pylist(entries, arrow_schema)
+            for page in _pages(filesystem, f"{base}/{folder}"):
+                entries = [
+                    {
+                        "file_path": entry.path.removeprefix(base).lstrip("/"),
+                        "modified_at": entry.mtime,
+                        "file_size": entry.size,
+                        "is_folder": entry.type == FileType.Directory,
+                    }
+                    for entry in page
+                ]
+                yield pa.RecordBatch.from_pylist(entries, arrow_schema)
 
     levels = []
     folders, pending = small_table(spark, [("",)], "file_path string"), 1
@@ -53,6 +57,16 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
+def _pages(filesystem: FileSystem, folder: str) -> Iterator[Sequence[FileInfo]]:
+    """A folder's entries, a page at a time. Only a mounted one can be read without holding all."""
+    if isinstance(filesystem, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for page in batched(entries, _ENTRIES_PER_PAGE):
+                yield filesystem.get_file_info([entry.path for entry in page])
+    else:
+        yield from batched(filesystem.get_file_info(FileSelector(folder)), _ENTRIES_PER_PAGE)
+
+
 def with_content(listing: DataFrame, root: str) -> DataFrame:
     """Add each listed file's bytes as `content`; a file that cannot be opened gets empty bytes."""
 
