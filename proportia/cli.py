@@ -6,6 +6,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,15 +15,16 @@ from proportia.session import get_session
 from proportia.sources.store import Outputs
 
 DEFAULT_JOB = "score_distribution"
+JOB_PACKAGES = (plans, streaming)
 
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that turns `(spark, data_dir)` into a DataFrame."""
+def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Job]:
+    """Every public function of the packages that turns `(spark, data_dir)` into a DataFrame."""
     modules = [
         import_module(found.name)
-        for package in (plans, streaming)
+        for package in packages
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
     return {
@@ -39,9 +41,9 @@ def _is_job(function: Callable) -> bool:
     return takes_a_data_folder and signature.return_annotation is DataFrame
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(default_job: str) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="proportia", description=__doc__)
-    parser.add_argument("job", nargs="?", default=DEFAULT_JOB, help="default: %(default)s")
+    parser.add_argument("job", nargs="?", default=default_job, help="default: %(default)s")
     parser.add_argument("--list", action="store_true", help="describe the jobs and stop")
     parser.add_argument("--data", help="folder of the input tables")
     parser.add_argument("--output", help="folder for the job's tables and for its `result`")
@@ -63,9 +65,13 @@ def _parameters(job: Job, assignments: Sequence[str], output: str | None) -> dic
     return values
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    packages: Sequence[ModuleType] = JOB_PACKAGES,
+    default_job: str = DEFAULT_JOB,
+) -> None:
     """Run one job, print the start of its result and, with `--output`, publish it."""
-    parser, jobs = _parser(), find_jobs()
+    parser, jobs = _parser(default_job), find_jobs(packages)
     arguments = parser.parse_args(argv)
     if arguments.list:
         print("\n".join(f"{name:26} {job.__doc__.splitlines()[0]}" for name, job in jobs.items()))
