@@ -23,9 +23,9 @@ _MOST_TASKS = 1 << 17
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """The declared columns of one of `TABLES`; raises `SchemaMismatch` if the files lack any."""
-    return read_checked(spark, locate_table(spark, data_dir, table), TABLES[table])
+    return read_checked(spark, locate_table(spark, folder, table), TABLES[table])
 
 
 def whole_text() -> Column:

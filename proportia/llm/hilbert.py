@@ -17,7 +17,7 @@ def rank_cell(df: DataFrame, value: Column, bits: int) -> Column:
     """Quantise `value` into 2**bits ascending cells that hold about equally many rows of `df`.
 
     Ranks suit text as well as numbers and are indifferent to outliers. Equal values share the cell
-    of their middle rank, and nulls are lowest. Only each cell's least value reaches the driver.
+    of their middle rank, and nulls are lowest. Only each cell's least value is collected.
     """
     window = SlicedWindow([], "value")
     counts = grouped_counts(df.select(value.alias("value")).where("value IS NOT NULL"), ["value"])

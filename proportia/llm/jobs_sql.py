@@ -1,6 +1,8 @@
 """The results of some corpus jobs, stated by brute force in DuckDB SQL."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 
@@ -13,9 +15,9 @@ WITH vectors AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id % 50 = 0 AND q.vec_id <> v.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
-       vec_id, score
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score
 FROM pairs
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY rank <= 5
 """
 
@@ -31,10 +33,10 @@ WITH lists AS (
     SELECT doc_id, place,
         count(*) OVER () - count(*) OVER (PARTITION BY doc_id) AS c0,
         count(*) OVER (PARTITION BY w) - count(*) OVER (PARTITION BY w, doc_id) AS c1,
-        if(place < 2, 0,
-           count(*) OVER (PARTITION BY v, w) - count(*) OVER (PARTITION BY v, w, doc_id)) AS c2,
-        if(place < 3, 0,
-           count(*) OVER (PARTITION BY u, v, w) - count(*) OVER (PARTITION BY u, v, w, doc_id)) AS c3
+        if(place < 2, 0, count(*) OVER (PARTITION BY v, w)
+                         - count(*) OVER (PARTITION BY v, w, doc_id)) AS c2,
+        if(place < 3, 0, count(*) OVER (PARTITION BY u, v, w)
+                         - count(*) OVER (PARTITION BY u, v, w, doc_id)) AS c3
     FROM grams
 ), scored AS (
     SELECT doc_id, c1 = 0 AS unseen, (place > 1 AND c2 = 0) OR (place > 2 AND c3 = 0) AS backed_off,

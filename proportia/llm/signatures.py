@@ -24,7 +24,7 @@ class SignatureScheme:
     The distance of two signatures is the number of symbols that differ: on average 1 - Jaccard
     similarity of them. By the pigeonhole principle, two within `radius` have a chunk that differs
     in at most `errors` symbols. With the defaults that is 63 of 160, which sets of similarity 0.75
-    exceed about twice in 100,000 times, and those of 0.8 about three times in a billion.
+    exceed about twice in 100,000 times, and those of 0.8 about five times in a billion.
     """
 
     chunks: int = 32

@@ -60,13 +60,13 @@ def test_each_kind_of_evidence_decides_where_the_text_cannot(spark, model):
         ("совсем другой язык и другие буквы", "site1.com", None): "und",
     }
     table = small_table(spark, rows + [(n, *case) for n, case in enumerate(cases)], PAGES)
-    found = by_id(identify_languages(with_clashing_columns(table), model, "site", "declared"), "lang")
-    assert [found[number] for number in range(len(cases))] == list(cases.values())
+    found = by_id(identify_languages(with_clashing_columns(table), model, "site", "declared"))
+    assert [found[number].lang for number in range(len(cases))] == list(cases.values())
 
 
 def test_the_prior_is_smoothed_from_corpus_to_suffix_domain_and_host(spark, model, as_if_large):
     neighbours = {"far.org": "en", "other.com": "de", "b.site.com": "fr", "a.site.com": "de"}
-    rows = [(n, prose(n, 200, lang), site, None) for n, (site, lang) in enumerate(neighbours.items())]
+    rows = [(None, prose(site, 200, lang), site, None) for site, lang in neighbours.items()]
     table = small_table(spark, [*rows * 12, (9, None, "a.site.com", None)], PAGES)
     corpus, *levels = (12 * (np.array(model.languages) == lang) for lang in neighbours.values())
     prior = (corpus + 1) / (corpus + 1).sum()
@@ -74,7 +74,7 @@ def test_the_prior_is_smoothed_from_corpus_to_suffix_domain_and_host(spark, mode
         prior = (votes + 10 * prior) / 22
     found = identify_languages(table, model, "site")
     assert found.count() == 49
-    assert_rows(found.where("doc_id = 9").select("lang", "confidence"), [("de", prior.max().item())])
+    assert_rows(found.where("doc_id = 9").select("lang", "confidence"), [("de", prior.max())])
 
 
 def test_rejected_documents_go_and_the_others_are_relabelled(spark, model):
@@ -108,7 +108,7 @@ def test_reading_pages_and_addresses(spark):
     texts = {'a<script>x="</p>"</script>b<!-- <i> -->c&amp;<br/>d<style>': "a b c  d "}
     assert values(web.visible_text("x"), texts) == texts
     hosts = {
-        "https://user:pw@WWW.Example.co.uk:8080/a?b": ["co.uk", "example.co.uk", "www.example.co.uk"],
+        "https://someone@M.Example.co.uk:8080/a?b": ["co.uk", "example.co.uk", "m.example.co.uk"],
         "shop.example.de./x": ["de", "example.de", "shop.example.de"],
         "http://10.0.0.1/": ["", "10.0.0.1", "10.0.0.1"],
         None: ["", "", ""],

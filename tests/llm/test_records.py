@@ -67,7 +67,8 @@ def test_files_hold_awkward_rows_in_order_and_can_be_read_shuffled(spark, tmp_pa
             offsets.append(offsets[-1] + 16 + struct.unpack_from("<Q", data, offsets[-1])[0])
             doc_id, tokens = from_frame(data[offsets[-2] : offsets[-1]])
             walked.append((doc_id, tokens.tolist()))
-        assert np.fromfile(file.with_suffix(".index"), INDEX_ENTRY)["offset"].tolist() == offsets[:-1]
+        index = np.fromfile(file.with_suffix(".index"), INDEX_ENTRY)
+        assert index["offset"].tolist() == offsets[:-1]
     assert walked == expected and manifest.count() > 3
 
     shuffled = read_records(spark, str(folder), shuffle_seed=1).collect()

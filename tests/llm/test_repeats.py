@@ -68,7 +68,8 @@ def test_no_long_repeat_is_left_in_the_sample(spark, medium_data):
         assert_spans_explain(found[row["doc_id"]], row["text"])
         words = tuple(found[row["doc_id"]].text.split())
         for start in range(len(words) - 49):
-            assert holders.setdefault(hash(words[start : start + 50]), row["doc_id"]) == row["doc_id"]
+            holder = holders.setdefault(hash(words[start : start + 50]), row["doc_id"])
+            assert holder == row["doc_id"]
     assert 0.3 < sum(not row.has_repeats for row in found.values()) / len(found) < 0.9
 
 
@@ -82,7 +83,7 @@ def test_paragraphs_and_a_rank_of_the_callers_own(spark):
 
 def test_null_and_repeated_ids_extra_columns_and_no_rows(spark):
     line = prose(0, 9)
-    docs = with_clashing_columns(document_rows(spark, [(None, line), (1, line), (1, line), (2, line)]))
+    docs = with_clashing_columns(document_rows(spark, [(n, line) for n in (None, 1, 1, 2)]))
     found = remove_repeats(docs.withColumn("removed_chars", F.lit("stale")))
     assert found.columns == [*docs.columns, "removed_spans", "removed_chars"]
     assert by_id(found, "text") == {1: line, 2: ""}

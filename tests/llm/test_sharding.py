@@ -75,7 +75,7 @@ def test_fewer_rows_than_shards(spark, tmp_path, count):
 
 
 def test_a_range_in_either_dimension_skips_most_files(spark, tmp_path):
-    grid = spark.range(1024).selectExpr("id AS doc_id", "'' AS text", "id % 32 AS x", "id div 32 AS y")
+    grid = spark.range(1024).selectExpr("id AS doc_id", "id % 32 AS x", "id div 32 AS y")
     assert write_shards(grid, str(tmp_path), ["x", "y"], 16).count() == 16
     for name in ("x", "y"):
         assert matching_files(spark, str(tmp_path), {name: (8, 11)}).count() == 4

@@ -53,9 +53,8 @@ def test_unusable_and_repeated_rows_and_too_few_candidates(spark):
 @settings(max_examples=200, deadline=None)
 @given(st.data(), st.integers(1, 40), st.integers(1, 4), st.integers(1, 6))
 def test_sorted_lists_give_the_best_rows(data, count, width, k):
-    items, weights = (
-        data.draw(arrays(np.int64, (rows, width), elements=st.integers(-4, 4))) for rows in (count, 3)
-    )
+    small = st.integers(-4, 4)
+    items, weights = (data.draw(arrays(np.int64, (n, width), elements=small)) for n in (count, 3))
     rows, _ = SortedLists(items).search(weights, k)
     assert (rows[:, :count] == np.argsort(-weights @ items.T, kind="stable")[:, :k]).all()
 
