@@ -100,9 +100,10 @@ def remove_repeats(
         remains = (gone and _without(text.as_py(), gone) for text, gone in pairs)
         return pa.array(remains, pa.string())
 
-    # Only the texts that lose something are sent through Python.
+    # Only the texts that lose something are sent through Python. Calling that nondeterministic
+    # keeps a later filter on the text from doing it a second time, in a second worker.
     affected = F.when(F.isnotnull("spans"), F.make_valid_utf8(F.col("row.text")))
-    text = F.coalesce(cut(affected, "spans"), "row.text")
+    text = F.coalesce(cut.asNondeterministic()(affected, "spans"), "row.text")
     return joined.withColumn("row", F.col("row").withField("text", text)).select(
         "row.*",
         F.coalesce("spans", F.array()).alias("removed_spans"),
@@ -120,40 +121,43 @@ def _later_units(rows: DataFrame, rule: RepeatRule) -> DataFrame:
     """`doc_id`, `start` and `end` of each unit that is not the earliest with its digest."""
 
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 8 << 20):
-            batch = batch.sort_by([("rank", "ascending"), ("doc_id", "ascending")])
-            digests, starts, ends = zip(*map(rule.units, batch["text"].to_pylist()), strict=True)
-            owner = np.repeat(np.arange(len(batch)), [len(part) for part in digests])
-            joined = b"".join(b"".join(part) for part in digests)
-            high, low = np.frombuffer(joined, np.int64).reshape(-1, 2).T
-            is_later = np.ones(len(owner), bool)
-            is_later[np.unique(np.frombuffer(joined, "V16"), return_index=True)[1]] = False
-            yield pa.record_batch(
-                {
-                    "high": high,
-                    "low": low,
-                    "is_later": is_later,
-                    "rank": batch["rank"].take(owner),
-                    "doc_id": batch["doc_id"].take(owner),
-                    "start": pa.array(starts, pa.list_(pa.int32())).flatten(),
-                    "end": pa.array(ends, pa.list_(pa.int32())).flatten(),
-                }
-            )
-
-    units = rows.mapInArrow(
+        return (_unit_rows(batch, rule) for batch in small_batches(batches, 8 << 20))
+
+    # In this order a batch meets earlier places first, and a repeated task forms the same batches.
+    order = [F.asc_nulls_last("rank"), F.col("doc_id")]
+    units = rows.sortWithinPartitions(order).mapInArrow(
         digested,
         "high bigint, low bigint, is_later boolean, rank double, doc_id bigint, start int, end int",
     )
     # A unit that its own batch has already outranked needs no rivals and is salted away from them.
     # However often a line recurs, its group thus gets one row per batch.
     salted = F.when(F.col("is_later"), F.xxhash64("doc_id", "start")).otherwise(F.col("high"))
-    earliest_first = Window.partitionBy("high", "low").orderBy(
-        F.asc_nulls_last("rank"), "doc_id", "start"
-    )
+    earliest_first = Window.partitionBy("high", "low").orderBy(*order, "start")
     ranked = units.withColumn("high", salted).withColumn("n", F.row_number().over(earliest_first))
     return ranked.where("is_later OR n > 1").select("doc_id", "start", "end")
 
 
+def _unit_rows(batch: pa.RecordBatch, rule: RepeatRule) -> pa.RecordBatch:
+    """The units of some documents, each marked if an earlier one of them has the same digest."""
+    digests, starts, ends = zip(*map(rule.units, batch["text"].to_pylist()), strict=True)
+    owner = np.repeat(np.arange(len(batch)), [len(part) for part in digests])
+    joined = b"".join(b"".join(part) for part in digests)
+    high, low = np.frombuffer(joined, np.int64).reshape(-1, 2).T
+    is_later = np.ones(len(owner), bool)
+    is_later[np.unique(np.frombuffer(joined, "V16"), return_index=True)[1]] = False
+    return pa.record_batch(
+        {
+            "high": high,
+            "low": low,
+            "is_later": is_later,
+            "rank": batch["rank"].take(owner),
+            "doc_id": batch["doc_id"].take(owner),
+            "start": pa.array(starts, pa.list_(pa.int32())).flatten(),
+            "end": pa.array(ends, pa.list_(pa.int32())).flatten(),
+        }
+    )
+
+
 def _merged_spans(units: DataFrame) -> DataFrame:
     """Per document, the ascending `spans` that overlapping units form, and their `chars`."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")

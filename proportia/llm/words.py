@@ -89,6 +89,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterato
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), text_bytes):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 class WordSequences:
