@@ -40,7 +40,8 @@ def segment_words(
         F.struct("stop", "start", "id", "cost").alias("edge"),
         *[F.when(stop == 1, F.col(name)).alias(name) for name in carry],
     )
-    lattices = edges.groupBy(*keys, "word").agg(
+    # Collecting sorts by the first bytes of the first key, and words differ there most often.
+    lattices = edges.groupBy("word", *keys).agg(
         F.sort_array(F.collect_list("edge")).alias("edges"),
         *[F.first(name, ignorenulls=True).alias(name) for name in carry],
     )
@@ -114,8 +115,9 @@ def _ids_between(cuts: Column, model: PieceModel) -> Column:
     """The ids of the edges that run from one set bit of `cuts` to the next."""
 
     def is_taken(edge: Column) -> Column:
-        first, last = _bit(edge.start), _bit(edge.stop)
-        return cuts.bitwiseAND(last - first + last) == first + last
+        ends_at_cut = F.getbit(cuts, edge.stop).cast("boolean")
+        first = _bit(edge.start)
+        return ends_at_cut & (cuts.bitwiseAND(_bit(edge.stop) - first) == first)
 
     def spelled(edge: Column) -> Column:
         return F.when(F.isnull(edge.id), _fallback(model, edge)).otherwise(F.array(edge.id))

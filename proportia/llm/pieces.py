@@ -18,10 +18,17 @@ from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from proportia.functions.columns import ColumnOrName, as_column
-from proportia.llm.corpus import block_count, in_blocks, open_block
+from proportia.llm.corpus import block_count, in_blocks, open_block, task_count
 from proportia.llm.lattice import segment_words
 from proportia.llm.piece_model import LATTICE_BYTES, SPACE_MARK, PieceModel
-from proportia.llm.words import WordSequences, offsets, portions, run_offsets, word_hashes
+from proportia.llm.words import (
+    WordSequences,
+    offsets,
+    portions,
+    release_memory,
+    run_offsets,
+    word_hashes,
+)
 
 # So many blocks share one set of buckets. This salts the words that occur everywhere: a word has at
 # most this many askers in a bucket, and a bucket does not grow with the corpus.
@@ -44,36 +51,35 @@ def encode_pieces(
     lattice, and is cut by the `sentencepiece` library instead, with the same result.
     """
     count = block_count(docs, block_bytes)
-    blocks, splitter, decoder = in_blocks(docs, count, keep), _Splitter(model), _Decoder(model)
+    blocks, splitter = in_blocks(docs, count, keep), _Splitter(model)
+    decoder = _Decoder(model) if verify else None
 
     def ask(block: pa.Table) -> pa.Table:
-        return _BlockWords(block, splitter).questions()
+        questions = _BlockWords(block, splitter).questions()
+        release_memory()
+        return questions
 
     def spell(block: pa.Table, answers: pa.Table) -> pa.Table:
-        words = _BlockWords(block, splitter)
-        ids = words.piece_ids(answers["answers"])
-        encoded = words.rows.append_column("piece_ids", ids)
-        if not verify:
-            return encoded
-        decoded = (text for chunk in ids.chunks for text in decoder.spelled(chunk))
-        return encoded.append_column("round_trips", [list(map(bytes.__eq__, decoded, words.texts))])
+        encoded = _BlockWords(block, splitter).encoded(answers["answers"], decoder)
+        release_memory()
+        return encoded
 
     questions = blocks.groupBy("block").applyInArrow(
         ask, "bucket int, block int, first_slot int, words string"
     )
     each_word = F.posexplode(F.split("words", SPACE_MARK)).alias("place", "word")
-    asked = questions.repartition(4 * count, "bucket").select("*", each_word)
+    asked = questions.repartition(task_count(4 * count), "bucket").select("*", each_word)
     asker = F.struct("block", (F.col("first_slot") + F.col("place")).alias("slot"))
-    words = asked.groupBy("bucket", "word").agg(F.collect_list(asker).alias("askers"))
+    words = asked.groupBy("word", "bucket").agg(F.collect_list(asker).alias("askers"))
     solved = segment_words(words, model, keys=["bucket"], carry=["askers"])
     # An answer is the word's slot in its block, made negative to stand out, and then its ids.
     answer = F.array_prepend("ids", -1 - F.col("slot"))
     answers = (
         solved.select("bucket", "ids", F.inline("askers"))
-        .groupBy("bucket", "block")
+        .groupBy("block", "bucket")
         .agg(F.flatten(F.collect_list(answer)).alias("answers"))
         .select(F.col("block").alias("asker"), "answers")
-        .repartitionById(count, "asker")
+        .repartitionById(task_count(count), "asker")
     )
     added = StructType.fromDDL("piece_ids array<int>" + ", round_trips boolean" * verify)
     schema = StructType([*blocks.drop("block", "packed").schema, *added])
@@ -107,10 +113,10 @@ class _Splitter:
 
     def split(self, texts: list[bytes]) -> WordSequences:
         """The normalised texts, cut wherever no piece can span two bytes."""
-        if self._normalizer is None:
-            return WordSequences([text and self._prefix + text for text in texts], self._cuts)
-        normalize = SentencePieceProcessor(model_proto=self._normalizer).normalize
-        plain = [text and normalize(text).replace(SPACE_MARK.encode(), b" ") for text in texts]
+        normalize, mark = self._prefix.__add__, SPACE_MARK.encode()
+        if self._normalizer is not None:
+            normalize = SentencePieceProcessor(model_proto=self._normalizer).normalize
+        plain = [text and normalize(text).replace(mark, b" ") for text in texts]
         return WordSequences(plain, self._cuts)
 
     def encode(self, words: np.ndarray) -> pa.ListArray:
@@ -131,6 +137,7 @@ class _BlockWords:
         self.number, self.splitter = block["block"][0].as_py(), splitter
         self.rows, self.texts = open_block(block)
         self.sequences = splitter.split(self.texts)
+        release_memory()
         sizes = pc.binary_length(self.sequences.words).to_numpy()
         has_lattice = (sizes > 0) & (sizes <= LATTICE_BYTES)
         self.words = self.sequences.words.to_numpy(zero_copy_only=False)
@@ -153,8 +160,16 @@ class _BlockWords:
             }
         )
 
-    def piece_ids(self, answers: pa.ChunkedArray) -> pa.ChunkedArray:
-        """The ids of each of the block's rows."""
+    def encoded(self, answers: pa.ChunkedArray, decoder: "_Decoder | None") -> pa.Table:
+        """The block's rows with their `piece_ids` and, given a decoder, `round_trips`."""
+        ids = self._piece_ids(answers)
+        rows = self.rows.append_column("piece_ids", ids)
+        if decoder is None:
+            return rows
+        decoded = (text for chunk in ids.chunks for text in decoder.spelled(chunk))
+        return rows.append_column("round_trips", [list(map(bytes.__eq__, decoded, self.texts))])
+
+    def _piece_ids(self, answers: pa.ChunkedArray) -> pa.ChunkedArray:
         flat = pc.list_flatten(answers).to_numpy()
         marks = np.flatnonzero(flat < 0)
         lengths = np.diff(marks, append=len(flat)) - 1
