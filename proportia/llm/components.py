@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proportia.operators.joins import attach_left
+from proportia.operators.joins import Lookup
 from proportia.runtime import materialize, materialize_observing, size_limit
 
 LINKS = "node bigint, root bigint"
@@ -20,21 +20,25 @@ _LINKS_PER_TILE_ROW = 16
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` with the least node that `links` connect it to as `root`, if that is another.
 
-    In a round, every task joins its share of the links into stars, and every link then skips ahead
-    to its root's own root. Both keep what is connected and shorten long paths geometrically. Links
-    are dealt by their greater end, so the centre of a huge star is spread over all tasks.
+    In a step, every task joins its share of the links into stars, and every link then skips ahead
+    to its root's own root. Both keep what is connected and shorten long paths geometrically. The
+    first step takes the links as they lie. Later ones deal them by their greater end, so the centre
+    of a huge star is spread over all tasks.
     """
     per_task = _LINKS_PER_TILE_ROW * size_limit(links.sparkSession, "tileRows")
-    links, seen = materialize_observing(links.distinct(), n=F.count("*"))
+    links, seen = materialize_observing(links, n=F.count("*"))
     tasks = max(1, math.ceil(seen["n"] / per_task))
+    links = links.coalesce(tasks)
     while True:
-        stars = materialize(links.repartition(tasks, "node").mapInArrow(_stars, LINKS))
-        # Finished when no node has two roots, counting a root as its own.
-        roles = stars.union(stars.select("root", "root")).groupBy("node")
-        if not roles.agg((F.min("root") < F.max("root")).alias("torn")).where("torn").count():
+        stars = materialize(links.mapInArrow(_stars, LINKS))
+        roles = stars.union(stars.selectExpr("root", "NULL")).toDF("root", "above").groupBy("root")
+        # The stars are final once no leaf is listed twice or is also a centre.
+        unfinished = roles.agg(F.min("above").alias("above"), F.count("*").alias("roles"))
+        unfinished = Lookup(unfinished.where("above IS NOT NULL AND roles > 1"), n=F.count("*"))
+        if not unfinished.metrics["n"]:
             return stars
-        above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        links = attach_left(stars, above, ["root"]).selectExpr("node", "nvl(above, root) AS root")
+        skipping = unfinished.join(stars, ["root"], "left")
+        links = skipping.selectExpr("node", "nvl(above, root) AS root").repartition(tasks, "node")
 
 
 def root_of(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proportia.llm.components import LINKS, connected_components, root_of
+from proportia.llm.words import release_memory
 from proportia.operators.joins import Lookup, attach_inner
 from proportia.runtime import materialize, materialize_observing
 
@@ -35,20 +36,22 @@ def link_groups(
     total = F.sum("weight")
     tiles = F.when(total > tile_weight, F.ceil(2 * total / tile_weight)).otherwise(1).alias("tiles")
     groups = members.groupBy("group").agg(F.count("*").alias("size"), tiles).where("size > 1")
-    members, place = attach_inner(members, groups, ["group"]), F.struct("size", "group", "tiles")
+    groups = Lookup(groups, members=F.zeroifnull(F.sum("size")))
+    members, place = groups.join(members, ["group"]), F.struct("size", "group", "tiles")
     largest_and_any = F.array(F.max(place), F.max_by(place, F.xxhash64("node", "group")))
     chosen = members.groupBy("node").agg(F.array_distinct(largest_and_any).alias("places"))
-    chosen = materialize(chosen.select("node", F.inline("places")))
+    chosen, seen = materialize_observing(
+        chosen.select("node", F.inline("places")), undivided=F.count_if(F.col("tiles") == 1)
+    )
     draws = F.explode(F.array_distinct(F.array(_drawn("tiles", 0), _drawn("tiles", 1))))
     seats = chosen.select("group", draws.alias("tile"), "node", F.col("node").alias("root"))
     components = connected_components(_tile_links(seats, payloads, matcher))
 
     # A group is settled if all of its members sat in one tile.
-    settled = chosen.groupBy("group", "size", "tiles").count().where("count = size AND tiles = 1")
-    unsettled = root_of(members.join(settled, "group", "left_anti"), "node", components)
-    known, seen = materialize_observing(unsettled, n=F.count("*"))
-    if not seen["n"]:
+    if seen["undivided"] == groups.metrics["members"]:
         return components
+    settled = chosen.groupBy("group", "size", "tiles").count().where("count = size AND tiles = 1")
+    known = materialize(root_of(members.join(settled, "group", "left_anti"), "node", components))
     parts = known.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     lanes = F.ceil(2 * (F.sum("weight") - F.max("weight")) / tile_weight).alias("lanes")
     largest = F.max_by("root", F.struct("weight", "root")).alias("largest")
@@ -89,6 +92,7 @@ def _tile_links(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
                 yield _link_batch(links)
                 links = set()
         yield _link_batch(links)
+        release_memory()
 
     seated = attach_inner(payloads, seats, ["node"]).select("group", "tile", "root", "payload")
     tiles = seated.repartition("group", "tile").sortWithinPartitions("group", "tile", "root")

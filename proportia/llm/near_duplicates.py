@@ -10,6 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from proportia.llm.words import as_bytes, offsets, shingle_set, small_batches, w
 from proportia.operators.joins import Lookup
 from proportia.runtime import materialize
 
-# A tile holds at most about this many shingles for each row that it may hold.
-_SHINGLES_PER_TILE_ROW = 1024
+# A tile holds at most about this many bytes of text for each row that it may hold.
+_BYTES_PER_TILE_ROW = 8192
 
 
 def near_duplicate_groups(
@@ -54,13 +55,13 @@ def near_duplicate_groups(
 
     near = hamming_components(distinct.select("node", "signature"), scheme, tile_rows)
     neighbours = near.union(near.select("root", "root").distinct())
-    weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_TILE_ROW)).alias("weight")
+    weight = F.greatest("n_bytes", F.lit(_BYTES_PER_TILE_ROW)).alias("weight")
     members = neighbours.join(distinct, "node").select(F.col("root").alias("group"), "node", weight)
     components = link_groups(
         materialize(members),
         docs.select(F.col("doc_id").alias("node"), whole_text().cast("binary").alias("payload")),
         _exact_matcher(Fraction(str(similarity)), shingle_words),
-        tile_rows * _SHINGLES_PER_TILE_ROW,
+        tile_rows * _BYTES_PER_TILE_ROW,
     )
     return root_of(sketches, "node", components).selectExpr(
         "doc_id", "n_shingles", "root AS component_id", "doc_id = root AS kept"
@@ -84,13 +85,15 @@ def _sketches(rows: DataFrame, shingle_words: int, scheme: SignatureScheme) -> D
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
+                    "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
                     "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                     "signature": list(scheme.sign(sets)),
                 }
             )
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>"
+    sizes = "n_bytes bigint, n_shingles bigint"
+    schema = f"doc_id bigint, {sizes}, digest binary, signature array<bigint>"
     return rows.mapInArrow(sketch, schema)
 
 

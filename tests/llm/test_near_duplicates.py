@@ -105,10 +105,12 @@ def test_components_of_a_long_path_and_a_large_star_over_many_tasks(spark):
     path = random.Random(1).sample(range(-50, 50), 100)
     links = [*pairwise(path), *((n, 500) for n in range(400, 700)), (900, 901), (901, 900)]
     with settings(spark, {"spark.proportia.tileRows": 8}):
-        assert_rows(connected_components(small_table(spark, links, LINKS)), roots_of(links))
+        scattered = small_table(spark, links, LINKS).repartition(8)
+        assert_rows(connected_components(scattered), roots_of(links))
 
 
 def test_two_centres_that_many_tasks_join_are_listed_once(spark):
     links = [(leaf, centre) for leaf in range(10, 200) for centre in (0, 1)]
     with settings(spark, {"spark.proportia.tileRows": 4}):
-        assert_rows(connected_components(small_table(spark, links, LINKS)), roots_of(links))
+        scattered = small_table(spark, links, LINKS).repartition(8)
+        assert_rows(connected_components(scattered), roots_of(links))
