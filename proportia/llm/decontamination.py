@@ -197,7 +197,8 @@ class _Finder:
         fingerprints, self.origins = defaultdict(list), defaultdict(list)
         for number, (item_id, words, common) in enumerate(items):
             hashes = np.array(words, np.int64).view(np.uint64)
-            self.items.append((item_id, hashes, dict(common or ())))
+            wanted = set(self._shingles(hashes).tolist())
+            self.items.append((item_id, len(hashes), wanted, dict(common or ())))
             size = rule.window_for(len(hashes))
             fingerprints[size].append(window_simhashes(vote_totals(hashes), size))
             self.origins[size] += [(number, at) for at in range(len(hashes) - size + 1)]
@@ -209,17 +210,20 @@ class _Finder:
     def find(self, documents: list[bytes]) -> Iterator[tuple]:
         """Row, item id, first word, length and similarity of each confirmed place."""
         hashes, borders = hashed_texts(documents)
-        for row, number, start in self._proposals(hashes, borders.tolist()):
-            item_id, words, holders = self.items[number]
-            first, end = max(start, borders[row]), min(start + len(words), borders[row + 1])
-            wanted, found = self._shingles(words), self._shingles(hashes[first:end])
+        shingles, borders = self._shingles(hashes), borders.tolist()
+        for row, number, start in self._proposals(hashes, borders):
+            item_id, length, wanted, holders = self.items[number]
+            first, end = max(start, borders[row]), min(start + length, borders[row + 1])
+            found = set(shingles[first : end - self.rule.shingle_words + 1].tolist())
+            if wanted.isdisjoint(found):
+                continue
             shared = math.fsum(1 / holders.get(shingle, 1) for shingle in wanted & found)
             either = math.fsum(1 / holders.get(shingle, 1) for shingle in wanted | found)
             if shared >= self.rule.similarity * either:
                 yield row, item_id, first - borders[row], end - first, shared / either
 
-    def _shingles(self, hashes: np.ndarray) -> set[int]:
-        return set(ngram_hashes(hashes, self.rule.shingle_words).view(np.int64).tolist())
+    def _shingles(self, hashes: np.ndarray) -> np.ndarray:
+        return ngram_hashes(hashes, self.rule.shingle_words).view(np.int64)
 
     def _proposals(self, hashes: np.ndarray, borders: list[int]) -> set[tuple[int, int, int]]:
         """Row, item and the word at which the item would start, for all near windows."""
