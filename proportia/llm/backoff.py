@@ -14,7 +14,6 @@ one entry per block to its bucket.
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proportia.llm.corpus import block_count, in_blocks, open_block
+from proportia.llm.corpus import block_count, in_blocks, open_block, task_count
 from proportia.llm.words import cut_bytes, hashed_texts, ngram_hashes, offsets, run_offsets
 
-# Inside its bucket an n-gram is known by this many further bytes of its hash. Buckets hold about a
-# million n-grams whatever the corpus, so one lookup in a million meets another n-gram's count.
+# Inside its bucket an n-gram is known by this many further bytes of its hash. A bucket holds about
+# as many n-grams as a block has words, by default a million, whatever the corpus. So one lookup
+# in a million meets another n-gram's count.
 _GRAM_BYTES = 5
 _LEAST_BUCKETS = 512
-_GRAMS_PER_BUCKET = 1 << 20
-_TEXT_BYTES_PER_WORD = 6
 
 # Counts below this take one byte; the others are listed beside the bytes.
 _LARGE = 255
@@ -53,25 +51,28 @@ def score_documents(
     Returns `doc_id`, `n_words`, `n_unseen` (words never counted), `n_backed_off` (words that took a
     discount), the summed natural `log_score`, and `perplexity`, which is null without words. Null
     and repeated ids pass through, and repeated rows count for each other like any copies.
+
+    A task needs about 30 times `block_bytes` of memory. Rows stay well packed while a block has far
+    more words than there are blocks, so beyond a terabyte take the largest blocks that fit.
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("order is at least 1, and discount is above 0 and at most 1")
-    sources = [docs] if corpus is None else [docs, corpus]
+    is_own_corpus = corpus is None
+    sources = [docs] if is_own_corpus else [docs, corpus]
     sizes = [block_count(source, block_bytes) for source in sources]
-    grams = max(sizes) * block_bytes // _TEXT_BYTES_PER_WORD * order
-    buckets = max(_LEAST_BUCKETS, grams // _GRAMS_PER_BUCKET)
+    buckets = max(_LEAST_BUCKETS, order * max(sizes))
 
     def explode(block: pa.Table) -> pa.Table:
         return _Block(block, order, buckets).exploded()
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Block(block, order, buckets).scored(answers, discount, corpus is None)
+        return _Block(block, order, buckets).scored(answers, discount, is_own_corpus)
 
     blocks = [in_blocks(source, size) for source, size in zip(sources, sizes, strict=True)]
     exploded = [
         side.groupBy("block")
         .applyInArrow(explode, f"bucket int, asker int, size int, grams binary, {_COUNTS}")
-        .repartition(max(sizes), "bucket")
+        .repartitionById(task_count(max(sizes)), "bucket")
         for side in blocks
     ]
     asked = exploded[0].toDF(*(f"asked_{name}" for name in exploded[0].columns))
@@ -80,6 +81,7 @@ def score_documents(
         .groupBy("bucket")
         .cogroup(asked.groupBy("asked_bucket"))
         .applyInArrow(_count_and_join, f"bucket int, asker int, size int, {_COUNTS}")
+        .repartitionById(task_count(sizes[0]), "asker")
     )
     schema = "doc_id bigint, n_words bigint, n_unseen bigint, n_backed_off bigint, log_score double"
     answered = blocks[0].groupBy("block").cogroup(answers.groupBy("asker"))
