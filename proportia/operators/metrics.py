@@ -106,7 +106,7 @@ def report_from_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     averages = {
         "macro": {name: F.avg(name) for name in _MEASURES},
         "weighted": {name: share(F.expr(f"sum({name} * support)"), support) for name in _MEASURES},
-        "accuracy": dict.fromkeys(_MEASURES, correct / support),
+        "accuracy": dict.fromkeys(_MEASURES, share(correct, support)),
     }
     summaries = [
         record(row_kind=F.lit(kind), class_label=F.lit(""), **measures, support=support)
