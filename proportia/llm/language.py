@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proportia.functions.columns import ColumnOrName, as_column, constant, let
@@ -83,14 +83,14 @@ def _trigram_cells(documents: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.
 def fit_text_model(labelled: DataFrame, rows_per_language: int = 1000) -> TextModel:
     """Learn from whole texts whose `lang` is known.
 
-    The sample is bounded: of each language the `rows_per_language` distinct texts of least hash.
-    A null or empty text or label teaches nothing; without any rows, only `UNDETERMINED` is known.
+    The sample is bounded: a language's texts are hashed into `rows_per_language` slots, and each
+    slot gives the text of least hash. A null or empty text or label teaches nothing; without any
+    rows, only `UNDETERMINED` is known.
     """
     rows = labelled.where(~F.col("lang").isin("", UNDETERMINED)).select("lang", whole_text())
     rows = rows.where("text != ''").withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw").distinct().withColumn("place", place)
-    drawn = drawn.where(F.col("place") <= rows_per_language)
+    slot = F.pmod("draw", F.lit(rows_per_language)).alias("slot")
+    drawn = rows.groupBy("lang", slot).agg(F.min("draw").alias("draw"))
     sample = Lookup(drawn).join(rows, ["lang", "draw"], "left_semi").distinct()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
