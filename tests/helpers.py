@@ -10,6 +10,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -117,7 +118,13 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     yield work
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
-        stage = context.statusStore().lastStageAttempt(number)
+        try:
+            stage = context.statusStore().lastStageAttempt(number)
+        except Py4JJavaError as fault:
+            # A long session forgets skipped stages first, and those did no work.
+            if "NoSuchElementException" not in str(fault):
+                raise
+            continue
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.shuffled_bytes += stage.shuffleWriteBytes()
         work.rows_read += stage.inputRecords()
