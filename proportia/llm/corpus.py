@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from proportia.operators.counting import duplicate_keys
 from proportia.operators.joins import Lookup
-from proportia.runtime import core_count, spread
+from proportia.runtime import core_count, materialize, spread
 from proportia.sources.tables import locate_table, read_checked
 
 TABLES = {
@@ -48,17 +48,31 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return spread(docs.select(F.col("doc_id").cast("bigint"), whole_text(), *more))
 
 
+def shared_ids(df: DataFrame, key: str = "doc_id") -> Lookup:
+    """The ids that several rows have, from a pass over the ids alone, counted as metric `n`."""
+    return Lookup(duplicate_keys(df.select(key), [key]).select(key), n=F.count("*"))
+
+
 def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep that of least `content`.
 
-    A table whose ids are unique, which a pass over the ids alone tells, is not shuffled.
+    Only the rows that share an id are shuffled, unless those ids are too many to broadcast. The
+    choice among them is stored, so it is made once however often the result is read.
     """
     named = df.where(F.col(key).isNotNull())
-    if not duplicate_keys(named.select(key), [key]).count():
+    shared = shared_ids(named, key)
+    if not shared.metrics["n"]:
         return named
+
+    def chosen(rivals: DataFrame) -> DataFrame:
+        least = F.min_by("row", F.struct(content, F.col("row").cast("string")))
+        return materialize(rivals.groupBy(key).agg(least.alias("row")).select("row.*"))
+
     rows = named.select(key, content, F.struct("*").alias("row"))
-    order = F.struct(content, F.col("row").cast("string"))
-    return rows.groupBy(key).agg(F.min_by("row", order).alias("row")).select("row.*")
+    if not shared.is_small:
+        return chosen(rows)
+    alone = shared.join(rows, [key], "left_anti").select("row.*")
+    return alone.union(chosen(shared.join(rows, [key], "left_semi")))
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
