@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proportia.functions.columns import all_of, borders_reached, constant, quoted
+from proportia.llm.corpus import shared_ids
 from proportia.llm.hilbert import hilbert_index, rank_cell
 from proportia.operators.joins import Lookup
 from proportia.operators.ordering import SlicedWindow
-from proportia.runtime import concurrently, size_limit
+from proportia.runtime import concurrently, materialize, size_limit
 from proportia.sources.filesystem import children
 
-_KEY = "struct<curve_index: bigint, doc_id: bigint>"
+_KEY = "struct<curve_index: bigint, doc_id: bigint, slot: bigint>"
 
 
 def stored_size() -> Column:
@@ -38,19 +39,20 @@ def write_shards(
 
     The order, with ties by `doc_id`, is cut into `shards` runs. With `balance="rows"` their counts
     are at most one apart; with `"bytes"` their sizes are within one document of the mean. Nulls
-    are lowest in every dimension. Rows equal in id and curve index stay together, which may
-    unsettle the balance by their number. Columns `curve_index`, `shard` and `slot` are replaced.
+    are lowest in every dimension. Rows equal in id and curve index come in any order and are cut
+    like all others, however many they are. Columns `curve_index`, `shard` and `slot` are replaced.
     """
     if balance not in ("rows", "bytes") or shards < 1:
         raise ValueError("balance is 'rows' or 'bytes', and there is at least one shard")
     spark, columns = docs.sparkSession, [F.col(quoted(name)) for name in dimensions]
     cells = concurrently(spark, *[partial(rank_cell, docs, column, bits) for column in columns])
-    placed = docs.withColumn("curve_index", hilbert_index(cells, bits)).drop("slot")
-    key = F.struct("curve_index", "doc_id").cast(_KEY)
+    placed = _told_apart(docs).withColumn("curve_index", hilbert_index(cells, bits))
+    order = ["curve_index", "doc_id", "slot"]
+    key = F.struct(*order).cast(_KEY)
     weight = stored_size() if balance == "bytes" else F.lit(1)
     shard = _shard_of(key, placed.select(key.alias("key"), weight.alias("weight")), shards)
 
-    runs = placed.repartitionByRange("curve_index", "doc_id").withColumn("shard", shard)
+    runs = placed.repartitionByRange(*order).withColumn("shard", shard).drop("slot")
     runs.sortWithinPartitions("shard", "curve_index", "doc_id").write.parquet(
         f"{folder}/rows", partitionBy="shard", compression="zstd"
     )
@@ -60,17 +62,19 @@ def write_shards(
     def extremes(pick) -> Column:
         return F.struct(*[pick(F.col(quoted(name))).alias(name) for name in dimensions])
 
+    place = F.struct("curve_index", "doc_id")
     files = (
         spark.read.parquet(f"{folder}/rows")
         .groupBy("shard", F.col("_metadata.file_name").alias("file_name"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.min(key).alias("first_key"),
+            F.min(place).alias("first"),
+            F.max(place).alias("last"),
             extremes(F.min).alias("least"),
             extremes(F.max).alias("greatest"),
         )
     )
-    window = SlicedWindow(["shard"], "first_key")
+    window = SlicedWindow(["shard"], F.struct("first", "last", "file_name"))
     manifest = window.running_totals(window.slice(files), ["n_rows"]).selectExpr(
         "shard", "file_name", "n_rows_so_far - n_rows AS first_slot", "n_rows", "least", "greatest"
     )
@@ -78,11 +82,24 @@ def write_shards(
     return spark.read.parquet(f"{folder}/manifest")
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """Add a provisional `slot` that differs between rows whose ids are equal or null.
+
+    Only those rows are numbered, and they are stored so that a repeated task sees the same numbers.
+    """
+    rows = docs.select(F.zeroifnull("doc_id").alias("doc_id"), F.struct("*").alias("row"))
+    shared = shared_ids(rows)
+    if not shared.metrics["n"]:
+        return docs.withColumn("slot", F.lit(0))
+    alone = shared.join(rows, ["doc_id"], "left_anti").select("row.*").withColumn("slot", F.lit(0))
+    others = shared.join(rows, ["doc_id"], "left_semi").select("row.*")
+    return alone.union(materialize(others.withColumn("slot", F.monotonically_increasing_id())))
+
+
 def _shard_of(key: Column, weights: DataFrame, shards: int) -> Column:
     """Cut the narrow table of keys and weights, so that the texts need only their one sort."""
     window = SlicedWindow([], "key")
-    distinct = weights.groupBy("key").agg(F.sum("weight").alias("weight"))
-    totals = window.running_totals(window.slice(distinct), ["weight"])
+    totals = window.running_totals(window.slice(materialize(weights)), ["weight"])
     middle = "cast(2 * weight_so_far - weight AS decimal(28))"
     number = F.expr(f"int({middle} * {shards} div (2 * weight_total))")
     firsts = sorted(totals.groupBy(number).agg(F.min("key")).collect())

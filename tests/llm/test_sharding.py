@@ -13,7 +13,7 @@ from proportia.llm.jobs import SHARD_DIMENSIONS, curve_shards
 from proportia.llm.sharding import matching_files, read_shards, write_shards
 from proportia.runtime import small_table
 from tests.helpers import stored_records
-from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, with_clashing_columns
+from tests.llm.corpora import AWKWARD_TEXTS, by_id, document_rows, documents, with_clashing_columns
 
 
 def assert_gapless(rows) -> Counter:
@@ -67,6 +67,15 @@ def test_awkward_rows_are_balanced_by_bytes_in_curve_order(spark, tmp_path, as_i
     assert len(sizes) == 4 and all(abs(size - sizes.total() / 4) <= 9001 for size in sizes.values())
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_copies_of_one_row_are_cut_like_any_others(spark, tmp_path, hot_id):
+    pairs = [*((n, "x" * n) for n in range(60)), *[(hot_id, "copy")] * 45]
+    write_shards(document_rows(spark, pairs), str(tmp_path), ["n_chars"], 8)
+    found = read_shards(spark, str(tmp_path)).collect()
+    assert sorted(assert_gapless(found).values()) == [13] * 7 + [14]
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(pairs)
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, tmp_path, count):
     write_shards(documents(spark, ["same"] * count), str(tmp_path), ["n_chars"], 8)
