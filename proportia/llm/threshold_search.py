@@ -2,9 +2,13 @@
 
 The vectors are dealt into blocks and the queries into lanes, both of bounded size. A task holds one
 of each, sorts the block once per dimension, and reads those lists only as deep as each query needs.
+
+The blocks are searched in waves of growing size. A query takes its k-th score so far into the next
+wave as a floor, so it leaves later blocks sooner and reports only what may change its result.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +20,15 @@ from pyspark.sql.types import StructType
 
 from proportia.functions.numeric import is_finite
 from proportia.llm.corpus import one_row_per_id
-from proportia.runtime import materialize_observing
+from proportia.runtime import core_count, materialize, materialize_observing, small_table
 
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _NO_SCORE = np.iinfo(np.int64).min
 _QUERIES_AT_ONCE = 128
 
+# Each wave multiplies the blocks that have been searched by this.
+_WAVE_GROWTH = 8
+
 
 def quantized(vectors: DataFrame, column: str, scale: int) -> DataFrame:
     """`vec_id` and the integer `vector` of floor(scale * x).
@@ -51,8 +58,27 @@ def top_k(
         raise ValueError("k must be at least 1")
     queries, lanes = _dealt(queries, lane_rows, "lane")
     vectors, blocks = _dealt(vectors, block_rows, "block")
-    visits = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    offers = vectors.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    spark, every_lane = queries.sparkSession, F.sequence(F.lit(0), F.lit(lanes - 1))
+    best = _ranked(small_table(spark, [], _HITS), k)
+    for first, last in _waves(blocks, math.ceil(core_count(spark) / lanes)):
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        every_block = F.sequence(F.lit(first), F.lit(last))
+        visits = queries.join(floors, "vec_id", "left").withColumn("block", F.explode(every_block))
+        wave = vectors.where(F.col("block").between(first, last))
+        hits = _tile_hits(visits, wave.withColumn("lane", F.explode(every_lane)), k)
+        best = materialize(_ranked(hits.unionByName(best.drop("rank")), k))
+    return best
+
+
+def _waves(blocks: int, opening: int) -> Iterator[tuple[int, int]]:
+    """The first and last block of each wave, beginning with one of `opening` blocks."""
+    first, end = 0, opening
+    while first < blocks:
+        yield first, min(end, blocks) - 1
+        first, end = end, end * _WAVE_GROWTH
+
+
+def _tile_hits(visits: DataFrame, offers: DataFrame, k: int) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_HITS))
 
     def search(lane: pa.Table, block: pa.Table) -> pa.Table:
@@ -61,7 +87,10 @@ def top_k(
         return pa.table(_search_tile(lane, block.sort_by("vec_id"), k), schema)
 
     tile = ["block", "lane"]
-    hits = visits.groupBy(tile).cogroup(offers.groupBy(tile)).applyInArrow(search, _HITS)
+    return visits.groupBy(tile).cogroup(offers.groupBy(tile)).applyInArrow(search, _HITS)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -78,13 +107,12 @@ def _search_tile(lane: pa.Table, block: pa.Table, k: int) -> list[np.ndarray]:
     width = max(1, *(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (lane, block)))
     lists, weights = SortedLists(_matrix(block["vector"], width)), _matrix(lane["vector"], width)
     query_ids, vec_ids = lane["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+    floors = lane["floor"].fill_null(_NO_SCORE + 1).to_numpy()
+    parts = (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(weights), _QUERIES_AT_ONCE))
     # One more than k, since a query's own vector may be among them.
-    found = [
-        lists.search(weights[first : first + _QUERIES_AT_ONCE], k + 1)
-        for first in range(0, len(weights), _QUERIES_AT_ONCE)
-    ]
+    found = [lists.search(weights[part], k + 1, floors[part]) for part in parts]
     items, scores = (np.concatenate(side) for side in zip(*found, strict=True))
-    wanted = (scores > _NO_SCORE) & (vec_ids[items] != query_ids[:, None])
+    wanted = (scores >= floors[:, None]) & (vec_ids[items] != query_ids[:, None])
     return [query_ids[np.nonzero(wanted)[0]], vec_ids[items[wanted]], scores[wanted]]
 
 
@@ -104,17 +132,22 @@ class SortedLists:
         self.values = np.take_along_axis(items, self.order, axis=0)
         self.random_accesses = 0
 
-    def search(self, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, weights: np.ndarray, k: int, floors: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and scores of each query's best `k` items, ties to the lower row.
 
         The queries go down the lists together, from the top where a weight is positive and from
         the bottom where one is negative, and score each item when it is first seen. No unseen item
         can beat the weighted sum of the values at the current depth, so a query stops once its
         k-th score exceeds that threshold. An equal one would not do: it could win the tie.
+
+        A query also stops once its floor exceeds the threshold, and may miss items below its floor.
         """
         number_type = self._exact_type(weights)
         rows = np.zeros((len(weights), k), np.int64)
         scores = np.full((len(weights), k), _NO_SCORE)
+        needed = np.maximum(scores[:, -1], floors)
         seen, active, depth = np.zeros(len(self.items), bool), np.arange(len(weights)), 0
         while len(active) and not seen.all():
             asking, deeper = weights[active], min(2 * depth + k, len(self.items))
@@ -127,11 +160,14 @@ class SortedLists:
 
             offered = asking.astype(number_type) @ self.items[fresh].astype(number_type).T
             self.random_accesses += offered.size
-            rows[active], scores[active] = _best(
-                rows[active], scores[active], fresh, offered.astype(np.int64)
+            gains = offered.max(axis=1, initial=_NO_SCORE) >= needed[active]
+            gaining = active[gains]
+            rows[gaining], scores[gaining] = _best(
+                rows[gaining], scores[gaining], fresh, offered[gains].astype(np.int64)
             )
+            needed = np.maximum(needed, scores[:, -1])
             threshold = np.maximum(asking * self.values[-depth], asking * self.values[depth - 1])
-            active = active[scores[active, -1] <= threshold.sum(axis=1)]
+            active = active[needed[active] <= threshold.sum(axis=1)]
         return rows, scores
 
     def _exact_type(self, weights: np.ndarray) -> type:

@@ -41,6 +41,15 @@ def test_many_tiles_with_ties_and_a_third_of_copies(spark):
     assert_rows(found, brute_force({i: v for i, v in vectors.items() if i % 5 == 0}, vectors, 4))
 
 
+@pytest.mark.parametrize("k", [1, 40])
+def test_floors_carried_through_waves_lose_no_tie(spark, k):
+    matrix = np.random.default_rng(k).integers(-1, 2, (300, 3))
+    vectors = dict(enumerate(matrix.tolist()))
+    table = small_table(spark, vectors.items(), VECTORS)
+    found = top_k(table.where("vec_id % 20 = 0"), table, k, block_rows=3)
+    assert_rows(found, brute_force({i: v for i, v in vectors.items() if i % 20 == 0}, vectors, k))
+
+
 def test_unusable_and_repeated_rows_and_too_few_candidates(spark):
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (1, [2.0, 2.0]), (None, [1.0])]
     rows += [(2, None), (3, [1.0, None]), (4, [math.nan, 1.0]), (5, [-math.inf, 1.0])]
@@ -66,6 +75,16 @@ def test_the_threshold_stops_the_search_early():
     assert lists.random_accesses < 2000
 
 
+def test_a_floor_from_other_blocks_stops_it_sooner():
+    items = (np.random.default_rng(1).normal(size=(400_000, 4)) * 256).astype(np.int64)
+    weights = np.array([[200, -90, 40, 120]])
+    floor = np.sort(items @ weights[0])[-5]
+    alone, informed = SortedLists(items[:5000]), SortedLists(items[:5000])
+    (_, scores), (_, fewer) = alone.search(weights, 5), informed.search(weights, 5, floor)
+    assert scores[scores >= floor].tolist() == fewer[fewer >= floor].tolist()
+    assert informed.random_accesses < alone.random_accesses / 2
+
+
 def test_scores_beyond_doubles_are_exact_and_beyond_64_bits_refused():
     items = np.array([[2**30, 1], [2**30, 2], [2**30, 0]])
     rows, scores = SortedLists(items).search(np.array([[2**30, 1]]), 1)
