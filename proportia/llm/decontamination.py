@@ -29,6 +29,7 @@ from proportia.llm.words import (
     offsets,
     plain_words,
     portions,
+    run_offsets,
     shingle_set,
     small_batches,
     word_hashes,
@@ -42,6 +43,7 @@ _MATCHES = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, si
 _LONGEST_WINDOW = 255
 _WINDOW_GROWTH = 1.25
 _WINDOWS_AT_ONCE = 1 << 15
+_PAIRS_AT_ONCE = 1 << 18
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 
 
@@ -77,7 +79,8 @@ def find_leaks(
     Returns `doc_id`, `item_id`, `first_word` (from 0), `n_words` and `similarity`. Words are
     `words.plain_words`, so case, punctuation and spacing do not hide an item. Items with the same
     words are one, under the least id. Null items and those shorter than one shingle cannot be told
-    from ordinary text and match nothing. Rows that share a `doc_id` share their result.
+    from ordinary text and match nothing. Rows that share a `doc_id` share their result. Of equally
+    similar places the first wins, and then the longest.
 
     The documents are never shuffled. The benchmark goes to the tasks in parts of about
     `index_words` words, and the documents are scanned once for each part.
@@ -86,7 +89,8 @@ def find_leaks(
     parts, rows = max(1, math.ceil(words / index_words)), texts(docs)
     part = F.pmod(F.xxhash64("words"), F.lit(parts))
     scans = (_scan(rows, items.where(part == number), rule) for number in range(parts))
-    best = F.max_by(F.struct("*"), F.struct("similarity", -F.col("first_word"))).alias("best")
+    merit = F.struct("similarity", -F.col("first_word"), "n_words")
+    best = F.max_by(F.struct("*"), merit).alias("best")
     return reduce(DataFrame.union, scans).groupBy("doc_id", "item_id").agg(best).select("best.*")
 
 
@@ -171,22 +175,24 @@ class HammingIndex:
             sizes = np.bincount(keys, minlength=_BLOCK_VALUES)
             self.tables.append((sizes > 0, offsets(sizes).astype(np.int32), filed))
 
-    def near(self, probes: np.ndarray) -> set[tuple[int, int]]:
-        """All pairs of a probe's number and the number of a stored fingerprint near it."""
-        pairs = set()
+    def near(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions, the numbers of probes and of the stored fingerprints near them.
+
+        Every such pair comes at least once, and at most once for each block.
+        """
         blocks = probes.view(np.uint16).reshape(-1, _BLOCKS).T
         for block, (is_taken, starts, filed) in zip(blocks, self.tables, strict=True):
             hopeful = np.flatnonzero(is_taken[block])
             firsts = starts[block[hopeful]]
             sizes = starts[1:][block[hopeful]] - firsts
-            for rows in portions(sizes, 1 << 20):
+            for rows in portions(sizes, _PAIRS_AT_ONCE):
                 borders = offsets(sizes[rows])
                 shift = np.repeat(firsts[rows] - borders[:-1], sizes[rows])
                 stored = filed[np.arange(borders[-1]) + shift]
                 asking = np.repeat(hopeful[rows], sizes[rows])
                 close = np.bitwise_count(probes[asking] ^ self.fingerprints[stored]) <= self.radius
-                pairs.update(zip(asking[close].tolist(), stored[close].tolist(), strict=True))
-        return pairs
+                if close.any():
+                    yield asking[close], stored[close]
 
 
 class _Finder:
@@ -194,46 +200,66 @@ class _Finder:
 
     def __init__(self, items: Sequence[tuple], rule: LeakRule):
         self.rule, self.items = rule, []
-        fingerprints, self.origins = defaultdict(list), defaultdict(list)
+        fingerprints, origins = defaultdict(list), defaultdict(list)
         for number, (item_id, words, common) in enumerate(items):
             hashes = np.array(words, np.int64).view(np.uint64)
             wanted = set(self._shingles(hashes).tolist())
             self.items.append((item_id, len(hashes), wanted, dict(common or ())))
             size = rule.window_for(len(hashes))
             fingerprints[size].append(window_simhashes(vote_totals(hashes), size))
-            self.origins[size] += [(number, at) for at in range(len(hashes) - size + 1)]
+            origins[size] += [(number, at) for at in range(len(hashes) - size + 1)]
+        self.origins = {size: np.array(places) for size, places in origins.items()}
+        self.longest = max((length for _, length, _, _ in self.items), default=0)
         self.indexes = {
             size: HammingIndex(np.concatenate(parts), rule.radius)
             for size, parts in fingerprints.items()
         }
 
     def find(self, documents: list[bytes]) -> Iterator[tuple]:
-        """Row, item id, first word, length and similarity of each confirmed place."""
+        """Row, item id, first word, length and similarity of each item's best confirmed place."""
         hashes, borders = hashed_texts(documents)
-        shingles, borders = self._shingles(hashes), borders.tolist()
+        shingles, limits, best = self._shingles(hashes), borders.tolist(), {}
         for row, number, start in self._proposals(hashes, borders):
-            item_id, length, wanted, holders = self.items[number]
-            first, end = max(start, borders[row]), min(start + length, borders[row + 1])
+            _, length, wanted, holders = self.items[number]
+            first, end = max(start, limits[row]), min(start + length, limits[row + 1])
             found = set(shingles[first : end - self.rule.shingle_words + 1].tolist())
             if wanted.isdisjoint(found):
                 continue
             shared = math.fsum(1 / holders.get(shingle, 1) for shingle in wanted & found)
             either = math.fsum(1 / holders.get(shingle, 1) for shingle in wanted | found)
             if shared >= self.rule.similarity * either:
-                yield row, item_id, first - borders[row], end - first, shared / either
+                place = -shared / either, first - limits[row], first - end
+                best[row, number] = min(place, best.get((row, number), place))
+        for (row, number), (similarity, first, length) in best.items():
+            yield row, self.items[number][0], first, -length, -similarity
 
     def _shingles(self, hashes: np.ndarray) -> np.ndarray:
         return ngram_hashes(hashes, self.rule.shingle_words).view(np.int64)
 
-    def _proposals(self, hashes: np.ndarray, borders: list[int]) -> set[tuple[int, int, int]]:
-        """Row, item and the word at which the item would start, for all near windows."""
-        proposals = set()
+    def _proposals(self, hashes: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Row, item and the word at which the item would start, for all near windows.
+
+        Many pairs of windows propose the same place, above all in monotonous texts. Such repeats
+        are dropped among a bounded number of places at a time.
+        """
+        proposals, shape = set(), (len(borders), len(self.items), self.longest + _WINDOWS_AT_ONCE)
+        for first, size, at, stored in self._near_windows(hashes):
+            rows = np.searchsorted(borders, first + at, "right") - 1
+            numbers, leads = self.origins[size][stored].T
+            places = np.ravel_multi_index((rows, numbers, self.longest + at - leads), shape)
+            places = np.sort(places[first + at + size <= borders[rows + 1]])
+            rows, numbers, starts = np.unravel_index(places[run_offsets(places)[:-1]], shape)
+            starts = starts + first - self.longest
+            proposals.update(zip(rows.tolist(), numbers.tolist(), starts.tolist(), strict=True))
+            if len(proposals) > _PAIRS_AT_ONCE:
+                yield from proposals
+                proposals.clear()
+        yield from proposals
+
+    def _near_windows(self, hashes: np.ndarray) -> Iterator[tuple]:
+        """A stretch's first word, a window size, and pairs of windows there and in the index."""
         for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
             totals = vote_totals(hashes[first : first + _WINDOWS_AT_ONCE + _LONGEST_WINDOW])
             for size, index in self.indexes.items():
                 for at, stored in index.near(window_simhashes(totals, size)[:_WINDOWS_AT_ONCE]):
-                    row = bisect_right(borders, first + at) - 1
-                    if first + at + size <= borders[row + 1]:
-                        number, offset = self.origins[size][stored]
-                        proposals.add((row, number, first + at - offset))
-        return proposals
+                    yield first, size, at, stored
