@@ -7,6 +7,7 @@ from proportia.operators.joins import attach_inner
 from proportia.operators.matching import substring_matches
 from proportia.operators.neighbours import CellMap, knn_join
 from proportia.plans import exploration, features, logistic, people
+from proportia.streaming.deduplication import once_per_key
 from tests.helpers import assert_matches_sql, measured_work, settings, stored_frame
 from tests.statements import STATEMENTS
 
@@ -62,3 +63,15 @@ def test_equal_rows_of_a_hot_key_are_salted_apart(spark):
         joined = attach_inner(rows, spark.range(3), ["id"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000 and max(sizes) <= 4000
+
+
+def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path):
+    scans = spark.range(0, 30_000, 1, 2).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    scans.write.parquet(f"{tmp_path}/scans")
+    stream, shuffled = spark.readStream.schema(scans.schema).parquet(f"{tmp_path}/scans"), []
+    for number, unique in enumerate([stream.dropDuplicates(["id"]), once_per_key(stream, "id")]):
+        writer = unique.writeStream.format("noop").trigger(availableNow=True)
+        with measured_work(spark) as work:
+            writer.start(checkpointLocation=f"{tmp_path}/state{number}").awaitTermination()
+        shuffled.append(work.shuffled_rows)
+    assert shuffled[0] == 30_000 and 20_000 < shuffled[1] < 20_010
