audit_stored_names: shuffle only likely names

Symptom: The audit shuffled several times the bytes of the columns it reads, and far more once the name index outgrew a broadcast.
Evidence: On 0.06 GB, the index of six long anchors per name made 14 of 49 shuffled MB and an 84 MB broadcast; partly aggregated matches, each holding its name twice, made 21 MB.
Fix: Index names by their first four bytes, which the alphabet bounds, drop substrings that end like no name before they are shuffled, and send matches to their row unaggregated.
Effect: at 1 GB of input CPU 460 -> 501 s, shuffle 1.75 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.37 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 271 -> 172 MB; at 6 GB of input CPU 2480 -> 1621 s, shuffle 11.32 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.22 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 373 -> 277 MB; with hot keys, at 1 GB of input CPU 646 -> 519 s, shuffle 1.74 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.36 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 271 -> 172 MB.

@@ -5,9 +5,13 @@ their bytes, the anchor, and the index holds only where needles lie around each
 up the anchor at some of its positions, cuts out one substring per listed extent and joins that to
 the needles. The work per text thus depends on its length and not on the number of needles.
 
-A needle is indexed under the anchors at each of its first few positions, so a text need only probe
-every few bytes. Longer needles allow longer strides, which matters as they are the many: their
-index is the one that outgrows a broadcast, and a text then shuffles one probe per six bytes.
+The anchor is a needle's first four bytes. The alphabet limits how many of those there are, however
+many the needles, so the index is broadcast and a text probes it at every byte without a shuffle.
+Substrings that have to be shuffled to meet the needles must first also end as a needle does.
+
+If that index is measured to be too large after all, the probes are shuffled and have to be few. A
+needle is then indexed under a longer anchor at each of its first few positions, so a text need only
+probe every few bytes. Longer needles allow longer strides, up to one probe per six bytes.
 """
 
 from collections.abc import Mapping
@@ -25,6 +29,7 @@ from proportia.runtime import concurrently, materialize
 # Needles are indexed in three classes of length: from each of these numbers of bytes to the next.
 _LENGTH_CLASSES = list(pairwise((1, 6, 12, 2**31 - 1)))
 _LONGEST_STRIDE = 6
+_EDGE_BYTES = 4
 
 
 def _folded(column: str) -> Column:
@@ -55,25 +60,44 @@ def substring_matches(
     candidates = union_rows(concurrently(texts.sparkSession, *each))
     if not wanted.is_small:
         # A shuffled join reads its rows twice, the first time to look for hot keys.
-        candidates = materialize(candidates)
+        candidates = materialize(_ending_like(candidates, wanted.table))
     return wanted.join(candidates, ["_needle"]).drop("_needle")
 
 
+def _ending_like(candidates: DataFrame, needles: DataFrame) -> DataFrame:
+    """Drop the candidates whose last bytes and length no needle has, if that takes no shuffle."""
+    ending = F.xxhash64(F.substring("_needle", -_EDGE_BYTES, _EDGE_BYTES), F.length("_needle"))
+    endings = Lookup(needles.select(ending.alias("_ending")).distinct())
+    if not endings.is_small:
+        return candidates
+    marked = candidates.withColumn("_ending", ending)
+    return endings.join(marked, ["_ending"], "left_semi").drop("_ending")
+
+
+def _anchor_index(needles: DataFrame, stride: int, width: int) -> Lookup:
+    """Where needles lie around the `width` bytes at each of their first `stride` positions."""
+    return Lookup(
+        needles.withColumn("_lead", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
+        .groupBy(F.expr(f"xxhash64(substring(_needle, _lead + 1, {width})) AS _anchor"))
+        .agg(F.expr("collect_set(struct(_lead, length(_needle) AS _length)) AS _extents"))
+    )
+
+
 def _candidates(
     haystacks: DataFrame, needles: DataFrame, key: str, shortest: int, longest: int
 ) -> DataFrame:
     """The substrings of `shortest` to `longest` bytes that lie around an anchor like a needle."""
-    stride = min(_LONGEST_STRIDE, max(1, shortest // 2))
-    width = shortest - stride + 1
-    index = Lookup(
-        needles.where(F.length("_needle").between(shortest, longest))
-        .withColumn("_lead", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
-        .groupBy(F.expr(f"xxhash64(substring(_needle, _lead + 1, {width})) AS _anchor"))
-        .agg(F.expr("collect_set(struct(_lead, length(_needle) AS _length)) AS _extents"))
-    )
+    needles = needles.where(F.length("_needle").between(shortest, longest))
+    stride, width = 1, min(shortest, _EDGE_BYTES)
+    index = _anchor_index(needles, stride, width)
+    if not index.is_small and shortest // 2 > stride:
+        stride = min(_LONGEST_STRIDE, shortest // 2)
+        width = shortest - stride + 1
+        index = _anchor_index(needles, stride, width)
+    positions = f"sequence(1, length(_text) - {shortest - stride}, {stride})"
     probes = (
         haystacks.where(F.length("_text") >= shortest)
-        .selectExpr("*", f"explode(sequence(1, length(_text) - {width - 1}, {stride})) AS _at")
+        .selectExpr("*", f"explode({positions}) AS _at")
         .selectExpr("*", f"least(_at, {stride}) - 1 AS _before")
         .selectExpr(
             key,

@@ -71,7 +71,9 @@ def audit_stored_names(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spread(read_measurements(spark, data_dir).select(study.KEY, "filename", "name"))
     stems = rows.withColumn("stem", file_stem("filename"))
     matches = substring_matches(stems, _respondents(spark, data_dir), study.KEY, "stem", "name")
-    verdicts = matches.groupBy(study.KEY).agg(
+    # A row has few matches, so they are smaller to shuffle as they are than partly aggregated.
+    by_row = matches.repartition(study.KEY).groupBy(study.KEY)
+    verdicts = by_row.agg(
         F.min_by("name", "first_response_id").alias("matched_name"),
         F.size(F.collect_set("name")).cast("long").alias("candidates"),
     )

@@ -90,8 +90,9 @@ def test_a_crosstab_gets_its_zero_cells_without_collecting(spark):
         assert_rows(crosstab(df, "r", "c"), [("a", 1, 2), ("a", 2, 0), ("b", 1, 0), ("b", 2, 1)])
 
 
+@pytest.mark.parametrize("limits", [{}, {"spark.proportia.broadcastBytes": 1}])
 @pytest.mark.parametrize("shortest", [1, 3, 9])
-def test_matching_finds_every_occurrence(spark, as_if_large, shortest):
+def test_matching_finds_every_occurrence(spark, as_if_large, shortest, limits):
     chance = random.Random(shortest)
 
     def word(fewest, most):
@@ -99,13 +100,14 @@ def test_matching_finds_every_occurrence(spark, as_if_large, shortest):
 
     texts = [word(0, 30) for _ in range(60)] + [word(700, 700)]
     needles = {word(shortest, 12) for _ in range(600)} | {texts[-1][200:600], ""}
-    found = substring_matches(
-        spark.createDataFrame([*enumerate(texts), (-1, None)], "id long, text string"),
-        spark.createDataFrame([(needle,) for needle in (*needles, None)], "needle string"),
-        "id",
-        "text",
-        "needle",
-    )
+    with settings(spark, limits):
+        found = substring_matches(
+            spark.createDataFrame([*enumerate(texts), (-1, None)], "id long, text string"),
+            spark.createDataFrame([(needle,) for needle in (*needles, None)], "needle string"),
+            "id",
+            "text",
+            "needle",
+        )
     expected = [
         (at, needle)
         for at, text in enumerate(map(str.lower, texts))
