benchmark_leaks: fingerprint only words that can be part of a match

Symptom: The leak search spent nine tenths of its CPU in Python, on texts that mostly hold no benchmark item.
Evidence: 252 of 283 CPU s/GB over 0.51 GB were Python; a profile puts them in hashing every word and in fingerprinting and probing every window at each window size.
Fix: A place is only ever confirmed if it shares a shingle with its item, so look words up in the benchmark's vocabulary with Arrow and run the SimHash search on the passages within an item's length of such a shingle.
Effect: at 0.6 GB of input CPU 352 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2174 -> 738 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 52 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 227 -> 170 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,9 +2,12 @@
 
 Items are grouped by length, and each group has a window size a little below its items' lengths, so
 that an item whose ends were clipped still fills a window. Every window of that size, in items and
-at every word of every document, gets a 64-bit SimHash of its words. A multi-index (Norouzi et al.,
-2012) finds all pairs of fingerprints within a Hamming radius. Each pair proposes a place for the
-whole item, which an exact comparison of weighted shingles confirms or rejects.
+in documents, gets a 64-bit SimHash of its words. A multi-index (Norouzi et al., 2012) finds all
+pairs of fingerprints within a Hamming radius. Each pair proposes a place for the whole item, which
+an exact comparison of weighted shingles confirms or rejects.
+
+That comparison rejects any place that shares no shingle with its item. Words that are further than
+an item's length from all its shingles thus cannot be part of a match, and are left out beforehand.
 """
 
 import math
@@ -13,9 +16,11 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +30,7 @@ from proportia.llm.corpus import texts, whole_text, without
 from proportia.llm.words import (
     as_bytes,
     hashed_texts,
+    known_word_hashes,
     ngram_hashes,
     offsets,
     plain_words,
@@ -100,30 +106,33 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame, int]:
-    """Distinct items as hashed `words` and their `common` shingles, and the number of all words."""
+    """Distinct items as hashed `words`, `plain` text and `common` shingles, and the word count."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [word_hashes(plain_words(text)) for text in as_bytes(batch["text"])]
+            plain = [b" ".join(plain_words(text)) for text in as_bytes(batch["text"])]
+            words = [word_hashes(text.split()) for text in plain]
             lists = {"words": words, "shingles": [shingle_set(w, shingle_words) for w in words]}
             signed = {
                 name: pa.array([row.view(np.int64) for row in rows], pa.list_(pa.int64()))
                 for name, rows in lists.items()
             }
-            yield pa.record_batch({"item_id": batch["item_id"]} | signed)
+            named = {"item_id": batch["item_id"], "plain": pa.array(plain, pa.string())}
+            yield pa.record_batch(named | signed)
 
+    schema = "item_id bigint, plain string, words array<bigint>, shingles array<bigint>"
     distinct = (
         benchmark.select(F.col("item_id").cast("bigint"), whole_text())
-        .mapInArrow(hashed, "item_id bigint, words array<bigint>, shingles array<bigint>")
+        .mapInArrow(hashed, schema)
         .where(F.size("words") >= shingle_words)
-        .groupBy(F.xxhash64("words").alias("item"), "words", "shingles")
+        .groupBy(F.xxhash64("words").alias("item"), "plain", "words", "shingles")
         .agg(F.min("item_id").alias("item_id"))
     )
     items, seen = materialize_observing(distinct, words=F.sum(F.size("words")))
     held = items.select("item", F.explode("shingles").alias("shingle"))
     common = Lookup(held.groupBy("shingle").count().where("count > 1")).join(held, ["shingle"])
     common = common.groupBy("item").agg(F.collect_list(F.array("shingle", "count")).alias("common"))
-    weighted = items.join(common, "item", "left").select("item_id", "words", "common")
+    weighted = items.join(common, "item", "left").select("item_id", "plain", "words", "common")
     return materialize(weighted), seen["words"] or 0
 
 
@@ -201,7 +210,9 @@ class _Finder:
     def __init__(self, items: Sequence[tuple], rule: LeakRule):
         self.rule, self.items = rule, []
         fingerprints, origins = defaultdict(list), defaultdict(list)
-        for number, (item_id, words, common) in enumerate(items):
+        vocabulary = set()
+        for number, (item_id, plain, words, common) in enumerate(items):
+            vocabulary.update(plain.encode().split())
             hashes = np.array(words, np.int64).view(np.uint64)
             wanted = set(self._shingles(hashes).tolist())
             self.items.append((item_id, len(hashes), wanted, dict(common or ())))
@@ -214,30 +225,68 @@ class _Finder:
             size: HammingIndex(np.concatenate(parts), rule.radius)
             for size, parts in fingerprints.items()
         }
+        self.vocabulary = pa.array(sorted(vocabulary), pa.string())
+        self.vocabulary_hashes = pa.array(word_hashes(as_bytes(self.vocabulary)))
+        # A shingle reaches as far as the longest item that holds it.
+        by_length = sorted(self.items, key=lambda item: item[1])
+        reaches = {shingle: length for _, length, wanted, _ in by_length for shingle in wanted}
+        self.shingles = pa.array(list(reaches), pa.int64())
+        self.reaches = np.array(list(reaches.values()), np.int32)
 
     def find(self, documents: list[bytes]) -> Iterator[tuple]:
         """Row, item id, first word, length and similarity of each item's best confirmed place."""
-        hashes, borders = hashed_texts(documents)
+        passages, sources = self._passages(documents)
+        if not passages:
+            return
+        hashes, borders = hashed_texts(passages)
         shingles, limits, best = self._shingles(hashes), borders.tolist(), {}
-        for row, number, start in self._proposals(hashes, borders):
+        for passage, number, start in self._proposals(hashes, borders):
             _, length, wanted, holders = self.items[number]
-            first, end = max(start, limits[row]), min(start + length, limits[row + 1])
+            first, end = max(start, limits[passage]), min(start + length, limits[passage + 1])
             found = set(shingles[first : end - self.rule.shingle_words + 1].tolist())
             if wanted.isdisjoint(found):
                 continue
             shared = math.fsum(1 / holders.get(shingle, 1) for shingle in wanted & found)
             either = math.fsum(1 / holders.get(shingle, 1) for shingle in wanted | found)
             if shared >= self.rule.similarity * either:
-                place = -shared / either, first - limits[row], first - end
+                row, skipped = sources[passage]
+                place = -shared / either, skipped + first - limits[passage], first - end
                 best[row, number] = min(place, best.get((row, number), place))
         for (row, number), (similarity, first, length) in best.items():
             yield row, self.items[number][0], first, -length, -similarity
 
+    def _passages(self, documents: list[bytes]) -> tuple[list[bytes], list[tuple[int, int]]]:
+        """The passages that can hold an item, and the row and first word of each."""
+        passages, sources = [], []
+        for row, spans in self._spans_in_reach(documents).items():
+            words = plain_words(documents[row])
+            passages += [b" ".join(words[first:end]) for first, end in spans]
+            sources += [(row, first) for first, _ in spans]
+        return passages, sources
+
+    def _spans_in_reach(self, documents: list[bytes]) -> dict[int, list[tuple[int, int]]]:
+        """By row, the disjoint spans of words that hold every place with a shingle of its item."""
+        hashes, borders = known_word_hashes(documents, self.vocabulary, self.vocabulary_hashes)
+        numbers = pc.index_in(self._shingles(hashes), self.shingles)
+        shared = np.flatnonzero(numbers.is_valid())
+        reaches = self.reaches[numbers.drop_null().to_numpy()]
+        rows = np.searchsorted(borders, shared, "right") - 1
+        firsts = np.sort(np.maximum(shared - reaches, borders[rows]))
+        ends = np.sort(np.minimum(shared + reaches, borders[rows + 1]))
+        # Overlapping spans are merged: a new one opens only where all earlier ones have ended.
+        opening = np.flatnonzero(firsts >= np.append(0, ends)[:-1])
+        spans = defaultdict(list)
+        for at, following in pairwise([*opening, len(shared)]):
+            row = int(rows[at])
+            first, end = firsts[at] - borders[row], ends[following - 1] - borders[row]
+            spans[row].append((int(first), int(end)))
+        return spans
+
     def _shingles(self, hashes: np.ndarray) -> np.ndarray:
         return ngram_hashes(hashes, self.rule.shingle_words).view(np.int64)
 
     def _proposals(self, hashes: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Row, item and the word at which the item would start, for all near windows.
+        """Passage, item and the word at which the item would start, for all near windows.
 
         Many pairs of windows propose the same place, above all in monotonous texts. Such repeats
         are dropped among a bounded number of places at a time.

@@ -34,6 +34,19 @@ def hashed_texts(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), offsets([len(part) for part in hashes])
 
 
+def known_word_hashes(
+    texts: Iterable[bytes], vocabulary: pa.StringArray, hashes: pa.UInt64Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `hashed_texts` for the words of a `vocabulary` with its `hashes`; any other word is 0.
+
+    Looking words up is much cheaper than hashing them. A text without words gets a single 0.
+    """
+    plain = pa.array([text.translate(PLAIN_BYTES).strip() for text in texts], pa.string())
+    words = pc.ascii_split_whitespace(plain)
+    known = hashes.take(pc.index_in(words.values, vocabulary)).fill_null(0)
+    return known.to_numpy(), words.offsets.to_numpy()
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values, after which high and low bits both depend on all bits."""
     values = (values ^ (values >> np.uint64(32))) * _ODD_MULTIPLIER
